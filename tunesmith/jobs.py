@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesmith.plans import keyed, lake
 from tunesmith.plans import warehouse as wh
 from tunesmith.session import new_run_folder
-from tunesmith.sources import tables
+from tunesmith.sources import csv_events, tables
 
 
 def _staged(spark: SparkSession, base_dir: str) -> wh.Staged:
@@ -161,3 +162,155 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 DEFAULT_START = dt.date(2018, 11, 1)
 DEFAULT_END = dt.date(2019, 2, 1)
+
+
+# ---------------------------------------------------------------- lake
+
+
+
+def _lake_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.log_events(spark, base_dir), tables.song_catalog(spark, base_dir)
+
+
+def _lake_one(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    root = new_run_folder(spark, "lake")
+    lake.write_table(df, root, name)
+    return lake.read_table(spark, root, name)
+
+
+def lake_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake_one(spark, lake.songs(tables.song_catalog(spark, base_dir)), "songs")
+
+
+def lake_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake_one(spark, lake.artists(tables.song_catalog(spark, base_dir)), "artists")
+
+
+def lake_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake_one(spark, lake.users(tables.log_events(spark, base_dir)), "users")
+
+
+def lake_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake_one(spark, lake.time(tables.log_events(spark, base_dir)), "time")
+
+
+def lake_songplays(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, catalog = _lake_inputs(spark, base_dir)
+    return _lake_one(spark, lake.songplays(log, lake.songs(catalog)), "songplays")
+
+
+def lake_etl(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Build and overwrite the five lake folders below ``root`` (a fresh folder by default)."""
+    log, catalog = _lake_inputs(spark, base_dir)
+    return lake.run(spark, log, catalog, root or new_run_folder(spark, "lake"))
+
+
+def _lake_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, catalog = _lake_inputs(spark, base_dir)
+    return lake.songplays(log, lake.songs(catalog))
+
+
+# ---------------------------------------------------------------- keyed tables
+
+
+
+def _keyed_store(spark: SparkSession) -> tuple[keyed.KeyedStore, str]:
+    folder = new_run_folder(spark, "keyed")
+    return keyed.KeyedStore(f"keyed_{uuid.uuid4().hex[:10]}", folder), folder
+
+
+def csv_event_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_events.csv_event_scan(tables.csv_event_rows(spark, base_dir))
+
+
+def play_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
+
+
+def play_extract_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tunesmith.schemas import PLAY_EXTRACT_FIELDS
+    extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
+    path = new_run_folder(spark, "extract") + "/play_extract_csv"
+    csv_events.write_quoted_csv(extract.select(*PLAY_EXTRACT_FIELDS), path)
+    return csv_events.read_quoted_csv(spark, path)
+
+
+def play_extract_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
+    return extract.agg(F.count(F.lit(1)).alias("rows")).select("rows", (F.col("rows") + 1).alias("lines"))
+
+
+def _keyed_table(spark: SparkSession, base_dir: str, table: keyed.KeyedTable) -> DataFrame:
+    store, _ = _keyed_store(spark)
+    extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
+    keyed.load(spark, extract, store, (table,))
+    return keyed.view(keyed.stored(spark, store, table), table)
+
+
+def songs_per_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _keyed_table(spark, base_dir, keyed.SONGS_PER_SESSION)
+
+
+def songs_per_user_per_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _keyed_table(spark, base_dir, keyed.SONGS_PER_USER_PER_SESSION)
+
+
+def songs_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _keyed_table(spark, base_dir, keyed.SONGS_PER_USER)
+
+
+def keyed_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, folder = _keyed_store(spark)
+    return keyed.run_etl(spark, tables.csv_event_rows(spark, base_dir), store, f"{folder}/play_extract_csv")
+
+
+def keyed_incremental_load(spark: SparkSession, base_dir: str, cut: str | None = None,
+                           repeat_second: bool = True) -> DataFrame:
+    """Load files before ``cut``, then upsert the rest (twice by default, which changes nothing)."""
+    rows = tables.csv_event_rows(spark, base_dir)
+    if cut is None:
+        cut = middle_value(rows, "file_name")
+    store, folder = _keyed_store(spark)
+    keyed.run_etl(spark, rows.where(F.col("file_name") < F.lit(cut)), store, f"{folder}/extract_1")
+    second = csv_events.play_extract(rows.where(F.col("file_name") >= F.lit(cut)))
+    for _ in range(2 if repeat_second else 1):
+        keyed.load(spark, second, store)
+    return keyed.row_counts(spark, store)
+
+
+def _first_play_key(extract: DataFrame, cols: list[str]) -> list:
+    """Key values of the first extract row in input order (a default lookup that exists)."""
+    row = extract.orderBy("file_name", "line_no").select(*cols).first()
+    return [None] * len(cols) if row is None else list(row)
+
+
+def song_at_session_item(spark: SparkSession, base_dir: str, session_id: int | None = None,
+                         item: int | None = None) -> DataFrame:
+    extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
+    if session_id is None or item is None:
+        s, i = _first_play_key(extract, ["sessionId", "itemInSession"])
+        session_id, item = int(s), int(i)
+    store, _ = _keyed_store(spark)
+    keyed.load(spark, extract, store, (keyed.SONGS_PER_SESSION,))
+    return keyed.song_at_session_item(keyed.stored(spark, store, keyed.SONGS_PER_SESSION), session_id, item)
+
+
+def user_session_playlist(spark: SparkSession, base_dir: str, user_id: int | None = None,
+                          session_id: int | None = None) -> DataFrame:
+    extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
+    if user_id is None or session_id is None:
+        u, s = _first_play_key(extract, ["userId", "sessionId"])
+        user_id, session_id = int(u), int(s)
+    store, _ = _keyed_store(spark)
+    keyed.load(spark, extract, store, (keyed.SONGS_PER_USER_PER_SESSION,))
+    return keyed.user_session_playlist(keyed.stored(spark, store, keyed.SONGS_PER_USER_PER_SESSION),
+                                       user_id, session_id)
+
+
+def song_listeners(spark: SparkSession, base_dir: str, title: str | None = None) -> DataFrame:
+    extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
+    if title is None:
+        (title,) = _first_play_key(extract, ["song"])
+    store, _ = _keyed_store(spark)
+    keyed.load(spark, extract, store, (keyed.SONGS_PER_USER,))
+    return keyed.song_listeners(keyed.stored(spark, store, keyed.SONGS_PER_USER), title)
