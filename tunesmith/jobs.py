@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunesmith.plans import keyed, lake
+from tunesmith.plans import estimates, graphs, keyed, lake, listening, quality, reports
 from tunesmith.plans import warehouse as wh
 from tunesmith.session import new_run_folder
 from tunesmith.sources import csv_events, tables
@@ -314,3 +314,143 @@ def song_listeners(spark: SparkSession, base_dir: str, title: str | None = None)
     store, _ = _keyed_store(spark)
     keyed.load(spark, extract, store, (keyed.SONGS_PER_USER,))
     return keyed.song_listeners(keyed.stored(spark, store, keyed.SONGS_PER_USER), title)
+
+
+# ---------------------------------------------------------------- analyses on the lake fact
+
+def plays_per_user(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START,
+                   end: dt.date = DEFAULT_END) -> DataFrame:
+    return reports.plays_per_user(_lake_fact(spark, base_dir), start, end)
+
+
+def top_artists(spark: SparkSession, base_dir: str, start: dt.date = DEFAULT_START,
+                end: dt.date = DEFAULT_END, k: int = 10) -> DataFrame:
+    log, catalog = _lake_inputs(spark, base_dir)
+    return reports.top_artists(lake.songplays(log, lake.songs(catalog)), lake.artists(catalog), start, end, k)
+
+
+def song_ranking(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    log, catalog = _lake_inputs(spark, base_dir)
+    songs = lake.songs(catalog)
+    return reports.song_ranking(lake.songplays(log, songs), songs, k)
+
+
+def play_trends(spark: SparkSession, base_dir: str, period: str = "week", by: str = "artist_id") -> DataFrame:
+    return reports.play_trends(_lake_fact(spark, base_dir), period, by)
+
+
+# ---------------------------------------------------------------- listening behaviour
+
+def _log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.log_events(spark, base_dir)
+
+
+def daily_active_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.daily_active_listeners(_log(spark, base_dir))
+
+
+def hourly_plays_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.hourly_plays_by_level(_log(spark, base_dir))
+
+
+def listener_state_plays(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.listener_state_plays(_log(spark, base_dir))
+
+
+def user_agent_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.user_agent_platforms(_log(spark, base_dir))
+
+
+def top_songs_per_user(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    return listening.top_songs_per_user(_log(spark, base_dir), k)
+
+
+def repeat_plays_in_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.repeat_plays_in_session(_log(spark, base_dir))
+
+
+def listening_time_per_user_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.listening_time_per_user_day(_log(spark, base_dir))
+
+
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.session_summary(_log(spark, base_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return listening.sessionize_by_gap(_log(spark, base_dir), gap_minutes)
+
+
+def user_level_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.user_level_history(_log(spark, base_dir))
+
+
+def weekly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.weekly_cohort_retention(_log(spark, base_dir))
+
+
+def upgrade_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.upgrade_conversion(_log(spark, base_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def duplicate_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_log_rows(_log(spark, base_dir))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arrivals(_log(spark, base_dir))
+
+
+def page_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.page_status_counts(_log(spark, base_dir))
+
+
+def session_item_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.session_item_gaps(_log(spark, base_dir))
+
+
+def unmatched_plays(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unmatched_plays(_log(spark, base_dir), tables.song_catalog(spark, base_dir))
+
+
+def catalog_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.catalog_conflicts(tables.song_catalog(spark, base_dir))
+
+
+def artist_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.artist_join_fanout(_log(spark, base_dir), tables.song_catalog(spark, base_dir))
+
+
+# ---------------------------------------------------------------- graphs
+
+def song_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.song_transition_counts(_log(spark, base_dir))
+
+
+def artist_transition_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.artist_transition_rank(_log(spark, base_dir))
+
+
+def artist_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.artist_components(_log(spark, base_dir))
+
+
+# ---------------------------------------------------------------- estimates and samples
+
+def approx_listeners_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_listeners_per_artist(_log(spark, base_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return estimates.approx_session_length_quantiles(_log(spark, base_dir))
+
+
+def approx_top_songs(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return estimates.approx_top_songs(_log(spark, base_dir), k)
+
+
+def stratified_play_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1,
+                           seed: int = 42) -> DataFrame:
+    return estimates.stratified_play_sample(_log(spark, base_dir), fraction, seed)

@@ -19,14 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, item_cols: Sequence[str], capacity: int = 10_000) -> DataFrame:
     """Estimated counts of the frequent combinations of ``item_cols``.
 
@@ -39,14 +31,24 @@ def heavy_hitters(df: DataFrame, item_cols: Sequence[str], capacity: int = 10_00
     out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]
                               + [T.StructField("count_est", T.DoubleType(), False)])
 
+    # Defined inside so that Python workers receive it whole, without importing this package.
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        def shrink(counts: pd.Series) -> pd.Series:
+            if len(counts) <= capacity:
+                return counts
+            cut = counts.nlargest(capacity + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
+
         summary = pd.Series(dtype="float64")
         for pdf in batches:
             if pdf.empty:
                 continue
             counts = pdf.groupby(cols, dropna=False, sort=False).size().astype("float64")
             summary = counts if summary.empty else summary.add(counts, fill_value=0.0)
-            summary = _shrink(summary, capacity)
+            summary = shrink(summary)
         if summary.empty:
             return
         frame = summary.rename("count_est").reset_index()

@@ -76,24 +76,30 @@ def time(log: DataFrame) -> DataFrame:
                      *[v.alias(k) for k, v in parts.items()])
 
 
-def songplays(log: DataFrame, songs_table: DataFrame) -> DataFrame:
-    """Every play (repeats kept), with catalog ids where title and exact duration match.
+def songplay_rows(log: DataFrame, songs_table: DataFrame) -> DataFrame:
+    """Every play (repeats kept) with catalog ids where title and exact duration match.
 
-    The join is a plain equi-join on (title, duration): the planner picks
-    broadcast or sort-merge from runtime sizes, and AQE splits a hot song.
+    Keeps ``ts``, ``log_file`` and ``line_no`` so that callers can number the
+    rows. The join is a plain equi-join on (title, duration): the planner
+    picks broadcast or sort-merge from runtime sizes, and AQE splits a hot song.
     """
-    plays = log.where(is_play()).select("ts", "userId", "level", "sessionId", "location",
-                                        "userAgent", "song", "length")
+    plays = log.where(is_play()).select("ts", "log_file", "line_no", "userId", "level", "sessionId",
+                                        "location", "userAgent", "song", "length")
     catalog = songs_table.select("song_id", "artist_id", F.col("title").alias("_title"),
                                  F.col("duration").alias("_duration"))
     joined = plays.join(catalog, (plays["song"] == catalog["_title"])
                         & (plays["length"] == catalog["_duration"]), "left")
     d = utc_date(F.col("ts"))
-    fact = joined.select(
+    return joined.select(
+        "ts", "log_file", "line_no",
         d.alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
         month(d).alias("month"), year(d).alias("year"))
-    return unique_ids(fact, "songplay_id").select(*LAKE_SONGPLAYS.names)
+
+
+def songplays(log: DataFrame, songs_table: DataFrame) -> DataFrame:
+    """The lake fact: :func:`songplay_rows` with unique ids; start_time is the UTC date."""
+    return unique_ids(songplay_rows(log, songs_table), "songplay_id").select(*LAKE_SONGPLAYS.names)
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:

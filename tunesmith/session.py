@@ -7,6 +7,7 @@ and which settings the jobs rely on.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # Local mode runs on one machine, so a folder of its own is shared by every task.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tunesmith-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
