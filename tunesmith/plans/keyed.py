@@ -175,3 +175,37 @@ def song_listeners(table_df: DataFrame, title: str) -> DataFrame:
     """Everyone who played a title (exact text), one row per user id, in user id order."""
     hit = table_df.where(F.col("song") == F.lit(title))
     return hit.orderBy("user_id").select("user_id", "first_name", "last_name")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Over the view csv_event_rows. Input order is file name then line.
+
+PLAY_EXTRACT_SQL = """
+SELECT artist, firstName, gender, itemInSession, lastName, length, level, location, sessionId, song, userId,
+       file_name, line_no
+FROM csv_event_rows WHERE line_no > 1 AND artist <> ''
+"""
+_LAST = "row_number() OVER (PARTITION BY {key} ORDER BY file_name DESC, line_no DESC) = 1"
+SONGS_PER_SESSION_SQL = f"""
+SELECT artist, song, CAST(length AS FLOAT) AS length, CAST(sessionId AS INT) AS sessionId,
+       CAST(itemInSession AS INT) AS itemInSession
+FROM ({PLAY_EXTRACT_SQL}) e
+QUALIFY {_LAST.format(key="CAST(sessionId AS INT), CAST(itemInSession AS INT)")}
+"""
+SONGS_PER_USER_PER_SESSION_SQL = f"""
+SELECT artist, song, firstName AS first_name, lastName AS last_name, CAST(userId AS INT) AS user_id,
+       CAST(sessionId AS INT) AS sessionId, CAST(itemInSession AS INT) AS itemInSession
+FROM ({PLAY_EXTRACT_SQL}) e
+QUALIFY {_LAST.format(key="CAST(userId AS INT), CAST(sessionId AS INT), CAST(itemInSession AS INT)")}
+"""
+SONGS_PER_USER_SQL = f"""
+SELECT firstName AS first_name, lastName AS last_name, song, CAST(userId AS INT) AS user_id
+FROM ({PLAY_EXTRACT_SQL}) e
+QUALIFY {_LAST.format(key="song, CAST(userId AS INT)")}
+"""
+PLAY_EXTRACT_LINE_COUNT_SQL = f"SELECT COUNT(*) AS rows, COUNT(*) + 1 AS lines FROM ({PLAY_EXTRACT_SQL}) e"
+KEYED_ROW_COUNTS_SQL = f"""
+SELECT 'songs_per_session' AS table_name, COUNT(*) AS row_count FROM ({SONGS_PER_SESSION_SQL}) a
+UNION ALL SELECT 'songs_per_user_per_session', COUNT(*) FROM ({SONGS_PER_USER_PER_SESSION_SQL}) b
+UNION ALL SELECT 'songs_per_user', COUNT(*) FROM ({SONGS_PER_USER_SQL}) c
+"""

@@ -134,3 +134,61 @@ def folder_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Over views log_events and song_catalog.
+
+_SONGS_CTE = """lake_songs AS (
+  SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY title ASC NULLS LAST,
+           artist_id ASC NULLS LAST, year ASC NULLS LAST, duration ASC NULLS LAST) AS rn
+    FROM song_catalog) WHERE rn = 1)"""
+_ARTISTS_CTE = """lake_artists AS (
+  SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+         artist_longitude AS longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY artist_name ASC NULLS LAST,
+           artist_location ASC NULLS LAST, artist_latitude ASC NULLS LAST,
+           artist_longitude ASC NULLS LAST) AS rn
+    FROM song_catalog) WHERE rn = 1)"""
+_FACT_CTE = """lake_fact AS (
+  SELECT CAST(make_timestamp(p.ts * 1000) AS DATE) AS start_time, p.userId AS user_id, p.level, s.song_id,
+         s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+         CAST(month(make_timestamp(p.ts * 1000)) AS INT) AS month,
+         CAST(year(make_timestamp(p.ts * 1000)) AS INT) AS year
+  FROM (SELECT * FROM log_events WHERE page = 'NextSong') p
+  LEFT JOIN lake_songs s ON p.song = s.title AND p.length = s.duration)"""
+_LAKE = f"WITH {_SONGS_CTE}, {_ARTISTS_CTE}, {_FACT_CTE}"
+
+LAKE_SONGS_SQL = f"{_LAKE} SELECT * FROM lake_songs"
+LAKE_ARTISTS_SQL = f"{_LAKE} SELECT * FROM lake_artists"
+LAKE_USERS_SQL = """
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts DESC, log_file DESC, line_no DESC) AS rn
+  FROM log_events WHERE page = 'NextSong') WHERE rn = 1
+"""
+LAKE_TIME_SQL = """
+SELECT make_timestamp(ts * 1000) AS start_time, CAST(hour(t) AS INT) AS hour, CAST(day(t) AS INT) AS day,
+       CAST(weekofyear(t) AS INT) AS week, CAST(month(t) AS INT) AS month, CAST(year(t) AS INT) AS year,
+       strftime(t, '%a') AS weekday
+FROM (SELECT DISTINCT ts, make_timestamp(ts * 1000) AS t FROM log_events WHERE page = 'NextSong')
+"""
+# The fact without its ids, whose values are free as long as they are unique.
+LAKE_SONGPLAYS_WITHOUT_IDS_SQL = f"{_LAKE} SELECT * FROM lake_fact"
+PLAYS_PER_USER_SQL = f"""{_LAKE}
+SELECT user_id, COUNT(*) AS plays FROM lake_fact
+WHERE start_time >= DATE '2018-11-01' AND start_time < DATE '2019-02-01' GROUP BY user_id"""
+TOP_ARTISTS_SQL = f"""{_LAKE}
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist_id) AS INT) AS rank, artist_id, name, plays FROM (
+  SELECT f.artist_id, COUNT(*) AS plays FROM lake_fact f
+  WHERE start_time >= DATE '2018-11-01' AND start_time < DATE '2019-02-01' AND artist_id IS NOT NULL
+  GROUP BY f.artist_id ORDER BY plays DESC, artist_id LIMIT 10) t
+LEFT JOIN lake_artists USING (artist_id)"""
+SONG_RANKING_SQL = f"""{_LAKE}
+SELECT song_id, CAST(rank() OVER (ORDER BY plays DESC) AS INT) AS rank, title, plays FROM (
+  SELECT song_id, COUNT(*) AS plays FROM lake_fact WHERE song_id IS NOT NULL
+  GROUP BY song_id ORDER BY plays DESC, song_id LIMIT 10) t
+LEFT JOIN lake_songs USING (song_id)"""
+PLAY_TRENDS_SQL = f"""{_LAKE}
+SELECT CAST(date_trunc('week', start_time) AS DATE) AS period_start, artist_id AS group_value, COUNT(*) AS plays
+FROM lake_fact GROUP BY 1, 2"""

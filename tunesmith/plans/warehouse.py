@@ -316,11 +316,148 @@ def table_preview(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
     return _union(parts)
 
 
-# SQL (DuckDB dialect) stating what the warehouse builders compute from staged rows.
-WAREHOUSE_TIME_SQL = """
-SELECT ts AS start_time,
-       CAST(hour(ts) AS INT) AS hour, CAST(day(ts) AS INT) AS day,
-       CAST(weekofyear(ts) AS INT) AS week, CAST(month(ts) AS INT) AS month,
-       CAST(year(ts) AS INT) AS year, CAST(dayofweek(ts) AS INT) AS weekday
-FROM staging_events
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Over views log_json_lines and song_catalog. The JSON paths below are the
+# warehouse's staging mapping, in staging-column order.
+
+_FIELDS = [("artist", "$.artist", "text"), ("auth", "$.auth", "text"),
+           ("first_name", "$.firstName", "text"), ("gender", "$.gender", "text"),
+           ("iteminsession", "$.itemInSession", "int"), ("last_name", "$.lastName", "text"),
+           ("length", "$.length", "double"), ("level", "$.level", "text"),
+           ("location", "$.location", "text"), ("method", "$.method", "text"),
+           ("page", "$.page", "text"), ("registration", "$.registration", "double"),
+           ("session_id", "$.sessionId", "int"), ("song", "$.song", "text"),
+           ("status", "$.status", "int"), ("ts", "$.ts", "ts"),
+           ("user_agent", "$.userAgent", "text"), ("user_id", "$.userId", "user")]
+
+
+def _sql_field(name: str, path: str, kind: str) -> str:
+    raw = f"(CASE WHEN ok THEN json_extract_string(line, '{path}') END)"
+    if kind == "int":
+        return f"TRY_CAST({raw} AS INTEGER) AS {name}"
+    if kind == "user":
+        return f"TRY_CAST(NULLIF({raw}, '') AS INTEGER) AS {name}"
+    if kind == "double":
+        return f"TRY_CAST({raw} AS DOUBLE) AS {name}"
+    if kind == "ts":
+        return f"make_timestamp(TRY_CAST({raw} AS BIGINT) * 1000) AS {name}"
+    return f"{raw} AS {name}"
+
+
+_PARSED_SQL = (
+    "SELECT log_file, line_no, line, ok, "
+    + ", ".join(_sql_field(*f) for f in _FIELDS)
+    + " FROM (SELECT *, COALESCE(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' "
+    "AND starts_with(trim(line), '{') AND ends_with(trim(line), '}') END, false) AS ok "
+    "FROM log_json_lines) v"
+)
+_REASON_SQL = (
+    "CASE WHEN NOT ok THEN 'parse' "
+    "WHEN auth IS NULL OR iteminsession IS NULL OR level IS NULL OR method IS NULL OR page IS NULL "
+    "OR session_id IS NULL OR status IS NULL OR ts IS NULL THEN 'required' "
+    "WHEN strlen(auth) > 15 OR strlen(first_name) > 15 OR strlen(last_name) > 15 OR strlen(gender) > 1 "
+    "OR strlen(level) > 8 OR strlen(method) > 5 OR strlen(page) > 25 THEN 'width' END"
+)
+_COLS = ", ".join(f[0] for f in _FIELDS)
+
+STAGED_EVENTS_SQL = (f"SELECT {_COLS}, log_file, line_no FROM "
+                     f"(SELECT *, {_REASON_SQL} AS reason FROM ({_PARSED_SQL}) p) r WHERE reason IS NULL")
+REJECTED_LINES_SQL = (f"SELECT log_file, line_no, line, reason FROM "
+                      f"(SELECT *, {_REASON_SQL} AS reason FROM ({_PARSED_SQL}) p) r WHERE reason IS NOT NULL")
+STAGED_SONGS_SQL = """
+SELECT CAST(num_songs AS INT) AS num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+       artist_name, song_id, title, duration, CAST(year AS INT) AS year
+FROM song_catalog
+WHERE num_songs IS NOT NULL AND artist_id IS NOT NULL AND artist_name IS NOT NULL AND song_id IS NOT NULL
+  AND title IS NOT NULL AND duration IS NOT NULL AND strlen(artist_id) <= 25 AND strlen(song_id) <= 25
 """
+
+_STAGED = f"staged_events AS ({STAGED_EVENTS_SQL}), staged_songs AS ({STAGED_SONGS_SQL})"
+
+_PAIRS = """pairs AS (
+  SELECT e.ts AS start_time, e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, e.user_agent
+  FROM staged_events e JOIN staged_songs s ON e.artist = s.artist_name WHERE e.page = 'NextSong')"""
+
+_VALID_PAIRS = """valid_pairs AS (
+  SELECT * FROM pairs WHERE start_time IS NOT NULL AND user_id IS NOT NULL AND level IS NOT NULL
+    AND song_id IS NOT NULL AND artist_id IS NOT NULL AND session_id IS NOT NULL AND user_agent IS NOT NULL
+    AND strlen(level) <= 8 AND strlen(song_id) <= 20)"""
+
+_FACT = f"""fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in SONGPLAY_ORDER)}) - 1 AS BIGINT)
+           AS songplay_id, start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+  FROM valid_pairs)"""
+
+_USERS = """users_dim AS (
+  SELECT DISTINCT user_id, first_name, last_name, gender, level FROM staged_events WHERE user_id IS NOT NULL),
+users_valid AS (
+  SELECT * FROM users_dim WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND gender IS NOT NULL
+    AND level IS NOT NULL AND strlen(first_name) <= 15 AND strlen(last_name) <= 15 AND strlen(gender) <= 1
+    AND strlen(level) <= 8)"""
+
+_TIME = """time_dim AS (
+  SELECT ts AS start_time, CAST(hour(ts) AS INT) AS hour, CAST(day(ts) AS INT) AS day,
+         CAST(weekofyear(ts) AS INT) AS week, CAST(month(ts) AS INT) AS month, CAST(year(ts) AS INT) AS year,
+         CAST(dayofweek(ts) AS INT) AS weekday FROM staged_events)"""
+
+_SONGS = """songs_dim AS (
+  SELECT DISTINCT song_id, title, artist_id, year, duration FROM staged_songs),
+songs_valid AS (SELECT * FROM songs_dim WHERE strlen(song_id) <= 20 AND strlen(artist_id) <= 20)"""
+
+_ARTISTS = """artists_dim AS (
+  SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+         artist_longitude AS longitude FROM staged_songs),
+artists_valid AS (SELECT * FROM artists_dim WHERE strlen(artist_id) <= 20)"""
+
+_ALL = f"WITH {_STAGED}, {_PAIRS}, {_VALID_PAIRS}, {_FACT}, {_USERS}, {_TIME}, {_SONGS}, {_ARTISTS}"
+
+WAREHOUSE_SONGPLAYS_SQL = f"{_ALL} SELECT * FROM fact"
+WAREHOUSE_USERS_SQL = f"{_ALL} SELECT * FROM users_valid"
+WAREHOUSE_SONGS_SQL = f"{_ALL} SELECT * FROM songs_valid"
+WAREHOUSE_ARTISTS_SQL = f"{_ALL} SELECT * FROM artists_valid"
+WAREHOUSE_TIME_SQL = f"{_ALL} SELECT * FROM time_dim"
+TOP_LISTENERS_SQL = f"""{_ALL}
+SELECT first_name, COUNT(*) AS count FROM fact JOIN users_valid USING (user_id)
+GROUP BY first_name ORDER BY count DESC, first_name ASC NULLS FIRST LIMIT 5"""
+BUSIEST_HOURS_SQL = f"""{_ALL}
+SELECT hour, COUNT(*) AS count FROM time_dim GROUP BY hour ORDER BY count DESC, hour LIMIT 5"""
+MATCHED_SONGPLAYS_SQL = f"""{_ALL}
+SELECT * FROM fact WHERE song_id IS NOT NULL AND artist_id IS NOT NULL ORDER BY songplay_id LIMIT 5"""
+
+
+def _null_rows(table: str, source: str, cols: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+        f"FROM {source}" for c in cols)
+
+
+def _width_rows(table: str, source: str, widths: dict[str, int]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST({n} AS INT) AS max_bytes, "
+        f"COUNT(*) FILTER (WHERE strlen({c}) > {n}) AS over_rows FROM {source}" for c, n in widths.items())
+
+
+_CANDIDATE_SOURCES = {"songplays": "pairs", "users": "users_dim", "songs": "songs_dim",
+                      "artists": "artists_dim", "time": "time_dim"}
+
+CHECK_NOT_NULL_SQL = f"{_ALL} " + " UNION ALL ".join(
+    _null_rows(s.name, _CANDIDATE_SOURCES[s.name], s.not_null) for s in STAR_TABLES)
+CHECK_WIDTHS_SQL = f"{_ALL} " + " UNION ALL ".join(
+    _width_rows(s.name, _CANDIDATE_SOURCES[s.name], s.widths) for s in STAR_TABLES if s.widths)
+CHECK_PRIMARY_KEYS_SQL = f"""{_ALL}
+SELECT 'songplays' AS table_name, CAST(songplay_id AS VARCHAR) AS key_value, COUNT(*) AS rows FROM fact
+  GROUP BY songplay_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'users', CAST(user_id AS VARCHAR), COUNT(*) FROM users_valid GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'songs', song_id, COUNT(*) FROM songs_valid GROUP BY song_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'artists', artist_id, COUNT(*) FROM artists_valid GROUP BY artist_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), COUNT(*) FROM time_dim
+  GROUP BY start_time HAVING COUNT(*) > 1"""
+CHECK_FOREIGN_KEYS_SQL = f"""{_ALL}
+SELECT 'start_time' AS column_name, strftime(start_time, '%Y-%m-%d %H:%M:%S.%g') AS missing_value,
+       COUNT(*) AS rows FROM fact WHERE start_time NOT IN (SELECT start_time FROM time_dim) GROUP BY start_time
+UNION ALL SELECT 'user_id', CAST(user_id AS VARCHAR), COUNT(*) FROM fact
+  WHERE user_id NOT IN (SELECT user_id FROM users_valid) GROUP BY user_id
+UNION ALL SELECT 'song_id', song_id, COUNT(*) FROM fact
+  WHERE song_id NOT IN (SELECT song_id FROM songs_valid) GROUP BY song_id
+UNION ALL SELECT 'artist_id', artist_id, COUNT(*) FROM fact
+  WHERE artist_id NOT IN (SELECT artist_id FROM artists_valid) GROUP BY artist_id"""

@@ -107,3 +107,19 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType = PLAY_
     """Read a folder written by :func:`write_quoted_csv` back to the same text."""
     return spark.read.options(**QUOTED_CSV_OPTIONS).option("emptyValue", "") \
         .schema(schema).csv(path)
+
+
+# Reference SQL (DuckDB dialect) of the typed scan, over the view csv_event_rows.
+CSV_EVENT_SCAN_SQL = """
+SELECT file_name, line_no, NULLIF(artist, '') AS artist, NULLIF(auth, '') AS auth,
+       NULLIF(firstName, '') AS firstName, NULLIF(gender, '') AS gender,
+       CAST(NULLIF(itemInSession, '') AS INT) AS itemInSession, NULLIF(lastName, '') AS lastName,
+       CAST(NULLIF(length, '') AS DOUBLE) AS length, NULLIF(level, '') AS level,
+       NULLIF(location, '') AS location, NULLIF(method, '') AS method, NULLIF(page, '') AS page,
+       CAST(CAST(NULLIF(registration, '') AS DECIMAL(38, 6)) AS BIGINT) AS registration,
+       CAST(NULLIF(sessionId, '') AS INT) AS sessionId, NULLIF(song, '') AS song,
+       CAST(NULLIF(status, '') AS INT) AS status,
+       CAST(CAST(NULLIF(ts, '') AS DECIMAL(38, 6)) AS BIGINT) AS ts,
+       CAST(NULLIF(userId, '') AS INT) AS userId
+FROM csv_event_rows WHERE line_no > 1
+"""
