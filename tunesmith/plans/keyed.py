@@ -209,3 +209,19 @@ SELECT 'songs_per_session' AS table_name, COUNT(*) AS row_count FROM ({SONGS_PER
 UNION ALL SELECT 'songs_per_user_per_session', COUNT(*) FROM ({SONGS_PER_USER_PER_SESSION_SQL}) b
 UNION ALL SELECT 'songs_per_user', COUNT(*) FROM ({SONGS_PER_USER_SQL}) c
 """
+_FIRST_PLAY = f"(SELECT * FROM ({PLAY_EXTRACT_SQL}) e ORDER BY file_name, line_no LIMIT 1)"
+# Lookups with their default keys: those of the first play in input order.
+SONG_AT_SESSION_ITEM_SQL = f"""
+SELECT t.artist, t.song, t.length FROM ({SONGS_PER_SESSION_SQL}) t, {_FIRST_PLAY} f
+WHERE t.sessionId = CAST(f.sessionId AS INT) AND t.itemInSession = CAST(f.itemInSession AS INT)
+"""
+USER_SESSION_PLAYLIST_SQL = f"""
+SELECT t.itemInSession, t.artist, t.song, t.first_name, t.last_name
+FROM ({SONGS_PER_USER_PER_SESSION_SQL}) t, {_FIRST_PLAY} f
+WHERE t.user_id = CAST(f.userId AS INT) AND t.sessionId = CAST(f.sessionId AS INT)
+ORDER BY t.itemInSession
+"""
+SONG_LISTENERS_SQL = f"""
+SELECT t.user_id, t.first_name, t.last_name FROM ({SONGS_PER_USER_SQL}) t, {_FIRST_PLAY} f
+WHERE t.song = f.song ORDER BY t.user_id
+"""

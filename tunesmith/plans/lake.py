@@ -192,3 +192,9 @@ LEFT JOIN lake_songs USING (song_id)"""
 PLAY_TRENDS_SQL = f"""{_LAKE}
 SELECT CAST(date_trunc('week', start_time) AS DATE) AS period_start, artist_id AS group_value, COUNT(*) AS plays
 FROM lake_fact GROUP BY 1, 2"""
+LAKE_ROW_COUNTS_SQL = f"""{_LAKE}
+SELECT 'songs' AS table_name, COUNT(*) AS row_count FROM lake_songs
+UNION ALL SELECT 'artists', COUNT(*) FROM lake_artists
+UNION ALL SELECT 'users', COUNT(*) FROM ({LAKE_USERS_SQL}) u
+UNION ALL SELECT 'time', COUNT(*) FROM ({LAKE_TIME_SQL}) t
+UNION ALL SELECT 'songplays', COUNT(*) FROM lake_fact"""

@@ -461,3 +461,11 @@ UNION ALL SELECT 'song_id', song_id, COUNT(*) FROM fact
   WHERE song_id NOT IN (SELECT song_id FROM songs_valid) GROUP BY song_id
 UNION ALL SELECT 'artist_id', artist_id, COUNT(*) FROM fact
   WHERE artist_id NOT IN (SELECT artist_id FROM artists_valid) GROUP BY artist_id"""
+WAREHOUSE_ROW_COUNTS_SQL = f"""{_ALL}
+SELECT 'staging_events' AS table_name, COUNT(*) AS row_count FROM staged_events
+UNION ALL SELECT 'staging_songs', COUNT(*) FROM staged_songs
+UNION ALL SELECT 'songplays', COUNT(*) FROM fact
+UNION ALL SELECT 'users', COUNT(*) FROM users_valid
+UNION ALL SELECT 'songs', COUNT(*) FROM songs_valid
+UNION ALL SELECT 'artists', COUNT(*) FROM artists_valid
+UNION ALL SELECT 'time', COUNT(*) FROM time_dim"""

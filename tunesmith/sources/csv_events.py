@@ -104,9 +104,12 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType = PLAY_EXTRACT) -> DataFrame:
-    """Read a folder written by :func:`write_quoted_csv` back to the same text."""
-    return spark.read.options(**QUOTED_CSV_OPTIONS).option("emptyValue", "") \
-        .schema(schema).csv(path)
+    """Read a folder written by :func:`write_quoted_csv` back to the same text.
+
+    CSV has no null: an empty field, quoted or not, reads back as empty text.
+    """
+    raw = spark.read.options(**QUOTED_CSV_OPTIONS).option("emptyValue", "").schema(schema).csv(path)
+    return raw.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name) for f in schema.fields])
 
 
 # Reference SQL (DuckDB dialect) of the typed scan, over the view csv_event_rows.

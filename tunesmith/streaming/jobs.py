@@ -142,3 +142,19 @@ def upsert_keyed(stream: DataFrame, store: keyed.KeyedStore, table: keyed.KeyedT
         keyed.load(spark, play_extract(batch), store, (table,))
 
     run_until_caught_up(stream, handle, checkpoint)
+
+
+# Reference SQL (DuckDB dialect) of the final results, over the view log_events.
+HOURLY_PLAY_COUNTS_SQL = """
+SELECT make_timestamp((ts // 3600000) * 3600000 * 1000) AS window_start, COUNT(*) AS plays,
+       COUNT(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
+FROM (SELECT DISTINCT ON (log_file, line_no) * FROM log_events) e WHERE page = 'NextSong' GROUP BY 1
+"""
+ACTIVE_LISTENERS_SQL = """
+WITH e AS (SELECT * FROM (SELECT DISTINCT ON (log_file, line_no) * FROM log_events) x
+           WHERE userId IS NOT NULL AND userId <> ''),
+w AS (SELECT (ts // 300000) * 300000 AS w, userId FROM e
+      UNION ALL SELECT (ts // 300000) * 300000 - 300000, userId FROM e)
+SELECT make_timestamp(w * 1000) AS window_start, COUNT(DISTINCT userId) AS listeners, COUNT(*) AS events
+FROM w GROUP BY w
+"""
