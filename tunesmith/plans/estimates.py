@@ -1,6 +1,6 @@
 """Approximate answers with bounded memory, and sampling.
 
-* distinct listeners per artist with HyperLogLog++ sketches,
+* distinct listeners per artist with HLL sketches,
 * quantiles of plays per session with Greenwald-Khanna summaries,
 * the most played songs with Misra-Gries summaries (:mod:`operators.sketches`),
 * a Bernoulli sample of plays that keeps the same fraction in every level.
@@ -19,15 +19,19 @@ from tunesmith.plans.events import is_play, listener_events, listener_plays, pla
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_listeners_per_artist(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_listeners_per_artist(log: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct listeners of every artist played by a listener.
 
-    ``rsd`` is the sketch's relative standard deviation; the default keeps
-    estimates well inside 5% of the exact count.
+    Uses mergeable HLL sketches with 2**lg_k buckets. A sketch stays an exact
+    list of hashed ids while the set is small and becomes a fixed-size
+    register array (16 KiB at the default) when it grows, so memory per
+    artist is bounded and small artists are counted exactly; large counts
+    have a relative standard error of about 0.8%.
     """
     p = listener_plays(log, ["artist"])
+    sketch = F.hll_sketch_agg("userId", lg_k)
     return p.where(F.col("artist").isNotNull()).groupBy("artist").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("listeners_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("listeners_est"))
 
 
 def session_lengths(log: DataFrame) -> DataFrame:
