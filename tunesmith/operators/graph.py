@@ -15,7 +15,8 @@ from tunesmith.session import cut_lineage
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, check_every: int = 5) -> DataFrame:
+             max_iter: int = 500, check_every: int = 10,
+             broadcast_vertices: int = 2_000_000) -> DataFrame:
     """Weighted PageRank of every vertex that has an edge.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``; self-loops are
@@ -26,8 +27,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     With uniform teleport and uniform spreading of dangling rank, the PageRank
     vector is the solution of ``x = (1 - d) / n + d * P'x`` (dangling rows of
     ``P`` left empty) scaled to sum 1. Each round is therefore one join and
-    one aggregation, with no per-round scalar. Iterates until the L1 change of
-    one round is below ``tol``.
+    one aggregation, with no per-round scalar. Iterates until no value moves
+    by ``tol`` or more over ``check_every`` rounds.
+
+    The per-vertex state is broadcast to the edge partitions when the graph
+    has at most ``broadcast_vertices`` vertices (counted first, so the
+    broadcast size is known); larger graphs join by shuffling instead.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -42,21 +47,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return vertices.select("vertex", F.lit(0.0).alias("rank"))
 
     base = (1.0 - damping) / n
-    x = cut_lineage(vertices.select("vertex", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_iter:
-        prev = x
-        for _ in range(check_every):
-            flow = norm.join(x.select(F.col("vertex").alias("src"), "x"), "src") \
-                .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
-            x = vertices.join(flow, vertices["vertex"] == flow["dst"], "left") \
-                .select("vertex", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x"))
-            done += 1
-        x = cut_lineage(x)
-        change = x.alias("a").join(prev.alias("b"), "vertex") \
-            .agg(F.sum(F.abs(F.col("a.x") - F.col("b.x")))).first()[0]
-        if change is not None and change < tol:
+    # State: each vertex's in-flow; its value is base + damping * inflow (base alone when absent).
+    inflow = cut_lineage(norm.select("dst").distinct().select("dst", F.lit(0.0).alias("inflow")))
+    prev = inflow
+    small = n <= broadcast_vertices
+    for done in range(1, max_iter + 1):
+        sources = inflow.select(F.col("dst").alias("src"), "inflow")
+        inflow = norm.join(F.broadcast(sources) if small else sources, "src", "left").groupBy("dst").agg(
+            F.sum(F.col("p") * (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))))
+            .alias("inflow"))
+        if done % check_every:
+            continue
+        # The rounds in between run as one job; the checkpoint keeps the next plan short.
+        inflow = cut_lineage(inflow)
+        change = inflow.alias("a").join(prev.alias("b"), "dst") \
+            .agg(F.max(F.abs(F.col("a.inflow") - F.col("b.inflow")))).first()[0]
+        prev = inflow
+        if change is not None and damping * change < tol:
             break
+    x = vertices.join(inflow, vertices["vertex"] == inflow["dst"], "left") \
+        .select("vertex", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x"))
+    x = cut_lineage(x)
     total = x.agg(F.sum("x")).first()[0]
     return x.select("vertex", (F.col("x") / F.lit(total)).alias("rank"))
 

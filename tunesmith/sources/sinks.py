@@ -50,8 +50,10 @@ def save_table(df: DataFrame, namespace: str, name: str, location: str,
     writer_df = df
     if dist_key:
         n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer = writer_df.write.mode(mode).format("parquet").option("path", location) \
-            .bucketBy(n, dist_key)
+        # Hash-partitioning on the bucket key with n partitions uses the same hash as
+        # bucketing, so each task holds exactly one bucket and writes one file.
+        writer = writer_df.repartition(n, dist_key).write.mode(mode).format("parquet") \
+            .option("path", location).bucketBy(n, dist_key)
         if sort_cols:
             writer = writer.sortBy(*sort_cols)
         writer.saveAsTable(f"`{namespace}`.`{name}`")
