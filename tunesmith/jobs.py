@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunesmith.plans import estimates, graphs, keyed, lake, listening, quality, reports
+from tunesmith.plans import estimates, graphs, keyed, lake, listening, models, quality, reports
 from tunesmith.plans import warehouse as wh
 from tunesmith.session import new_run_folder
 from tunesmith.sources import csv_events, tables
@@ -454,3 +454,17 @@ def approx_top_songs(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
 def stratified_play_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1,
                            seed: int = 42) -> DataFrame:
     return estimates.stratified_play_sample(_log(spark, base_dir), fraction, seed)
+
+
+# ---------------------------------------------------------------- models of listeners
+
+def listener_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    return models.listener_segments(_log(spark, base_dir), k)
+
+
+def upgrade_propensity(spark: SparkSession, base_dir: str, cutoff: dt.date = dt.date(2019, 1, 1)) -> DataFrame:
+    return models.upgrade_propensity(_log(spark, base_dir), cutoff)
+
+
+def song_recommendations(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    return models.song_recommendations(_log(spark, base_dir), n)
