@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunesmith.functions.calendar import epoch_ms_to_timestamp
 from tunesmith.functions.casts import lenient_double, lenient_int, lenient_long, utf8_longer_than
-from tunesmith.schemas import STAGING_EVENTS, TableSpec
+from tunesmith.schemas import LOG_EVENTS, STAGING_EVENTS, TableSpec
 
 _TOP_LEVEL = re.compile(r"^\$\.([A-Za-z_][A-Za-z0-9_]*)$|^\$\['([^']+)'\]$")
 CORRUPT = "_corrupt_record"
@@ -115,3 +115,33 @@ def stage_log_events(lines: DataFrame, paths: DataFrame, spec: TableSpec = STAGI
     rejected = typed.where(F.col("_reason").isNotNull()) \
         .select("log_file", "line_no", "line", F.col("_reason").alias("reason"))
     return staged, rejected
+
+
+def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """Raw log lines of every JSON file below ``folder`` as ``(log_file, line_no, line)``.
+
+    Blank and malformed lines are kept, so the staging load can reject them
+    with a reason. ``line_no`` is recovered from each file's split offset and
+    the row order inside the split.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern) \
+        .option("wholetext", "false").text(folder)
+    raw = raw.select(F.col("_metadata.file_path").alias("log_file"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
+    w = Window.partitionBy("log_file").orderBy("_block", "_pos")
+    return raw.select("log_file", F.row_number().over(w).cast("long").alias("line_no"), "line")
+
+
+def read_log_events(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """Parsed log rows of every JSON-lines file below ``folder``, with the declared log schema.
+
+    Each line is one event object; ``log_file`` and ``line_no`` say where it
+    arrived. Keys are matched to columns by name; a line that does not parse
+    gives a row of nulls (with its file and line) rather than failing the read.
+    """
+    lines = read_log_lines(spark, folder, pattern)
+    fields = [f for f in LOG_EVENTS.fields if f.name not in ("log_file", "line_no")]
+    parsed = F.from_json(F.col("line"), T.StructType(fields), {"mode": "PERMISSIVE"})
+    return lines.select(parsed.alias("e"), "log_file", "line_no") \
+        .select(*[F.col(f"e.{f.name}").alias(f.name) for f in fields], "log_file", "line_no")
