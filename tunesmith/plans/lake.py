@@ -34,6 +34,8 @@ LAYOUT = {
     "time": ("year", "month"),
     "songplays": ("year", "month"),
 }
+# How partitioned writes share work: songs make one small folder per (year, artist).
+SPREAD = {"songs": "folders", "time": "rows", "songplays": "rows"}
 SCHEMAS = {"songs": LAKE_SONGS, "artists": LAKE_ARTISTS, "users": LAKE_USERS, "time": LAKE_TIME,
            "songplays": LAKE_SONGPLAYS}
 
@@ -104,7 +106,7 @@ def songplays(log: DataFrame, songs_table: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Replace the folder of lake table ``name`` below ``root``."""
-    write_parquet(df, f"{root.rstrip('/')}/{name}", LAYOUT[name])
+    write_parquet(df, f"{root.rstrip('/')}/{name}", LAYOUT[name], spread=SPREAD.get(name, "rows"))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

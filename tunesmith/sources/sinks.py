@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+                  spread: str = "rows") -> None:
     """Write ``df`` as Parquet, replacing what ``path`` held when ``mode`` is overwrite.
 
-    For partitioned output the rows are first rebalanced on the partition
-    columns: each folder is written by few tasks (few files), and AQE splits a
-    folder that is too large for one task instead of funnelling it through one.
+    For partitioned output, ``spread`` says what to balance across tasks:
+
+    * ``"rows"`` (few, large folders such as year/month): rows are rebalanced
+      on the partition columns and AQE splits a folder too large for one task,
+      so no task holds a whole month;
+    * ``"folders"`` (many small folders such as one per artist): rows are
+      hash-partitioned on the partition columns into a fixed number of tasks,
+      so every folder is written by one task and the folders are shared out
+      instead of being coalesced into a single task.
     """
     out = df
-    if partition_by:
+    if partition_by and spread == "folders":
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartition(n, *partition_by)
+    elif partition_by:
         out = df.hint("rebalance", *partition_by)
     writer = out.write.mode(mode)
     if partition_by:
