@@ -120,7 +120,7 @@ def middle_value(df: DataFrame, column: str) -> str:
 
 def top_listeners(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     s = _staged(spark, base_dir)
-    return wh.top_listeners(wh.songplays(s.events, s.songs), wh.users(s.events), k)
+    return wh.top_listeners(wh.valid_songplays(s.events, s.songs), wh.users(s.events), k)
 
 
 def busiest_hours(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:

@@ -34,10 +34,15 @@ def is_listener() -> Column:
 
 
 def events(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct events: copies sharing file and line count once."""
+    """Distinct events: copies sharing file and line count once.
+
+    Copies are equal in every column, so a distinct over the selected columns
+    (with file and line) keeps exactly one of them. It plans as a hash
+    aggregation combined map-side, with no sort and no per-column ``first``.
+    """
     cols = list(columns) if columns is not None else [c for c in log.columns if c not in COPY_KEYS]
     keep = list(dict.fromkeys(cols + COPY_KEYS))
-    return log.select(*keep).dropDuplicates(COPY_KEYS)
+    return log.select(*keep).distinct()
 
 
 def plays(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -73,6 +73,11 @@ def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
                         "artist_id", "session_id", "location", "user_agent")
 
 
+def valid_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The fact's rows before numbering: pairs that meet the declared constraints."""
+    return _keep_valid(songplay_candidates(events, songs), SONGPLAYS)
+
+
 def songplays(events: DataFrame, songs: DataFrame, first_id: int | Column = 0) -> DataFrame:
     """The fact: valid pairs numbered from ``first_id`` without gaps.
 
@@ -80,7 +85,7 @@ def songplays(events: DataFrame, songs: DataFrame, first_id: int | Column = 0) -
     location, user_agent ascending, nulls first; equal rows take consecutive
     ids. Numbering runs per minute of start_time (see ``dense_ids``).
     """
-    valid = _keep_valid(songplay_candidates(events, songs), SONGPLAYS)
+    valid = valid_songplays(events, songs)
     order = [F.col(c).asc_nulls_first() for c in SONGPLAY_ORDER]
     bucket = F.floor(timestamp_to_epoch_ms(F.col("start_time")) / MINUTE_MS)
     numbered = dense_ids(valid, order, bucket, "songplay_id", first_id)
@@ -285,6 +290,7 @@ def top_listeners(facts: DataFrame, users_dim: DataFrame, k: int = 5) -> DataFra
     Each fact row pairs with every users row of its user_id, so a listener
     with two levels counts twice and namesakes merge. Facts are counted per
     user first, so the join sees one row per listener however skewed plays are.
+    Only counts matter, so the fact may be passed before its ids are assigned.
     """
     per_user = facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = per_user.join(users_dim.select("user_id", "first_name"), "user_id")
