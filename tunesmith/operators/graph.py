@@ -15,8 +15,7 @@ from tunesmith.session import cut_lineage
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, check_every: int = 10,
-             broadcast_vertices: int = 2_000_000) -> DataFrame:
+             max_iter: int = 500, check_every: int = 10) -> DataFrame:
     """Weighted PageRank of every vertex that has an edge.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``; self-loops are
@@ -29,10 +28,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ``P`` left empty) scaled to sum 1. Each round is therefore one join and
     one aggregation, with no per-round scalar. Iterates until no value moves
     by ``tol`` or more over ``check_every`` rounds.
-
-    The per-vertex state is broadcast to the edge partitions when the graph
-    has at most ``broadcast_vertices`` vertices (counted first, so the
-    broadcast size is known); larger graphs join by shuffling instead.
     """
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -50,10 +45,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     # State: each vertex's in-flow; its value is base + damping * inflow (base alone when absent).
     inflow = cut_lineage(norm.select("dst").distinct().select("dst", F.lit(0.0).alias("inflow")))
     prev = inflow
-    small = n <= broadcast_vertices
     for done in range(1, max_iter + 1):
         sources = inflow.select(F.col("dst").alias("src"), "inflow")
-        inflow = norm.join(F.broadcast(sources) if small else sources, "src", "left").groupBy("dst").agg(
+        inflow = norm.join(sources, "src", "left").groupBy("dst").agg(
             F.sum(F.col("p") * (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))))
             .alias("inflow"))
         if done % check_every:
@@ -72,30 +66,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return x.select("vertex", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, max_iter: int = 1000, check_every: int = 3) -> DataFrame:
     """Label every vertex with the smallest vertex id reachable from it.
 
     ``edges`` has ``src`` and ``dst`` and is read as undirected. Labels start
     as the vertex itself; each round a vertex takes the smallest label among
-    itself and its neighbours, until no label changes. Returns ``vertex``,
-    ``component``.
+    itself and its neighbours. Labels only ever decrease, so when
+    ``check_every`` rounds (run as one job) change nothing, a fixed point has
+    been reached. Returns ``vertex``, ``component``.
     """
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct()
     und = cut_lineage(und)
-    labels = und.select(F.col("src").alias("vertex")).distinct() \
-        .union(edges.select(F.col("src").alias("vertex"))).union(edges.select(F.col("dst").alias("vertex"))) \
+    labels = edges.select(F.col("src").alias("vertex")).union(edges.select(F.col("dst").alias("vertex"))) \
         .distinct().select("vertex", F.col("vertex").alias("component"))
     labels = cut_lineage(labels)
-    for _ in range(max_iter):
-        offers = und.join(labels.select(F.col("vertex").alias("src"), F.col("component").alias("offer")), "src") \
+    prev = labels
+    for done in range(1, max_iter + 1):
+        offers_from = labels.select(F.col("vertex").alias("src"), F.col("component").alias("offer"))
+        offers = und.join(offers_from, "src") \
             .groupBy("dst").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(offers, labels["vertex"] == offers["dst"], "left") \
+        labels = labels.join(offers, labels["vertex"] == offers["dst"], "left") \
             .select("vertex", F.least("component", F.coalesce("offer", "component")).alias("component"))
-        nxt = cut_lineage(nxt)
-        changed = nxt.alias("n").join(labels.alias("o"), "vertex") \
+        if done % check_every:
+            continue
+        labels = cut_lineage(labels)
+        changed = labels.alias("n").join(prev.alias("o"), "vertex") \
             .where(F.col("n.component") != F.col("o.component")).limit(1).count()
-        labels = nxt
+        prev = labels
         if changed == 0:
             break
     return labels
