@@ -12,7 +12,7 @@ It differs from the warehouse on purpose:
 
 ``run`` writes songs (by year and artist_id), artists, users, time (by year
 and month) and songplays (by year and month), each replacing its folder, and
-reads songs back from disk for the fact, as the layout is the contract.
+reads songs back from disk for the fact, so the fact matches what readers of the folder see.
 """
 
 from __future__ import annotations
