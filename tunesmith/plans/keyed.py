@@ -106,7 +106,7 @@ class KeyedStore:
 
 
 def create_namespace(spark: SparkSession, store: KeyedStore) -> None:
-    sinks.create_namespace(spark, store.namespace)
+    sinks.create_namespace(spark, store.namespace, store.location)
 
 
 def _publish(spark: SparkSession, df: DataFrame, store: KeyedStore, table: KeyedTable) -> None:

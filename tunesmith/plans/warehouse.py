@@ -218,7 +218,7 @@ class WarehouseTarget:
 
 def reset(spark: SparkSession, target: WarehouseTarget) -> None:
     """Drop the seven tables (if present) so that a load starts empty."""
-    sinks.create_namespace(spark, target.namespace)
+    sinks.create_namespace(spark, target.namespace, target.location)
     sinks.drop_tables(spark, target.namespace, [t.name for t in WAREHOUSE_TABLES])
     sinks.drop_tables(spark, target.namespace, ["rejected_log_lines", "rejected_songs"])
 
