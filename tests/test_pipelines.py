@@ -1,7 +1,6 @@
 """Whole pipelines: rerun safety, appends, layouts, and plan shape."""
 
 import glob
-import os
 
 from pyspark.sql import functions as F
 

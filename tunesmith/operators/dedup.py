@@ -50,8 +50,3 @@ def last_write_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     last = F.max(F.struct(*[F.col(c) for c in order + values])).alias("_last")
     out = df.groupBy(*keys).agg(last)
     return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in order + values])
-
-
-def distinct_copies(df: DataFrame, copy_keys: Sequence[str]) -> DataFrame:
-    """Drop exact copies that share ``copy_keys`` (for example file and line)."""
-    return df.dropDuplicates(_names(copy_keys))

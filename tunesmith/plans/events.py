@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunesmith.functions.calendar import epoch_ms_to_timestamp, utc_date, utc_hour
 
 COPY_KEYS = ["log_file", "line_no"]
 PLAY_PAGE = "NextSong"
@@ -62,12 +61,3 @@ def listener_plays(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct plays of listeners."""
     keep = list(dict.fromkeys(list(columns) + ["userId"]))
     return plays(log.where(is_listener()), keep)
-
-
-def with_time_parts(df: DataFrame) -> DataFrame:
-    """Add ``date`` and ``hour`` (UTC) from ``ts``."""
-    return df.withColumn("date", utc_date(F.col("ts"))).withColumn("hour", utc_hour(F.col("ts")))
-
-
-def event_time(ts: str = "ts") -> Column:
-    return epoch_ms_to_timestamp(F.col(ts))

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tunesmith.functions.casts import blank_to_null, required_int, required_text
 from tunesmith.operators.dedup import last_write_wins
 from tunesmith.sources import sinks
-from tunesmith.sources.csv_events import play_extract
+from tunesmith.schemas import PLAY_EXTRACT_FIELDS
+from tunesmith.sources.csv_events import play_extract, write_quoted_csv
 
 ORDER = ["src_file", "src_line"]
 
@@ -147,9 +148,6 @@ def row_counts(spark: SparkSession, store: KeyedStore) -> DataFrame:
 
 def run_etl(spark: SparkSession, csv_rows: DataFrame, store: KeyedStore, extract_path: str) -> DataFrame:
     """Extract plays from the CSV rows, write the quoted extract file and load the keyed tables."""
-    from tunesmith.sources.csv_events import write_quoted_csv
-    from tunesmith.schemas import PLAY_EXTRACT_FIELDS
-
     extract = play_extract(csv_rows)
     write_quoted_csv(extract.select(*PLAY_EXTRACT_FIELDS), extract_path)
     load(spark, extract, store)
