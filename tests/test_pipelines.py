@@ -83,3 +83,16 @@ def test_analysis_plans_stay_in_the_jvm_and_prune_columns(spark):
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "artist" not in schema and "userAgent" not in schema
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
+
+
+def test_top_k_per_listener_limits_before_the_shuffle(spark):
+    plan = _plan(jobs.top_songs_per_user(spark, data_dir("sf0.001")))
+    lowest_limit = plan.rfind("WindowGroupLimit")
+    assert plan.count("WindowGroupLimit") >= 2
+    assert "Exchange hashpartitioning(userId" in plan[:lowest_limit]
+
+
+def test_survivor_choice_is_a_map_side_aggregation(spark):
+    catalog = tables.song_catalog(spark, data_dir("sf0.001"))
+    plan = _plan(lake.songs(catalog))
+    assert "partial_min" in plan and "Window" not in plan
