@@ -66,34 +66,44 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return x.select("vertex", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000, check_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id reachable from it.
 
-    ``edges`` has ``src`` and ``dst`` and is read as undirected. Labels start
-    as the vertex itself; each round a vertex takes the smallest label among
-    itself and its neighbours. Labels only ever decrease, so when
-    ``check_every`` rounds (run as one job) change nothing, a fixed point has
-    been reached. Returns ``vertex``, ``component``.
+    ``edges`` has ``src`` and ``dst`` and is read as undirected. Returns
+    ``vertex``, ``component``.
+
+    Alternates two steps that keep what is connected connected. Large star: a
+    vertex ties each of its larger neighbours to the smallest vertex it knows.
+    Small star: it does so with its smaller neighbours and itself. Trees grow
+    flat in a number of rounds that follows the logarithm of the longest path.
+    When a round changes no edge, every vertex is tied to the smallest of its
+    component and to nothing else.
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct()
-    und = cut_lineage(und)
-    labels = edges.select(F.col("src").alias("vertex")).union(edges.select(F.col("dst").alias("vertex"))) \
-        .distinct().select("vertex", F.col("vertex").alias("component"))
-    labels = cut_lineage(labels)
-    prev = labels
-    for done in range(1, max_iter + 1):
-        offers_from = labels.select(F.col("vertex").alias("src"), F.col("component").alias("offer"))
-        offers = und.join(offers_from, "src") \
-            .groupBy("dst").agg(F.min("offer").alias("offer"))
-        labels = labels.join(offers, labels["vertex"] == offers["dst"], "left") \
-            .select("vertex", F.least("component", F.coalesce("offer", "component")).alias("component"))
-        if done % check_every:
-            continue
-        labels = cut_lineage(labels)
-        changed = labels.alias("n").join(prev.alias("o"), "vertex") \
-            .where(F.col("n.component") != F.col("o.component")).limit(1).count()
-        prev = labels
-        if changed == 0:
+    edges = cut_lineage(edges.select("src", "dst").where("src is not null and dst is not null").distinct())
+    ties = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    before = None
+    while True:
+        ties = cut_lineage(_small_star(_large_star(ties)))
+        # The set of ties by its size and a combined hash.
+        now = tuple(ties.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
+        if now == before:
             break
-    return labels
+        before = now
+    vertices = edges.select(F.col("src").alias("vertex")).union(edges.select("dst")).distinct()
+    return vertices.join(ties, vertices["vertex"] == ties["src"], "left") \
+        .select("vertex", F.coalesce("dst", "vertex").alias("component"))
+
+
+def _large_star(ties: DataFrame) -> DataFrame:
+    """Ties (larger, smaller) after each vertex has passed its larger neighbours to the smallest it knows."""
+    both = ties.union(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.where("dst > src").join(lowest, "src") \
+        .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(ties: DataFrame) -> DataFrame:
+    """Ties (larger, smaller) after each vertex has passed its smaller neighbours to the smallest of them."""
+    lowest = ties.groupBy("src").agg(F.min("dst").alias("low"))
+    return ties.join(lowest, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst")) \
+        .union(lowest).distinct()
