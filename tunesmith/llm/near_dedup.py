@@ -28,7 +28,7 @@ from tunesmith.session import new_run_folder
 SEED = 42
 QUARTERS, QUARTER_BITS = 4, 16
 #: Fingerprints that a shard aims at, and the most that live in one task of a shard.
-SHARD_ROWS, TASK_ROWS = 256, 4096
+SHARD_ROWS, TASK_ROWS = 2048, 8192
 #: Shards of one tree grow beyond ``SHARD_ROWS`` instead of becoming more than so many.
 MOST_SHARDS = 8192
 
@@ -93,8 +93,13 @@ def vantage_tree(weights: np.ndarray, shard_rows: float) -> tuple[np.ndarray, np
         stack += [(members[far > radius], guests[apart + 1 > radius]), (members[far <= radius], guests[apart - 1 <= radius])]
     value = np.concatenate([g for g, _ in visits] or [present])
     leaf = np.repeat([leaf for _, leaf in visits], [len(g) for g, _ in visits]).astype(np.int32)
-    later = leaf > home[value]
-    return home, value[later], leaf[later]
+    # The bounds let some pass in vain: keep those with a neighbour there.
+    near = leaf > home[value]
+    value, leaf = value[near], leaf[near]
+    near = np.zeros(len(value), bool)
+    for bit in range(QUARTER_BITS):
+        near |= home[value ^ (1 << bit)] == leaf
+    return home, value[near], leaf[near]
 
 
 def shard_routes(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +180,7 @@ def fingerprint_links(rows: DataFrame, distance: int = 4) -> DataFrame:
                 nth = np.cumsum(home) - 1 - np.repeat(np.cumsum(m) - m, many)
                 own = home & (nth == (found % np.maximum(m, 1).astype(np.uint64)).astype(np.int64)[row])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(task), pa.array(own), batch.column("fingerprint").take(pa.array(row)),
+                    [pa.array(task.astype(np.int32)), pa.array(own), batch.column("fingerprint").take(pa.array(row)),
                      batch.column("node").take(pa.array(row))], ["task", "own", "fingerprint", "node"])
 
     def link(batches):
@@ -211,7 +216,7 @@ def fingerprint_links(rows: DataFrame, distance: int = 4) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
     routed = rows.select("fingerprint", "node").mapInArrow(
-        route, "task long, own boolean, fingerprint long, node long")
+        route, "task int, own boolean, fingerprint long, node long")
     return routed.repartition("task").sortWithinPartitions("task").mapInArrow(link, "src long, dst long").distinct()
 
 

@@ -77,10 +77,12 @@ def shared_blocks(texts: DataFrame, blocks: DataFrame, block: int) -> DataFrame:
 
 
 def anchored_windows(texts: DataFrame, shared: DataFrame, block: int, window: int) -> DataFrame:
-    """The ``window``-word sequences that hold a shared block.
+    """The ``window``-word sequences that may occur elsewhere.
 
-    Returns ``doc_id``, ``start`` and ``stop`` (word positions; the sequences
-    starting there are equal, as in a run of one repeated word) and ``hash``.
+    All of the document's own blocks in such a sequence are shared, and so is
+    the other document's block in it. Returns ``doc_id``, ``start`` (the position
+    of its first word), ``more`` (how many equal sequences follow at the next
+    positions, as in a run of one repeated word) and ``hash``.
     """
     anchors = texts.sparkSession.sparkContext.broadcast(build_filter(shared).bits)
 
@@ -89,19 +91,22 @@ def anchored_windows(texts: DataFrame, shared: DataFrame, block: int, window: in
         for rows, data, offsets in text_slices(batches):
             words, blocks, first = word_windows(data, offsets, block)
             many = max(0, len(words) - window + 1)
-            hits = np.concatenate([[0], np.cumsum(table.may_hold(blocks))])
+            row, whole = inside(first, len(blocks), block)
+            hit, own = table.may_hold(blocks), whole & ((np.arange(len(blocks)) - first[row]) % block == 0)
+            hits, misses = (np.concatenate([[0], np.cumsum(x)]) for x in (hit, own & ~hit))
             row, whole = inside(first, many, window)
-            at = np.flatnonzero(whole & (hits[window - block + 1:][:many] > hits[:many]))
+            low, high = slice(0, many), slice(window - block + 1, window - block + 1 + many)
+            at = np.flatnonzero(whole & (hits[high] > hits[low]) & (misses[high] == misses[low]))
             found, row = span_hashes(words, at, at + window), row[at]
             new = np.ones(len(at), bool)
             new[1:] = (np.diff(at) > 1) | (found[1:] != found[:-1]) | (row[1:] != row[:-1])
             last = np.append(new[1:], True)[:len(at)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(row[new])), pa.array((at - first[row])[new].astype(np.int32)),
-                 pa.array((at - first[row])[last].astype(np.int32) + 1), pa.array(found[new].view(np.int64))],
-                ["doc_id", "start", "stop", "hash"])
+                 pa.array((at[last] - at[new]).astype(np.int32)), pa.array(found[new].view(np.int64))],
+                ["doc_id", "start", "more", "hash"])
 
-    return texts.mapInArrow(find, "doc_id long, start int, stop int, hash long")
+    return texts.mapInArrow(find, "doc_id long, start int, more int, hash long")
 
 
 def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -121,7 +126,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         .where("first_id < last_id").select("hash", "first_id")
     return found.join(firsts, "hash").where("doc_id > first_id") \
         .groupBy("doc_id").agg(F.collect_list(F.struct(
-            "start", (F.col("stop") + F.lit(window - 1)).alias("stop"))).alias("passages"))
+            "start", (F.col("start") + F.col("more") + F.lit(window)).alias("stop"))).alias("passages"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
