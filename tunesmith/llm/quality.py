@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tunesmith.llm.labelled import class_weights, fit_line, labelled_sample, sigmoid
-from tunesmith.llm.text import LOWER, byte_set, doc_texts, find_words, mix, text_slices, word_hashes
+from tunesmith.llm.text import LOWER, byte_set, doc_texts, find_words, listed_slices, mix, text_slices, word_hashes
 
 BUCKETS_LOG2 = 18
 #: Indicators that fewer texts of the sample have are left out.
@@ -111,12 +111,12 @@ def hinge_weights(x: np.ndarray, first: np.ndarray, bucket: np.ndarray, y: np.nd
 def fit(texts: list[str], good: np.ndarray, share: float, cost: float = 1.0, epochs: int = 40, seed: int = 7) -> Model:
     """Fit the model on labelled texts; ``share`` of all labelled texts are good."""
     buckets = 1 << BUCKETS_LOG2
-    raw = [t.encode() for t in texts]
-    data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
     if len(set(good.tolist())) < 2:
         known = (good.sum() + 0.5) / (len(good) + 1)
         return Model(np.zeros(buckets), np.zeros(buckets), 0.0, 0.0, float(np.log(known / (1 - known))))
-    row, bucket = indicators(data, offsets)
+    found = [(first + row, bucket) for first, data, offsets in listed_slices(texts)
+             for row, bucket in [indicators(data, offsets)]]
+    row, bucket = (np.concatenate(column) for column in zip(*found))
     have = [np.bincount(bucket[good[row] == k], minlength=buckets) for k in (0, 1)]
     ratios = np.log((have[1] + 1) / (have[1] + 1).sum()) - np.log((have[0] + 1) / (have[0] + 1).sum())
     ratios[have[0] + have[1] < LEAST_TEXTS] = 0
@@ -126,7 +126,8 @@ def fit(texts: list[str], good: np.ndarray, share: float, cost: float = 1.0, epo
     first = np.searchsorted(row, np.arange(len(texts) + 1))
     w, bias = hinge_weights(ratios[bucket] / size[row], first, bucket, 2.0 * good - 1, cost, epochs, seed)
     model = Model(ratios, ratios * w, bias, 1.0, 0.0)
-    line = fit_line(margins(model, data, offsets), good, class_weights(good, share))
+    found = np.concatenate([margins(model, data, offsets) for _, data, offsets in listed_slices(texts)])
+    line = fit_line(found, good, class_weights(good, share))
     return model._replace(slope=line[0], offset=line[1])
 
 

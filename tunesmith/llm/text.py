@@ -60,6 +60,13 @@ def text_slices(batches: Iterator[pa.RecordBatch],
             first = last
 
 
+def listed_slices(texts: list[str], max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of a list of texts: the number of the first one, their bytes and the offsets in them."""
+    for batch, data, offsets in text_slices(iter([pa.RecordBatch.from_arrays(
+            [pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())], ["row", "text"])]), max_bytes):
+        yield batch.column("row")[0].as_py(), data, offsets
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray,
                inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words, and for each row the number of its first word (one more at the end).

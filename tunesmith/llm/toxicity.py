@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunesmith.llm.labelled import class_weights, fit_line, labelled_sample, sigmoid
-from tunesmith.llm.text import BYTE_VALUES, LOWER, NOT_SPACE, doc_texts, text_slices
+from tunesmith.llm.text import BYTE_VALUES, LOWER, NOT_SPACE, byte_set, doc_texts, listed_slices, ragged, text_slices
 
 #: n-gram lengths in bytes, edges included, and the number of vectors that they share.
 SIZES, BUCKETS_LOG2 = (4, 5, 6), 18
@@ -33,7 +33,11 @@ PASSAGE_WORDS = 12
 NEUTRAL_GRAMS = 6
 
 #: The most labelled texts of each class that a model is fitted on, and their longest size.
-SAMPLE_ROWS, SAMPLE_BYTES = 3000, 4096
+SAMPLE_ROWS, SAMPLE_BYTES = 2000, 4096
+
+
+#: Letters and digits, and all characters beyond ASCII.
+LETTER = byte_set((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
 
 
 class Model(NamedTuple):
@@ -50,7 +54,9 @@ def passage_grams(data: np.ndarray, offsets: np.ndarray,
     """
     data = LOWER[np.insert(data, offsets, ord(" "))]  # a space around every text
     edges = offsets + np.arange(len(offsets))
-    inside = NOT_SPACE[data]
+    # Signs belong to a word only between two of its letters.
+    inside = LETTER[data]
+    inside[1:-1] |= NOT_SPACE[data[1:-1]] & inside[:-2] & inside[2:]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     starts = np.flatnonzero(begins)
@@ -94,58 +100,61 @@ def worst_words(grams: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.
     return worst
 
 
-def fit(texts: list[str], toxic: np.ndarray, share: float, epochs: int = 6, batch: int = 256, rate: float = 0.5,
+def fit(texts: list[str], toxic: np.ndarray, share: float, epochs: int = 6, batch: int = 512, rate: float = 0.5,
         seed: int = 7) -> Model:
     """Train vectors and softmax together on labelled texts; ``share`` of all labelled texts are toxic."""
     rng = np.random.default_rng(seed)
-    raw = [t.encode() for t in texts]
-    data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
     buckets = 1 << BUCKETS_LOG2
-    if not len(data) or len(set(toxic.tolist())) < 2:
+    slices = []  # for each slice its n-grams, its passages' first ones, and their rows
+    for first, data, offsets in listed_slices(texts):
+        grams, cuts, row = passage_grams(data, offsets, PASSAGE_WORDS)
+        slices.append((grams, [np.append(c, len(g)) for g, c in zip(grams, cuts)], first + row))
+    row = np.concatenate([rows for _, _, rows in slices] or [np.zeros(0, int)])
+    if not len(row) or len(set(toxic.tolist())) < 2:
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return Model(np.zeros(buckets, np.float32), 0.0, float(np.log(share / (1 - share))))
-    grams, cuts, row = passage_grams(data, offsets, PASSAGE_WORDS)
-    # One list of n-grams, ordered by passage.
-    passage = np.concatenate([np.repeat(np.arange(len(c)), np.diff(np.append(c, len(g)))) for g, c in zip(grams, cuts)])
-    gram = np.concatenate([g[c[0]:] for g, c in zip(grams, cuts)])
-    order = np.argsort(passage, kind="stable")
-    passage, gram = passage[order], gram[order]
-    first = np.searchsorted(passage, np.arange(len(row) + 1))
-    keep = np.flatnonzero(np.diff(first) > 0)
+    # Passages are numbered through all slices.
+    before = np.cumsum([0, *(len(rows) for _, _, rows in slices)])
 
     vectors = rng.normal(0, 0.1, (buckets, DIMENSIONS)).astype(np.float32)
     weights, bias = rng.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
     seen = np.full((buckets, 1), 1e-4, np.float32)  # squared steps so far, for a rate of its own for each n-gram
+    used = np.zeros(buckets, bool)
     label = toxic[row].astype(float)
     for epoch in range(epochs):
         if epoch >= 2:
-            total, many = passage_sums(vectors @ (weights[:, 1] - weights[:, 0]).astype(np.float32), grams, cuts)
-            odds = total / np.maximum(many, 1) + bias[1] - bias[0]
+            scores = vectors @ (weights[:, 1] - weights[:, 0]).astype(np.float32)
+            sums = [passage_sums(scores, grams, [c[:-1] for c in cuts]) for grams, cuts, _ in slices]
+            odds = np.concatenate([total / np.maximum(many, 1) for total, many in sums]) + bias[1] - bias[0]
             worst = np.full(len(texts), -np.inf)
             np.maximum.at(worst, row, odds)
             label = toxic[row] * ((odds > 0) | (odds == worst[row])).astype(float)
-        part_toxic = min(max(label[keep].mean(), 0.01), 0.5)
-        for part in np.array_split(rng.permutation(keep), max(1, len(keep) // batch)):
-            many = first[part + 1] - first[part]
-            own = np.repeat(np.arange(len(part)), many)
-            f = gram[np.arange(many.sum()) + np.repeat(first[part] - (np.cumsum(many) - many), many)]
-            mean = np.add.reduceat(vectors[f], np.cumsum(many) - many, axis=0) / many[:, None]
-            logits = mean @ weights + bias
-            p = sigmoid(logits[:, 1] - logits[:, 0])
-            weigh = np.where(label[part] > 0, 0.5 / part_toxic, 0.5 / (1 - part_toxic))
-            error = (p - label[part]) * weigh
-            both = np.stack([-error, error], axis=1)
-            back = (both @ weights.T) / many[:, None]
-            weights -= rate * mean.T @ both / len(part)
-            bias -= 0.1 * rate * both.mean(axis=0)
-            touched, at = np.unique(f, return_inverse=True)
-            step = np.stack([np.bincount(at, back[own, k], len(touched)) for k in range(DIMENSIONS)], axis=1)
-            seen[touched] += (step ** 2).sum(axis=1, keepdims=True)
-            vectors[touched] -= rate * step / np.sqrt(seen[touched])
+        part_toxic = min(max(label.mean(), 0.01), 0.5)
+        for k in rng.permutation(len(slices)):
+            grams, cuts, rows = slices[k]
+            for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // batch)):
+                many = [c[part + 1] - c[part] for c in cuts]
+                f = np.concatenate([g[ragged(c[part], n)] for g, c, n in zip(grams, cuts, many)])
+                own = np.concatenate([np.repeat(np.arange(len(part)), n) for n in many])
+                total = np.maximum(sum(many), 1)[:, None]
+                mean = np.stack([np.bincount(own, vectors[f, d], len(part)) for d in range(DIMENSIONS)], axis=1) / total
+                logits = mean @ weights + bias
+                y = label[before[k] + part]
+                error = (sigmoid(logits[:, 1] - logits[:, 0]) - y) \
+                    * np.where(y > 0, 0.5 / part_toxic, 0.5 / (1 - part_toxic))
+                both = np.stack([-error, error], axis=1)
+                back = (both @ weights.T) / total
+                weights -= rate * mean.T @ both / len(part)
+                bias -= 0.1 * rate * both.mean(axis=0)
+                step = np.stack([np.bincount(f, back[own, d], buckets) for d in range(DIMENSIONS)], axis=1)
+                seen += (step ** 2).sum(axis=1, keepdims=True)
+                vectors -= rate * step / np.sqrt(seen)
+                used[f] = True
     scores = (vectors @ (weights[:, 1] - weights[:, 0])).astype(np.float32)
-    scores[np.bincount(gram, minlength=buckets) == 0] = 0  # an n-gram that never occurred says nothing
+    scores[~used] = 0  # an n-gram that never occurred says nothing
     # The sample has more toxic texts than there are: weigh both classes as they occur.
-    return Model(scores, *fit_line(worst_words(scores, data, offsets), toxic, class_weights(toxic, share)))
+    worst = np.concatenate([worst_words(scores, data, offsets) for _, data, offsets in listed_slices(texts)])
+    return Model(scores, *fit_line(worst, toxic, class_weights(toxic, share)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
