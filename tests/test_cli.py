@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from tunesmith.__main__ import _value, available
+import pytest
+
+from tunesmith import jobs as library
+from tunesmith.__main__ import available, converted
 
 
 def test_every_job_with_spark_and_folder_is_listed():
@@ -13,6 +16,10 @@ def test_every_job_with_spark_and_folder_is_listed():
 
 
 def test_parameters_are_converted():
-    assert _value("5") == 5 and _value("0.25") == 0.25
-    assert _value("2018-11-01") == dt.date(2018, 11, 1)
-    assert _value("week") == "week"
+    assert converted(library.busiest_hours, {"k": "5"}) == {"k": 5}
+    assert converted(library.stratified_play_sample, {"fraction": "0.25"}) == {"fraction": 0.25}
+    assert converted(library.plays_per_user, {"start": "2018-11-01"}) == {"start": dt.date(2018, 11, 1)}
+    # A title that looks like a number stays a title.
+    assert converted(library.song_listeners, {"title": "1999"}) == {"title": "1999"}
+    with pytest.raises(SystemExit):
+        converted(library.busiest_hours, {"size": "5"})

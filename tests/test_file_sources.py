@@ -22,11 +22,11 @@ def test_csv_files_in_nested_folders_with_a_header_only_file(spark, scratch):
     os.makedirs(f"{scratch}/csv/2018/12", exist_ok=True)
     lines_a = [HEADER,
                _csv_line(artist=' Sigur "Ros"', auth="Logged In", firstName="Zoë", itemInSession="0",
-                         length="495.3073", level="free", location="Kes, OR-WA", method="PUT", page="NextSong",
-                         registration="1.54094E+12", sessionId="338", song="Hey, you", status="200",
+                         length="231.4455", level="free", location="Kes, OR-WA", method="PUT", page="NextSong",
+                         registration="1.54094E+12", sessionId="904", song="Hey, you", status="200",
                          ts="1.54111E+12", userId="10"),
                _csv_line(auth="Logged Out", itemInSession="1", level="free", method="GET", page="Home",
-                         sessionId="338", status="200", ts="1541110000123")]
+                         sessionId="904", status="200", ts="1541110000123")]
     open(f"{scratch}/csv/2018/11/a.csv", "w", encoding="utf-8").write("\r\n".join(lines_a) + "\r\n")
     open(f"{scratch}/csv/2018/12/b.csv", "w", encoding="utf-8").write(HEADER + "\r\n")
     open(f"{scratch}/csv/2018/12/notes.txt", "w").write("not an event file\n")

@@ -31,16 +31,16 @@ def play(file_name, line_no, session, item, user, song, artist="Band", first="An
 # second listener, a repeat play, a header-only file and a non-play event.
 ROWS = [
     header("a/2018-11-01-events.csv"),
-    play("a/2018-11-01-events.csv", 2, 338, 4, 10, "Music Matters"),
-    play("a/2018-11-01-events.csv", 3, 338, 5, 10, "Second Song"),
-    play("a/2018-11-01-events.csv", 4, 182, 0, 10, "Song A", artist=" Leading Space"),
-    row("a/2018-11-01-events.csv", 5, page="Home", sessionId="182", itemInSession="1", userId="10"),
-    play("a/2018-11-01-events.csv", 6, 182, 2, 10, "Song A"),
+    play("a/2018-11-01-events.csv", 2, 904, 4, 10, "Paper Lanterns"),
+    play("a/2018-11-01-events.csv", 3, 904, 5, 10, "Second Song"),
+    play("a/2018-11-01-events.csv", 4, 655, 0, 10, "Song A", artist=" Leading Space"),
+    row("a/2018-11-01-events.csv", 5, page="Home", sessionId="655", itemInSession="1", userId="10"),
+    play("a/2018-11-01-events.csv", 6, 655, 2, 10, "Song A"),
     header("a/2018-11-02-events.csv"),
-    play("a/2018-11-02-events.csv", 2, 338, 4, 11, "Reused By Other", first="Bo"),
+    play("a/2018-11-02-events.csv", 2, 904, 4, 11, "Reused By Other", first="Bo"),
     header("a/2018-11-03-events.csv"),
     header("a/2018-11-02-resent-events.csv"),
-    play("a/2018-11-02-resent-events.csv", 2, 338, 5, 10, "Corrected Song"),
+    play("a/2018-11-02-resent-events.csv", 2, 904, 5, 10, "Corrected Song"),
 ]
 
 
@@ -53,7 +53,7 @@ def test_scan_types_fields_and_drops_headers(spark, rows):
     scanned = csv_event_scan(rows)
     assert scanned.count() == len([r for r in ROWS if r[1] > 1])
     first = scanned.where("file_name = 'a/2018-11-01-events.csv' AND line_no = 2").first()
-    assert first.ts == 1541110000000 and first.sessionId == 338 and first.length == 200.5
+    assert first.ts == 1541110000000 and first.sessionId == 904 and first.length == 200.5
     home = scanned.where("page = 'Home'").first()
     assert home.artist is None and home.song is None and home.length is None
 
@@ -68,9 +68,9 @@ def test_last_write_wins_across_files(spark, rows):
     table = keyed.keyed_rows(play_extract(rows), keyed.SONGS_PER_SESSION)
     got = {(r.sessionId, r.itemInSession): r.song for r in table.collect()}
     # Input order is file name by bytes: "...-02-events" < "...-02-resent-..." so the resent row wins.
-    assert got[(338, 5)] == "Corrected Song"
-    assert got[(338, 4)] == "Reused By Other"
-    assert got[(182, 0)] == "Song A" and got[(182, 2)] == "Song A"
+    assert got[(904, 5)] == "Corrected Song"
+    assert got[(904, 4)] == "Reused By Other"
+    assert got[(655, 0)] == "Song A" and got[(655, 2)] == "Song A"
 
 
 def test_songs_per_user_collapses_repeat_plays(spark, rows):
@@ -96,9 +96,9 @@ def test_incremental_load_equals_one_load_for_every_cut(spark, rows, scratch):
 def test_lookups_return_rows_in_clustering_order(spark, rows, scratch):
     store = keyed.KeyedStore("klook", f"{scratch}/look")
     keyed.load(spark, play_extract(rows), store)
-    playlist = keyed.user_session_playlist(keyed.stored(spark, store, keyed.SONGS_PER_USER_PER_SESSION), 10, 338)
+    playlist = keyed.user_session_playlist(keyed.stored(spark, store, keyed.SONGS_PER_USER_PER_SESSION), 10, 904)
     assert [r.itemInSession for r in playlist.collect()] == [4, 5]
-    hit = keyed.song_at_session_item(keyed.stored(spark, store, keyed.SONGS_PER_SESSION), 338, 4).collect()
+    hit = keyed.song_at_session_item(keyed.stored(spark, store, keyed.SONGS_PER_SESSION), 904, 4).collect()
     assert [(r.artist, r.song) for r in hit] == [("Band", "Reused By Other")]
     listeners = keyed.song_listeners(keyed.stored(spark, store, keyed.SONGS_PER_USER), "Song A").collect()
     assert [(r.user_id, r.first_name) for r in listeners] == [(10, "Ann")]
@@ -107,7 +107,7 @@ def test_lookups_return_rows_in_clustering_order(spark, rows, scratch):
 def test_lookup_filter_reaches_the_scan(spark, rows, scratch):
     store = keyed.KeyedStore("kplan", f"{scratch}/plan")
     keyed.load(spark, play_extract(rows), store)
-    q = keyed.song_at_session_item(keyed.stored(spark, store, keyed.SONGS_PER_SESSION), 338, 4)
+    q = keyed.song_at_session_item(keyed.stored(spark, store, keyed.SONGS_PER_SESSION), 904, 4)
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "sessionId" in plan.split("PushedFilters")[1]
 

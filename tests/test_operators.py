@@ -141,3 +141,12 @@ def test_heavy_hitters_error_is_bounded(spark):
     bound = len(items) / (capacity + 1)
     for song, n in exact.items():
         assert n - bound - 1e-9 <= est.get(song, 0.0) <= n
+
+
+def test_a_long_chain_is_one_component(spark):
+    n = 5000
+    order = list(range(n))
+    random.Random(3).shuffle(order)
+    edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)] + [(n, n)], "src long, dst long")
+    got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    assert got == {**{v: 0 for v in range(n)}, n: n}

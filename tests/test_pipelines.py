@@ -37,7 +37,7 @@ def test_append_batch_ids_unique_without_gaps(spark, scratch):
     target = wh.WarehouseTarget("wh_append_test", scratch)
     paths, catalog = tables.log_jsonpaths(spark, base), tables.song_catalog(spark, base)
     wh.load(spark, wh.stage(lines.where(F.col("log_file") < cut), paths, catalog), target)
-    wh.append(spark, wh.stage(lines.where(F.col("log_file") >= cut), paths, catalog), target, batch=2)
+    wh.append(spark, wh.stage(lines.where(F.col("log_file") >= cut), paths, catalog), target)
     ids = [r.songplay_id for r in spark.table(target.name("songplays")).select("songplay_id").collect()]
     assert sorted(ids) == list(range(len(ids)))
 

@@ -3,11 +3,13 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunesmith.plans import warehouse as wh
 from tunesmith.schemas import LOG_JSON_LINES, SONG_CATALOG
-from tunesmith.sources.json_logs import stage_log_events
+from tunesmith.functions.casts import strict_int
+from tunesmith.sources.json_logs import parse_log_events, stage_log_events
 
 PATHS = ["$.artist", "$.auth", "$.firstName", "$.gender", "$.itemInSession", "$.lastName", "$.length",
          "$.level", "$.location", "$.method", "$.page", "$.registration", "$.sessionId", "$.song",
@@ -117,3 +119,36 @@ def test_checks_report_seeded_violations(spark):
     assert pk == {("time", "2018-11-01 22:06:40.123"): 3}
     fk = wh.foreign_key_report({**star, "songs": star["songs"].where(F.col("song_id") != "SO1")}).collect()
     assert sorted((r.column_name, r.missing_value, r.rows) for r in fk) == [("song_id", "SO1", 1), ("user_id", "11", 1)]
+
+
+def test_only_one_standard_json_object_per_line_is_accepted(spark):
+    good = json.dumps(event())
+    # Made-up deliveries: the first five hold one object each, the others don't.
+    lines = [good, f"\t{good}", f"{good}\r", f"  {good}  ", "{}",
+             good + good, f"{good} {good}", f"{good}, {good}", good + " trailing }", good.replace('"', "'"),
+             good.replace("200.5", "NaN"), "null", "7", '"text"', f"[{good}]", "]", "", "   ", good[:-1], f"{good}] [{good}"]
+    staged, rejected = stage_log_events(lines_df(spark, lines), paths_df(spark))
+    assert {r.line_no for r in staged.collect()} == {1, 2, 3, 4}
+    reasons = {r.line_no: r.reason for r in rejected.collect()}
+    assert reasons == {5: "required", **{k: "parse" for k in range(6, len(lines) + 1)}}
+    events, bad = parse_log_events(lines_df(spark, lines))
+    assert {r.line_no for r in events.collect()} == {1, 2, 3, 4, 5}
+    assert {r.line_no for r in bad.collect()} == set(range(6, len(lines) + 1))
+
+
+def test_log_rows_convert_numbers_sent_as_text(spark):
+    events, _ = parse_log_events(lines_df(spark, [json.dumps(event(sessionId="7", ts="1541110000123", status="x"))]))
+    row = events.first()
+    assert (row.sessionId, row.ts, row.status, row.registration) == (7, 1541110000123, None, 1540919166796.0)
+
+
+def test_bad_text_fails_a_strict_load_without_ansi_mode(spark):
+    good, bad = (spark.createDataFrame([(v,) for v in values], "v string") for values in (("7", ""), ("x7",)))
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert [r[0] for r in good.select(strict_int(F.col("v"))).collect()] == [7, None]
+        with pytest.raises(Exception, match="x7"):
+            bad.select(strict_int(F.col("v"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)

@@ -1,5 +1,6 @@
 """Streaming jobs over files landed in two waves, restarted in between, against batch answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir
@@ -68,3 +69,62 @@ def test_keyed_upsert_stream_equals_one_load(spark, scratch):
     got = keyed.view(keyed.stored(spark, store, keyed.SONGS_PER_SESSION), keyed.SONGS_PER_SESSION)
     want = keyed.view(keyed.keyed_rows(play_extract(rows), keyed.SONGS_PER_SESSION), keyed.SONGS_PER_SESSION)
     assert_same_rows(got.collect(), want.collect())
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_lake_fact_stream_finishes_a_batch_that_was_half_written(spark, scratch, monkeypatch):
+    base = data_dir("sf0.001")
+    log, songs = tables.log_events(spark, base), lake.songs(tables.song_catalog(spark, base))
+    _land(log, "log_file", f"{scratch}/landing", _waves(log, "log_file")[0] + _waves(log, "log_file")[1])
+    stream = lambda: streams.log_stream(spark, f"{scratch}/landing", files_per_batch=2)
+    rows = lake.songplay_rows
+    # The first try writes only half of its rows, then the job stops.
+    run = streams.run_until_caught_up
+
+    def half(source, handle, checkpoint):
+        def stop_after_half(batch, batch_id):
+            monkeypatch.setattr(lake, "songplay_rows", lambda *a: rows(*a).where("line_no % 2 = 0"))
+            handle(batch, batch_id)
+            raise Stopped()
+        run(source, stop_after_half, checkpoint)
+
+    monkeypatch.setattr(streams, "run_until_caught_up", half)
+    with pytest.raises(Exception):
+        streams.append_lake_songplays(stream(), songs, f"{scratch}/songplays", f"{scratch}/checkpoint")
+    monkeypatch.undo()
+    assert 0 < lake.read_table(spark, scratch, "songplays").count()
+    streams.append_lake_songplays(stream(), songs, f"{scratch}/songplays", f"{scratch}/checkpoint")
+    got = lake.read_table(spark, scratch, "songplays")
+    assert got.select("songplay_id").distinct().count() == got.count()
+    assert_same_rows(got.drop("songplay_id").collect(), lake.songplays(log, songs).drop("songplay_id").collect())
+
+
+def test_keyed_table_survives_a_stop_before_and_after_its_new_version(spark, scratch, monkeypatch):
+    rows = tables.csv_event_rows(spark, data_dir("sf0.001"))
+    store, table = keyed.KeyedStore("stream_stop_test", f"{scratch}/tables"), keyed.SONGS_PER_SESSION
+    upsert = lambda: streams.upsert_keyed(streams.csv_row_stream(spark, f"{scratch}/landing", files_per_batch=2), store,
+                                          table, f"{scratch}/checkpoint")
+    first, second = _waves(rows, "file_name")
+    _land(rows, "file_name", f"{scratch}/landing", first)
+    upsert()
+    before = keyed.stored(spark, store, table).count()
+    _land(rows, "file_name", f"{scratch}/landing", second)
+    sql = type(spark).sql
+
+    for stop_at in ("SET LOCATION", "SET TBLPROPERTIES"):
+        def stopped(self, text, *args, **kwargs):
+            if stop_at in text:
+                raise Stopped()
+            return sql(self, text, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", stopped)
+        with pytest.raises(Stopped):
+            upsert()
+        monkeypatch.undo()
+        assert keyed.stored(spark, store, table).count() >= before
+    upsert()
+    want = keyed.view(keyed.keyed_rows(play_extract(rows), table), table)
+    assert_same_rows(keyed.view(keyed.stored(spark, store, table), table).collect(), want.collect())

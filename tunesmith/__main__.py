@@ -5,7 +5,7 @@
 JOB is a function of :mod:`tunesmith.jobs` (for example ``top_listeners`` or
 ``lake_etl``); INPUT_DIR holds the input tables as ``<name>.parquet``. The
 result is shown, or written as Parquet to ``--out``. Parameters are passed as
-keyword arguments (integers and ISO dates are converted).
+keyword arguments, converted to the type that the job declares.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import typing
 
 from pyspark.sql import SparkSession
 
@@ -20,13 +21,19 @@ from tunesmith import jobs
 from tunesmith.session import recommended_settings
 
 
-def _value(text: str):
-    for convert in (int, float, dt.date.fromisoformat):
-        try:
-            return convert(text)
-        except ValueError:
-            continue
-    return text
+CONVERT = {int: int, float: float, dt.date: dt.date.fromisoformat, bool: lambda text: text.lower() in ("1", "true", "yes")}
+
+
+def converted(job, params: dict[str, str]) -> dict:
+    """The parameters' texts as values of the types that ``job`` declares for them."""
+    hints = typing.get_type_hints(job)
+    out = {}
+    for name, text in params.items():
+        if name not in hints:
+            raise SystemExit(f"{job.__name__} has no parameter {name}")
+        kinds = [k for k in (typing.get_args(hints[name]) or (hints[name],)) if k is not type(None)]
+        out[name] = CONVERT.get(kinds[0], str)(text)
+    return out
 
 
 def available() -> list[str]:
@@ -48,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     params = dict(p.split("=", 1) for p in args.param)
-    result = getattr(jobs, args.job)(spark, args.input_dir, **{k: _value(v) for k, v in params.items()})
+    job = getattr(jobs, args.job)
+    result = job(spark, args.input_dir, **converted(job, params))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -1,7 +1,7 @@
 """Typed conversion of text fields.
 
 Two policies exist. *Strict* casts raise on text that does not convert, so a
-bad file stops the load (ANSI casting does this inside the JVM). *Lenient*
+bad file stops the load, whatever the session's ANSI setting. *Lenient*
 casts give null instead, so a caller can route the row to a reject table.
 """
 
@@ -16,24 +16,33 @@ def blank_to_null(c: Column) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
 
+def _or_fail(text: Column, value: Column, kind: str) -> Column:
+    """``value``, converted from ``text``; fails the job where there is text but no value."""
+    return F.when(text.isNotNull() & value.isNull(),
+                  F.raise_error(F.concat(F.lit(f"not {kind}: "), text))).otherwise(value)
+
+
 def strict_int(c: Column) -> Column:
     """Text to int; blank is null, other bad text fails the job."""
-    return blank_to_null(c).cast("int")
+    text = blank_to_null(c)
+    return _or_fail(text, text.try_cast("int"), "an integer")
 
 
 def strict_double(c: Column) -> Column:
-    return blank_to_null(c).cast("double")
+    text = blank_to_null(c)
+    return _or_fail(text, text.try_cast("double"), "a number")
 
 
 def strict_decimal_long(c: Column) -> Column:
     """Decimal text, possibly in scientific notation ('1.54111E+12'), to its exact long value."""
-    return blank_to_null(c).cast("decimal(38,6)").cast("long")
+    text = blank_to_null(c)
+    return _or_fail(text, text.try_cast("decimal(38,6)").try_cast("long"), "a number")
 
 
 def required_int(c: Column, what: str) -> Column:
     """Text to int, failing the job on blank or bad text (a key must be present)."""
     return F.when(c.isNull() | (c == F.lit("")), F.raise_error(F.lit(f"blank {what} in key"))) \
-        .otherwise(c).cast("int")
+        .otherwise(strict_int(c))
 
 
 def required_text(c: Column, what: str) -> Column:

@@ -107,7 +107,7 @@ def warehouse_append_batch(spark: SparkSession, base_dir: str, cut: str | None =
     before = lines.where(F.col("log_file") < F.lit(cut))
     after = lines.where(F.col("log_file") >= F.lit(cut))
     wh.load(spark, wh.stage(before, paths, catalog), target)
-    return wh.append(spark, wh.stage(after, paths, catalog), target, batch=2)
+    return wh.append(spark, wh.stage(after, paths, catalog), target)
 
 
 def middle_value(df: DataFrame, column: str) -> str:
@@ -197,7 +197,7 @@ def lake_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lake_songplays(spark: SparkSession, base_dir: str) -> DataFrame:
     log, catalog = _lake_inputs(spark, base_dir)
-    return _lake_one(spark, lake.songplays(log, lake.songs(catalog)), "songplays")
+    return _lake_one(spark, lake.songplay_rows(log, lake.songs(catalog)), "songplays")
 
 
 def lake_etl(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ round be recomputed after an executor is lost.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tunesmith.session import cut_lineage
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, check_every: int = 10) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """Weighted PageRank of every vertex that has an edge.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``; self-loops are
@@ -27,8 +29,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     vector is the solution of ``x = (1 - d) / n + d * P'x`` (dangling rows of
     ``P`` left empty) scaled to sum 1. Each round is therefore one join and
     one aggregation, with no per-round scalar. Iterates until no value moves
-    by ``tol`` or more over ``check_every`` rounds.
+    by ``tol`` or more over ``check_every`` rounds, which any damping below 1
+    reaches.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be from 0 to below 1, not {damping}")
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     norm = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
@@ -45,7 +50,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     # State: each vertex's in-flow; its value is base + damping * inflow (base alone when absent).
     inflow = cut_lineage(norm.select("dst").distinct().select("dst", F.lit(0.0).alias("inflow")))
     prev = inflow
-    for done in range(1, max_iter + 1):
+    for done in itertools.count(1):
         sources = inflow.select(F.col("dst").alias("src"), "inflow")
         inflow = norm.join(sources, "src", "left").groupBy("dst").agg(
             F.sum(F.col("p") * (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))))

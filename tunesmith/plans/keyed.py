@@ -114,24 +114,31 @@ def _publish(spark: SparkSession, df: DataFrame, store: KeyedStore, table: Keyed
     """Write a new version of the table in range layout, then point the catalog at it.
 
     Readers keep seeing the previous version until the catalog entry moves,
-    and the table is never overwritten while it is being read.
+    in one step: a stop at any point leaves the old version or the new one.
     """
     path = store.new_version(table)
     laid_out = sinks.range_layout(df, table.partition_key, table.clustering_key)
     laid_out.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {store.name(table)}")
-    spark.sql(f"CREATE TABLE {store.name(table)} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(f"{store.namespace}.{table.name}"):
+        spark.sql(f"ALTER TABLE {store.name(table)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(store.name(table))
+    else:
+        spark.sql(f"CREATE TABLE {store.name(table)} USING parquet LOCATION '{path}'")
 
 
 def load(spark: SparkSession, extract: DataFrame, store: KeyedStore,
          tables: tuple[KeyedTable, ...] = KEYED_TABLES) -> None:
     """Upsert an extract into the keyed tables, creating those that do not exist yet."""
-    create_namespace(spark, store)
     for table in tables:
-        incoming = keyed_rows(extract, table)
-        if spark.catalog.tableExists(f"{store.namespace}.{table.name}"):
-            incoming = merge(spark.table(store.name(table)), incoming, table)
-        _publish(spark, incoming, store, table)
+        upsert(spark, keyed_rows(extract, table), store, table)
+
+
+def upsert(spark: SparkSession, incoming: DataFrame, store: KeyedStore, table: KeyedTable) -> None:
+    """Merge rows of :func:`keyed_rows` into one keyed table, creating it if it does not exist yet."""
+    create_namespace(spark, store)
+    if spark.catalog.tableExists(f"{store.namespace}.{table.name}"):
+        incoming = merge(spark.table(store.name(table)), incoming, table)
+    _publish(spark, incoming, store, table)
 
 
 def stored(spark: SparkSession, store: KeyedStore, table: KeyedTable) -> DataFrame:

@@ -105,8 +105,14 @@ def songplays(log: DataFrame, songs_table: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace the folder of lake table ``name`` below ``root``."""
-    write_parquet(df, f"{root.rstrip('/')}/{name}", LAYOUT[name], spread=SPREAD.get(name, "rows"))
+    """Replace the folder of lake table ``name`` below ``root``.
+
+    Fact rows (:func:`songplay_rows`) get their unique ids as they are written.
+    """
+    is_fact = name == "songplays"
+    columns = [c for c in SCHEMAS[name].names if not is_fact or c != "songplay_id"]
+    write_parquet(df.select(*columns), f"{root.rstrip('/')}/{name}", LAYOUT[name], spread=SPREAD.get(name, "rows"),
+                  id_col="songplay_id" if is_fact else None)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -126,7 +132,7 @@ def run(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> D
     write_table(artists(catalog), root, "artists")
     write_table(users(log), root, "users")
     write_table(time(log), root, "time")
-    write_table(songplays(log, read_table(spark, root, "songs")), root, "songplays")
+    write_table(songplay_rows(log, read_table(spark, root, "songs")), root, "songplays")
     return folder_counts(spark, root)
 
 

@@ -230,17 +230,13 @@ def _save(spark: SparkSession, df: DataFrame, spec: TableSpec, target: Warehouse
                      sort_key=spec.sort_key, buckets=target.buckets, mode=mode)
 
 
-def _save_rejects(staged: Staged, target: WarehouseTarget, mode: str, suffix: str = "") -> None:
-    sinks.save_table(staged.rejected_lines, target.namespace, "rejected_log_lines",
-                     target.path("rejected_log_lines" + suffix), mode=mode)
-
-
 def load(spark: SparkSession, staged: Staged, target: WarehouseTarget) -> DataFrame:
     """Reset the warehouse and write staging, rejects and the star; return row counts."""
     reset(spark, target)
     _save(spark, staged.events, STAGING_EVENTS, target)
     _save(spark, staged.songs, STAGING_SONGS, target)
-    _save_rejects(staged, target, "overwrite")
+    sinks.save_table(staged.rejected_lines, target.namespace, "rejected_log_lines",
+                     target.path("rejected_log_lines"))
     sinks.save_table(staged.rejected_songs, target.namespace, "rejected_songs",
                      target.path("rejected_songs"))
     written = Staged(spark.table(target.name("staging_events")), staged.rejected_lines,
@@ -258,7 +254,7 @@ def row_counts(spark: SparkSession, target: WarehouseTarget) -> DataFrame:
     return _union(parts).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def append(spark: SparkSession, staged_lines: Staged, target: WarehouseTarget, batch: int) -> DataFrame:
+def append(spark: SparkSession, staged_lines: Staged, target: WarehouseTarget) -> DataFrame:
     """Append a later batch of staged log events to a loaded warehouse, without reset.
 
     Staged events go to ``staging_events``; ``time``, ``users`` and
@@ -268,8 +264,7 @@ def append(spark: SparkSession, staged_lines: Staged, target: WarehouseTarget, b
     """
     sinks.append_table(staged_lines.events.select(*STAGING_EVENTS.columns), target.namespace,
                        "staging_events")
-    sinks.save_table(staged_lines.rejected_lines, target.namespace, f"rejected_log_lines_{batch}",
-                     target.path(f"rejected_log_lines_{batch}"))
+    sinks.append_table(staged_lines.rejected_lines, target.namespace, "rejected_log_lines")
     all_songs = spark.table(target.name("staging_songs"))
     current = spark.table(target.name("songplays")).agg(F.max("songplay_id")).first()[0]
     first_id = 0 if current is None else current + 1

@@ -21,7 +21,6 @@ from tunesmith.functions.casts import lenient_double, lenient_int, lenient_long,
 from tunesmith.schemas import LOG_EVENTS, STAGING_EVENTS, TableSpec
 
 _TOP_LEVEL = re.compile(r"^\$\.([A-Za-z_][A-Za-z0-9_]*)$|^\$\['([^']+)'\]$")
-CORRUPT = "_corrupt_record"
 
 
 def jsonpaths_list(paths: DataFrame) -> list[str]:
@@ -54,24 +53,28 @@ def parse_lines(lines: DataFrame, paths: list[str], spec: TableSpec = STAGING_EV
     if len(paths) != len(columns):
         raise ValueError(f"{len(paths)} JSON paths for {len(columns)} staging columns")
     line = F.col("line")
-    trimmed = F.trim(line)
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
     keys = [_top_level_key(p) for p in paths]
     if all(k is not None for k in keys):
-        distinct_keys = list(dict.fromkeys(keys))
-        schema = T.StructType([T.StructField(k, T.StringType(), True) for k in distinct_keys]
-                              + [T.StructField(CORRUPT, T.StringType(), True)])
-        parsed = F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-        df = lines.withColumn("_j", parsed)
-        ok = F.coalesce(F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & shaped, F.lit(False))
+        df = lines.withColumn("_j", one_object(line, list(dict.fromkeys(keys))))
         texts = [F.col(f"_j.{k}").alias(f"_t_{c}") for k, c in zip(keys, columns)]
     else:
-        probe = T.StructType([T.StructField(CORRUPT, T.StringType(), True)])
-        df = lines.withColumn("_j", F.from_json(line, probe, {"mode": "PERMISSIVE",
-                                                            "columnNameOfCorruptRecord": CORRUPT}))
-        ok = F.coalesce(F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & shaped, F.lit(False))
+        df = lines.withColumn("_j", one_object(line, ["_"]))
         texts = [F.get_json_object(line, p).alias(f"_t_{c}") for p, c in zip(paths, columns)]
-    return df.select(*lines.columns, ok.alias("_ok"), *texts)
+    return df.select(*lines.columns, F.col("_j").isNotNull().alias("_ok"), *texts)
+
+
+def one_object(line: Column, keys: list[str]) -> Column:
+    """A struct with the values of ``keys`` as text, or null if the line isn't exactly one JSON object.
+
+    The line is read as the content of a JSON array, which shows a second value
+    or anything else beside the object. Standard JSON only: no single quotes, no NaN.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType(), True) for k in keys]))
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("\n]")), schema, options)
+    # A line that closes the array itself hides what follows; as the value of a field it doesn't parse.
+    value = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("\n}")), "v string", options)
+    return F.when((F.size(found) == 1) & (~line.contains("]") | value["v"].isNotNull()), found[0])
 
 
 def _typed(text: Column, dtype: T.DataType, column: str) -> Column:
@@ -133,15 +136,23 @@ def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*.json") ->
     return raw.select("log_file", F.row_number().over(w).cast("long").alias("line_no"), "line")
 
 
+def parse_log_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log lines as rows of the declared log schema, and the lines that aren't one JSON object.
+
+    Keys are matched to columns by name. Values convert by the column's type
+    whether they are sent as numbers or as text; one that doesn't is null.
+    """
+    fields = [f for f in LOG_EVENTS.fields if f.name not in ("log_file", "line_no")]
+    parsed = lines.withColumn("_e", one_object(F.col("line"), [f.name for f in fields]))
+    events = parsed.where(F.col("_e").isNotNull()) \
+        .select(*[F.col(f"_e.{f.name}").try_cast(f.dataType).alias(f.name) for f in fields], "log_file", "line_no")
+    return events, parsed.where(F.col("_e").isNull()).select("log_file", "line_no", "line")
+
+
 def read_log_events(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """Parsed log rows of every JSON-lines file below ``folder``, with the declared log schema.
 
-    Each line is one event object; ``log_file`` and ``line_no`` say where it
-    arrived. Keys are matched to columns by name; a line that does not parse
-    gives a row of nulls (with its file and line) rather than failing the read.
+    ``log_file`` and ``line_no`` say where a row arrived. Lines that aren't one
+    JSON object are left out; :func:`parse_log_events` returns them apart.
     """
-    lines = read_log_lines(spark, folder, pattern)
-    fields = [f for f in LOG_EVENTS.fields if f.name not in ("log_file", "line_no")]
-    parsed = F.from_json(F.col("line"), T.StructType(fields), {"mode": "PERMISSIVE"})
-    return lines.select(parsed.alias("e"), "log_file", "line_no") \
-        .select(*[F.col(f"e.{f.name}").alias(f.name) for f in fields], "log_file", "line_no")
+    return parse_log_events(read_log_lines(spark, folder, pattern))[0]

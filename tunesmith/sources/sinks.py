@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunesmith.operators.ids import unique_ids
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                  spread: str = "rows") -> None:
+                  spread: str = "rows", id_col: str | None = None) -> None:
     """Write ``df`` as Parquet, replacing what ``path`` held when ``mode`` is overwrite.
 
     For partitioned output, ``spread`` says what to balance across tasks:
@@ -21,6 +23,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
       hash-partitioned on the partition columns into a fixed number of tasks,
       so every folder is written by one task and the folders are shared out
       instead of being coalesced into a single task.
+
+    ``id_col`` adds a column of unique ids. They are given after the shuffle, in
+    the task that writes the row, so tasks that run again can't repeat one.
     """
     out = df
     if partition_by and spread == "folders":
@@ -28,7 +33,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
         out = df.repartition(n, *partition_by)
     elif partition_by:
         out = df.hint("rebalance", *partition_by)
-    writer = out.write.mode(mode)
+    if id_col:
+        out = unique_ids(out, id_col)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -5,16 +5,15 @@ or of CSV rows). Every micro-batch holds whole files, so copies of a log line
 (same file and line) fall in the same batch and are removed there, without
 keeping state for every line ever seen.
 
-Sinks use ``foreachBatch`` and are idempotent per batch id, which together
-with the checkpointed source offsets gives exactly-once results across
-restarts:
+A job may stop at any point. The checkpoint then names the batch that wasn't
+finished, with the same files, and the next run handles it again. Each batch
+writes to places of its own and replaces what it left there before:
 
-* aggregations write the batch's partial aggregate to ``batch_id=<id>``
-  (overwrite); the result reads all partials and combines them;
-* the lake fact appends rows whose ids carry the batch id in their high bits,
-  and skips a batch whose ids are already present;
-* the keyed table merges by input position (file, line), so replaying a
-  batch yields the same table.
+* aggregations write the batch's partial aggregate to ``batch_id=<id>``; the
+  result reads all partials and combines them;
+* the lake fact has a folder for each batch below its year and month;
+* the keyed table's batches are kept as rows and merged into it once per run,
+  by input position (file, line), so merging one again changes nothing.
 
 Late rows are never dropped: no watermark bounds what a batch may update.
 """
@@ -27,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesmith.functions.calendar import epoch_ms_to_timestamp
+from tunesmith.operators.dedup import last_write_wins
 from tunesmith.operators.ids import dense_ids
 from tunesmith.plans import keyed, lake
 from tunesmith.plans.events import COPY_KEYS, is_listener, is_play
+from tunesmith.session import cut_lineage
 from tunesmith.schemas import CSV_EVENT_ROWS, LOG_EVENTS
 from tunesmith.sources.csv_events import play_extract
 
@@ -104,44 +105,53 @@ def read_partials(spark: SparkSession, state_folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lake fact
 
 def append_lake_songplays(stream: DataFrame, songs_table: DataFrame, out: str, checkpoint: str) -> None:
-    """Append the lake fact rows of each batch to ``out`` (by year and month), exactly once.
+    """Add the lake fact rows of each batch to ``out``, by year, month and batch.
 
     Ids are ``batch_id << 40`` plus a dense number within the batch, so they
-    stay unique across batches and restarts; a batch whose id range is
-    already present in ``out`` was committed before a restart and is skipped.
+    stay unique across batches and restarts.
     """
-    spark = stream.sparkSession
+    songs = cut_lineage(songs_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        low, high = batch_id << BATCH_ID_SHIFT, (batch_id + 1) << BATCH_ID_SHIFT
-        try:
-            done = spark.read.schema(lake.LAKE_SONGPLAYS).parquet(out) \
-                .where((F.col("songplay_id") >= low) & (F.col("songplay_id") < high)).limit(1).count()
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            done = 0
-        if done:
-            return
-        rows = lake.songplay_rows(batch, songs_table)
+        rows = lake.songplay_rows(batch, songs)
         order = [F.col(c).asc_nulls_first() for c in ("ts", "log_file", "line_no", "song_id", "artist_id")]
-        numbered = dense_ids(rows, order, F.floor(F.col("ts") / 60_000), "songplay_id", low)
-        numbered.select(*lake.LAKE_SONGPLAYS.names).write.mode("append") \
-            .partitionBy("year", "month").parquet(out)
+        numbered = dense_ids(rows, order, F.floor(F.col("ts") / 60_000), "songplay_id", batch_id << BATCH_ID_SHIFT)
+        numbered.select(*lake.LAKE_SONGPLAYS.names, F.lit(batch_id).alias("batch")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("year", "month", "batch").parquet(out)
 
     run_until_caught_up(stream, handle, checkpoint)
 
 
 # ---------------------------------------------------------------- keyed table
 
+MERGED = "merged_batch"
+
+
 def upsert_keyed(stream: DataFrame, store: keyed.KeyedStore, table: keyed.KeyedTable, checkpoint: str) -> None:
-    """Upsert each batch of CSV rows into a keyed table (last row per key in file, line order)."""
+    """Upsert the stream's CSV rows into a keyed table (last row per key in file, line order)."""
     spark = stream.sparkSession
+    batches = f"{store.location.rstrip('/')}/{table.name}/batches"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed.load(spark, play_extract(batch), store, (table,))
+        keyed.keyed_rows(play_extract(batch), table).write.mode("overwrite").parquet(f"{batches}/batch_id={batch_id}")
 
     run_until_caught_up(stream, handle, checkpoint)
+    merge_batches(spark, batches, store, table)
+
+
+def merge_batches(spark: SparkSession, batches: str, store: keyed.KeyedStore, table: keyed.KeyedTable) -> None:
+    """Merge the stored batches that the keyed table doesn't have yet; it keeps the last one's number."""
+    done = -1
+    if spark.catalog.tableExists(f"{store.namespace}.{table.name}"):
+        kept = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {store.name(table)}").collect()}
+        done = int(kept.get(MERGED, -1))
+    new = spark.read.parquet(batches).where(F.col("batch_id") > done)
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        rows = last_write_wins(new, table.primary_key, keyed.ORDER, table.values)
+        keyed.upsert(spark, rows, store, table)
+        spark.sql(f"ALTER TABLE {store.name(table)} SET TBLPROPERTIES ('{MERGED}' = '{last}')")
 
 
 # Reference SQL (DuckDB dialect) of the final results, over the view log_events.
