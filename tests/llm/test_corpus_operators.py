@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -266,6 +267,34 @@ def test_personal_data(spark, none):
     assert pii.personal_data(none).count() == 0
 
 
+def test_patterns_equal_a_plain_search():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    rng = random.Random(3)
+    for signs in ("ab@._", "a@.-  é", "12..", "1.@a "):
+        for _ in range(3000):
+            text = "".join(rng.choice(signs) for _ in range(rng.randrange(30)))
+            for kind, pattern in plain.items():
+                assert list(pii.matches(kind, text)) == [m.span() for m in re.finditer(pattern, text)], (kind, text)
+
+
+@pytest.mark.parametrize("word", ["a1" * 500_000, "7" * 1_000_000, "9" * 5000 + ".1.1.1", "a@" * 500_000, "1." * 500_000])
+def test_patterns_stay_fast_in_a_very_long_word(word):
+    begun = time.perf_counter()
+    pii.pattern_spans(word + " ann@post.example")  # a made-up address
+    assert time.perf_counter() - begun < 10
+
+
+def test_rows_are_dropped_by_their_own_text(spark):
+    # Made-up rows without an id, or with one that they share.
+    item = " ".join(f"{w}{k}" for k in range(3) for w in ("why", "does", "rain", "fall", "down"))
+    rows = [(None, item), (None, "a clean text"), (4, item), (4, "another clean text"), (9, "a clean text"), (9, "the last one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = decontamination.drop_contaminated(docs, spark.createDataFrame([("q", item)], "item_id string, text string"))
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in rows if t != item)
+    left = {(r.doc_id, r.text) for r in exact_dedup.drop_exact_copies(docs).collect()}
+    assert left == {(4, item), (4, "another clean text"), (9, "a clean text"), (9, "the last one")}
+
+
 def test_shape_field_decodes_the_likeliest_labels():
     field = pii.train_field(pii.EXAMPLES, rounds=60)
     lines = [words for words, _ in pii.labelled_words(pii.EXAMPLES)][:12]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunesmith.llm.text import LOWER, byte_set, doc_texts, find_words, ragged, text_slices, word_hashes
+from tunesmith.llm.text import LOWER, byte_set, doc_texts, find_words, ragged, text_key, text_slices, word_hashes
 
 #: Letters and digits, and all characters beyond ASCII.
 WORD = byte_set((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
@@ -169,6 +169,11 @@ def contaminated(words_per_hit: int = 20) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20) -> DataFrame:
-    """``docs`` without those that have at least one in ``words_per_hit`` words in benchmark matches."""
-    bad = benchmark_hits(docs, benchmark, window).where(contaminated(words_per_hit)).select(F.col("doc_id").alias("_bad_id"))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad_id"]), "left_anti")
+    """``docs`` without the rows that have at least one in ``words_per_hit`` words in benchmark matches.
+
+    Each row is judged by its own text, also where rows have no ``doc_id`` or share one.
+    """
+    texts = docs.select(text_key().alias("doc_id"), "text")
+    bad = benchmark_hits(texts, benchmark, window).where(contaminated(words_per_hit)) \
+        .select(F.col("doc_id").alias("_bad_text"))
+    return docs.join(bad, text_key() == F.col("_bad_text"), "left_anti")

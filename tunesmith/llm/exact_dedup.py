@@ -53,6 +53,12 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", hashed=content_hash) -
 
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` without the documents that are copies of one that stays."""
-    copies = exact_groups(docs, keep).where(~F.col("kept")).select(F.col("doc_id").alias("_copy_id"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy_id"]), "left_anti")
+    """``docs`` without the rows whose text another document has that stays.
+
+    Rows that share a ``doc_id`` but not the text are judged apart; those that
+    share both stay or go together.
+    """
+    copies = exact_groups(docs, keep).where(~F.col("kept")) \
+        .select(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_text"))
+    text = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy_id"]) & (text == F.col("_copy_text")), "left_anti")

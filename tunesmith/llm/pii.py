@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,11 @@ from tunesmith.llm.text import byte_set, doc_texts, find_words, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 
+#: An email address is a run of ``LOCAL_PART`` characters before a match of its pattern.
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -94,18 +97,32 @@ def luhn(digits: str) -> bool:
 
 def holds(kind: str, found: str) -> bool:
     """Whether a match of a pattern is what it looks like."""
-    if kind == "ip":
-        return all(int(part) <= 255 for part in found.split("."))
+    if kind == "ip":  # parts may have any number of digits
+        return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in found.split("."))
     if kind == "email":
         return True
     digits = re.sub("[^0-9]", "", found)
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
 
+def matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Starts and ends of a pattern's matches, in time that follows the text's length, however long its words are."""
+    done = 0
+    for m in PATTERNS[kind].finditer(text):
+        start = m.start()
+        if kind == "email":  # the run before the sign, as far as no earlier address or sign has it
+            before = text[max(done, text.rfind("@", done, start) + 1):start]
+            start -= len(before) - len(before.rstrip(LOCAL_PART))
+            if start == m.start():
+                continue
+        done = m.end()
+        yield start, done
+
+
 def pattern_spans(text: str, at: int = 0) -> list[Span]:
     """The patterns' spans in a text that starts at position ``at``."""
-    return [Span(at + m.start(), kind, at + m.end()) for kind, pattern in PATTERNS.items()
-            for m in pattern.finditer(text) if holds(kind, m[0])]
+    return [Span(at + start, kind, at + end) for kind in KINDS for start, end in matches(kind, text)
+            if holds(kind, text[start:end])]
 
 
 # ---------------------------------------------------------------- words and their shapes

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts are handled in slices of about so many bytes; a longer text is a slice of its own.
@@ -25,6 +25,14 @@ def doc_texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def text_key() -> Column:
+    """64 bits that stand for a row's text, to join on what was found out about the text alone.
+
+    Unlike ``doc_id`` it is never null, and rows that share it have the same text.
+    """
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     """A table of 256 flags, true for the bytes in the given inclusive ranges."""
     table = np.zeros(256, bool)
