@@ -96,3 +96,56 @@ def test_survivor_choice_is_a_map_side_aggregation(spark):
     catalog = tables.song_catalog(spark, data_dir("sf0.001"))
     plan = _plan(lake.songs(catalog))
     assert "partial_min" in plan and "Window" not in plan
+
+
+def test_a_named_warehouse_is_loaded_appended_to_queried_and_reset(spark, scratch):
+    base = data_dir("sf0.001")
+    kept = {"namespace": "kept_warehouse", "root": scratch}
+    first = _counts(jobs.warehouse_append(spark, base, **kept))  # creates the tables
+    assert first == _counts(jobs.warehouse_etl(spark, base, **kept))
+    for job in (jobs.top_listeners, jobs.busiest_hours, jobs.matched_songplays, jobs.check_primary_keys):
+        assert sorted(job(spark, base, namespace="kept_warehouse").collect()) == sorted(job(spark, base).collect()), job.__name__
+    twice = _counts(jobs.warehouse_append(spark, base, "kept_warehouse"))
+    assert twice["songplays"] == 2 * first["songplays"] and twice["songs"] == first["songs"]
+    rejected = spark.table("kept_warehouse.rejected_log_lines").count()
+    assert _counts(jobs.warehouse_etl(spark, base, **kept)) == first
+    assert spark.table("kept_warehouse.rejected_log_lines").count() * 2 == rejected
+
+
+def test_named_keyed_tables_are_merged_into_and_looked_up(spark, scratch):
+    base = data_dir("sf0.001")
+    first = _counts(jobs.keyed_etl(spark, base, namespace="kept_tables", root=scratch))
+    assert _counts(jobs.keyed_etl(spark, base, namespace="kept_tables")) == first
+    for job in (jobs.song_at_session_item, jobs.user_session_playlist, jobs.song_listeners):
+        assert job(spark, base, namespace="kept_tables").collect() == job(spark, base).collect()
+
+
+def test_a_hot_key_is_written_by_several_tasks_and_an_append_adds_few_files(spark, scratch):
+    from tunesmith.sources import sinks
+
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Half of the rows have no key.
+        rows = spark.range(400_000).selectExpr("if(id % 2 = 0, null, id) AS key", "uuid() AS value")
+        sinks.create_namespace(spark, "hot_keys", scratch)
+        sinks.save_table(rows.repartition(16), "hot_keys", "t", f"{scratch}/t", dist_key="key", buckets=8)
+        writers = spark.table("hot_keys.t").where("key is null").select(F.input_file_name()).distinct().count()
+        assert writers > 3
+        files = len(glob.glob(f"{scratch}/t/*.parquet"))
+        sinks.append_table(rows.limit(1000).repartition(16), "hot_keys", "t", "key")
+        assert len(glob.glob(f"{scratch}/t/*.parquet")) <= files + 8
+        assert spark.table("hot_keys.t").count() == 401_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_counting_fact_rows_needs_no_fan_out(spark):
+    """The match by artist joins what is already counted per artist."""
+    for job in (jobs.top_listeners, jobs.check_not_null, jobs.check_widths):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        join = plan[plan.index("Join Inner, (artist"):]
+        assert join.split("\n")[1].lstrip(" :+-").startswith("Aggregate"), job.__name__

@@ -33,9 +33,15 @@ def _write_read(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
-def _target(spark: SparkSession, label: str) -> wh.WarehouseTarget:
-    folder = new_run_folder(spark, label)
-    return wh.WarehouseTarget(f"{label}_{uuid.uuid4().hex[:10]}", folder)
+def _place(spark: SparkSession, label: str, namespace: str | None, root: str | None) -> tuple[str, str]:
+    """The namespace and folder to keep tables in: those named, or new ones for this run."""
+    if namespace and not root and spark.catalog.databaseExists(namespace):
+        root = spark.catalog.getDatabase(namespace).locationUri
+    return namespace or f"{label}_{uuid.uuid4().hex[:10]}", root or new_run_folder(spark, label)
+
+
+def _target(spark: SparkSession, label: str, namespace: str | None = None, root: str | None = None) -> wh.WarehouseTarget:
+    return wh.WarehouseTarget(*_place(spark, label, namespace, root))
 
 
 # ---------------------------------------------------------------- warehouse
@@ -87,15 +93,25 @@ def warehouse_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_read(wh.time_table(s.events), new_run_folder(spark, "wh") + "/time")
 
 
-def warehouse_etl(spark: SparkSession, base_dir: str, runs: int = 1) -> DataFrame:
-    """Reset, stage, build and write the warehouse; rows per table after the last run."""
-    target = _target(spark, "warehouse")
+def warehouse_etl(spark: SparkSession, base_dir: str, runs: int = 1, namespace: str | None = None,
+                  root: str | None = None) -> DataFrame:
+    """Reset, stage, build and write the warehouse; rows per table after the last run.
+
+    Its tables are kept in ``namespace``, with files below ``root``. Reports and
+    checks that are given the namespace read these tables.
+    """
+    target = _target(spark, "warehouse", namespace, root)
     counts = None
     for _ in range(runs):
         counts = wh.load(spark, _staged(spark, base_dir), target)
     return counts
 
 
+def warehouse_append(spark: SparkSession, base_dir: str, namespace: str, root: str | None = None) -> DataFrame:
+    """Append the log lines of ``base_dir`` to the warehouse in ``namespace``; rows per table afterwards."""
+    return wh.append(spark, _staged(spark, base_dir), _target(spark, "warehouse", namespace, root))
+
+
 def warehouse_append_batch(spark: SparkSession, base_dir: str, cut: str | None = None) -> DataFrame:
     """Load lines of files before ``cut``, then append the rest without reset."""
     lines = tables.log_json_lines(spark, base_dir)
@@ -119,24 +135,31 @@ def middle_value(df: DataFrame, column: str) -> str:
     return distinct.orderBy(column).offset(n // 2).limit(1).first()[0]
 
 
-def top_listeners(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    s = _staged(spark, base_dir)
-    return wh.top_listeners(wh.valid_songplays(s.events, s.songs), wh.users(s.events), k)
+def _star(spark: SparkSession, base_dir: str, namespace: str | None) -> dict[str, DataFrame]:
+    """The star's tables: those stored in ``namespace``, else built from the input when they are read."""
+    if namespace:
+        return {s.name: spark.table(f"`{namespace}`.`{s.name}`") for s in wh.STAR_TABLES}
+    return wh.build_star(_staged(spark, base_dir)).tables()
 
 
-def busiest_hours(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+def top_listeners(spark: SparkSession, base_dir: str, k: int = 5, namespace: str | None = None) -> DataFrame:
+    if namespace:
+        star = _star(spark, base_dir, namespace)
+        return wh.top_listeners(wh.rows_per_user(star["songplays"]), star["users"], k)
     s = _staged(spark, base_dir)
-    return wh.busiest_hours(wh.time_table(s.events), k)
+    return wh.top_listeners(wh.songplays_per_user(s.events, s.songs), wh.users(s.events), k)
 
 
-def matched_songplays(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    s = _staged(spark, base_dir)
-    return wh.matched_songplays(wh.songplays(s.events, s.songs), n)
+def busiest_hours(spark: SparkSession, base_dir: str, k: int = 5, namespace: str | None = None) -> DataFrame:
+    return wh.busiest_hours(_star(spark, base_dir, namespace)["time"], k)
 
 
-def table_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    s = _staged(spark, base_dir)
-    return wh.table_preview(wh.build_star(s).tables(), n)
+def matched_songplays(spark: SparkSession, base_dir: str, n: int = 5, namespace: str | None = None) -> DataFrame:
+    return wh.matched_songplays(_star(spark, base_dir, namespace)["songplays"], n)
+
+
+def table_preview(spark: SparkSession, base_dir: str, n: int = 5, namespace: str | None = None) -> DataFrame:
+    return wh.table_preview(_star(spark, base_dir, namespace), n)
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,18 +170,21 @@ def check_widths(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.width_report(_staged(spark, base_dir))
 
 
-def _written_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    target = _target(spark, "warehouse")
-    wh.load(spark, _staged(spark, base_dir), target)
-    return {s.name: spark.table(target.name(s.name)) for s in wh.STAR_TABLES}
+def _written_star(spark: SparkSession, base_dir: str, namespace: str | None) -> dict[str, DataFrame]:
+    """The star's tables in ``namespace``, else from a load of their own."""
+    if not namespace:
+        target = _target(spark, "warehouse")
+        wh.load(spark, _staged(spark, base_dir), target)
+        namespace = target.namespace
+    return _star(spark, base_dir, namespace)
 
 
-def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wh.primary_key_report(_written_star(spark, base_dir))
+def check_primary_keys(spark: SparkSession, base_dir: str, namespace: str | None = None) -> DataFrame:
+    return wh.primary_key_report(_written_star(spark, base_dir, namespace))
 
 
-def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wh.foreign_key_report(_written_star(spark, base_dir))
+def check_foreign_keys(spark: SparkSession, base_dir: str, namespace: str | None = None) -> DataFrame:
+    return wh.foreign_key_report(_written_star(spark, base_dir, namespace))
 
 
 DEFAULT_START = dt.date(2018, 11, 1)
@@ -167,8 +193,6 @@ DEFAULT_END = dt.date(2019, 2, 1)
 
 # ---------------------------------------------------------------- lake
 
-
-
 def _lake_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.log_events(spark, base_dir), tables.song_catalog(spark, base_dir)
 
@@ -213,11 +237,17 @@ def _lake_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed tables
 
+def _keyed_store(spark: SparkSession, namespace: str | None = None, root: str | None = None) -> tuple[keyed.KeyedStore, str]:
+    store = keyed.KeyedStore(*_place(spark, "keyed", namespace, root))
+    return store, store.location
 
 
-def _keyed_store(spark: SparkSession) -> tuple[keyed.KeyedStore, str]:
-    folder = new_run_folder(spark, "keyed")
-    return keyed.KeyedStore(f"keyed_{uuid.uuid4().hex[:10]}", folder), folder
+def _lookup(spark: SparkSession, extract: DataFrame, table: keyed.KeyedTable, namespace: str | None) -> DataFrame:
+    """A keyed table: that stored in ``namespace``, else a new one loaded from ``extract``."""
+    store, _ = _keyed_store(spark, namespace)
+    if not namespace:
+        keyed.load(spark, extract, store, (table,))
+    return keyed.stored(spark, store, table)
 
 
 def csv_event_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,8 +289,14 @@ def songs_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return _keyed_table(spark, base_dir, keyed.SONGS_PER_USER)
 
 
-def keyed_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    store, folder = _keyed_store(spark)
+def keyed_etl(spark: SparkSession, base_dir: str, namespace: str | None = None, root: str | None = None) -> DataFrame:
+    """Write the play extract and load the keyed tables; rows per table afterwards.
+
+    The tables are kept in ``namespace``, with files below ``root``. If they
+    exist, the input's rows are merged in. Lookups that are given the namespace
+    read these tables.
+    """
+    store, folder = _keyed_store(spark, namespace, root)
     return keyed.run_etl(spark, tables.csv_event_rows(spark, base_dir), store, f"{folder}/play_extract_csv")
 
 
@@ -285,35 +321,30 @@ def _first_play_key(extract: DataFrame, cols: list[str]) -> list:
 
 
 def song_at_session_item(spark: SparkSession, base_dir: str, session_id: int | None = None,
-                         item: int | None = None) -> DataFrame:
+                         item: int | None = None, namespace: str | None = None) -> DataFrame:
     extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
     if session_id is None or item is None:
         s, i = _first_play_key(extract, ["sessionId", "itemInSession"])
         session_id, item = int(s), int(i)
-    store, _ = _keyed_store(spark)
-    keyed.load(spark, extract, store, (keyed.SONGS_PER_SESSION,))
-    return keyed.song_at_session_item(keyed.stored(spark, store, keyed.SONGS_PER_SESSION), session_id, item)
+    return keyed.song_at_session_item(_lookup(spark, extract, keyed.SONGS_PER_SESSION, namespace), session_id, item)
 
 
 def user_session_playlist(spark: SparkSession, base_dir: str, user_id: int | None = None,
-                          session_id: int | None = None) -> DataFrame:
+                          session_id: int | None = None, namespace: str | None = None) -> DataFrame:
     extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
     if user_id is None or session_id is None:
         u, s = _first_play_key(extract, ["userId", "sessionId"])
         user_id, session_id = int(u), int(s)
-    store, _ = _keyed_store(spark)
-    keyed.load(spark, extract, store, (keyed.SONGS_PER_USER_PER_SESSION,))
-    return keyed.user_session_playlist(keyed.stored(spark, store, keyed.SONGS_PER_USER_PER_SESSION),
+    return keyed.user_session_playlist(_lookup(spark, extract, keyed.SONGS_PER_USER_PER_SESSION, namespace),
                                        user_id, session_id)
 
 
-def song_listeners(spark: SparkSession, base_dir: str, title: str | None = None) -> DataFrame:
+def song_listeners(spark: SparkSession, base_dir: str, title: str | None = None,
+                   namespace: str | None = None) -> DataFrame:
     extract = csv_events.play_extract(tables.csv_event_rows(spark, base_dir))
     if title is None:
         (title,) = _first_play_key(extract, ["song"])
-    store, _ = _keyed_store(spark)
-    keyed.load(spark, extract, store, (keyed.SONGS_PER_USER,))
-    return keyed.song_listeners(keyed.stored(spark, store, keyed.SONGS_PER_USER), title)
+    return keyed.song_listeners(_lookup(spark, extract, keyed.SONGS_PER_USER, namespace), title)
 
 
 # ---------------------------------------------------------------- analyses on the lake fact

@@ -8,7 +8,7 @@ join (keys), never a row-by-row loop.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +19,28 @@ from tunesmith.functions.casts import utf8_longer_than
 KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
-def null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+#: From a table and a condition for each of its columns to one row, how many rows meet each.
+Counter = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
+
+
+def count_rows(df: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """One row: for each name how many rows of ``df`` meet its condition."""
+    return df.agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+
+
+def null_counts(df: DataFrame, table_name: str, columns: Sequence[str], count: Counter = count_rows) -> DataFrame:
     """One row per column: how many rows hold null there (zero included)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)])
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("null_rows"))
-             for i, c in enumerate(columns)]
+    counts = count(df, {c: F.col(c).isNull() for c in columns})
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in columns]
     return counts.select(F.explode(F.array(*pairs)).alias("r")).select(
         F.lit(table_name).alias("table_name"), "r.column_name", "r.null_rows")
 
 
-def width_counts(df: DataFrame, table_name: str, widths: Mapping[str, int]) -> DataFrame:
+def width_counts(df: DataFrame, table_name: str, widths: Mapping[str, int], count: Counter = count_rows) -> DataFrame:
     """One row per declared width: rows longer than it in UTF-8 bytes (zero included)."""
-    cols = list(widths.items())
-    counts = df.agg(*[F.count_if(utf8_longer_than(F.col(c), n)).alias(f"c{i}")
-                      for i, (c, n) in enumerate(cols)])
+    counts = count(df, {c: utf8_longer_than(F.col(c), n) for c, n in widths.items()})
     pairs = [F.struct(F.lit(c).alias("column_name"), F.lit(n).cast("int").alias("max_bytes"),
-                      F.col(f"c{i}").alias("over_rows")) for i, (c, n) in enumerate(cols)]
+                      F.col(c).alias("over_rows")) for c, n in widths.items()]
     return counts.select(F.explode(F.array(*pairs)).alias("r")).select(
         F.lit(table_name).alias("table_name"), "r.column_name", "r.max_bytes", "r.over_rows")
 

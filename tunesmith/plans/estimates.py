@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunesmith.operators.dedup import smallest_record
 from tunesmith.operators.sketches import heavy_hitters
 from tunesmith.operators.topk import top_k
-from tunesmith.plans.events import is_play, listener_events, listener_plays, plays
+from tunesmith.plans.events import is_play, listener_events, plays, repeated_listener_events
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -28,7 +28,7 @@ def approx_listeners_per_artist(log: DataFrame, lg_k: int = 14) -> DataFrame:
     artist is bounded and small artists are counted exactly; large counts
     have a relative standard error of about 0.8%.
     """
-    p = listener_plays(log, ["artist"])
+    p = repeated_listener_events(log.where(is_play()), ["artist"])
     sketch = F.hll_sketch_agg("userId", lg_k)
     return p.where(F.col("artist").isNotNull()).groupBy("artist").agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("listeners_est"))

@@ -57,6 +57,11 @@ def listener_events(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     return events(log.select(*keep, *COPY_KEYS).where(is_listener()), keep)
 
 
+def repeated_listener_events(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Events of listeners, copies included: for results that copies can't change, without a shuffle."""
+    return log.where(is_listener()).select(*dict.fromkeys([*columns, "userId"]))
+
+
 def listener_plays(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct plays of listeners."""
     keep = list(dict.fromkeys(list(columns) + ["userId"]))

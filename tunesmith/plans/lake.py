@@ -132,7 +132,8 @@ def run(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> D
     write_table(artists(catalog), root, "artists")
     write_table(users(log), root, "users")
     write_table(time(log), root, "time")
-    write_table(songplay_rows(log, read_table(spark, root, "songs")), root, "songplays")
+    # The written songs lie in a folder per artist; the catalog gives the same rows without listing them.
+    write_table(songplay_rows(log, songs(catalog)), root, "songplays")
     return folder_counts(spark, root)
 
 

@@ -21,7 +21,7 @@ from tunesmith.functions.text import platform, state_codes
 from tunesmith.operators.timeline import running_count, time_bucket, with_previous
 from tunesmith.operators.topk import top_k_per_group
 from tunesmith.plans.events import (EVENTS_SQL, PLAYS_SQL, events, is_listener, is_play,
-                                    listener_events, listener_plays, plays)
+                                    listener_events, listener_plays, plays, repeated_listener_events)
 
 TIMELINE_ORDER = ["ts", "log_file", "line_no"]
 
@@ -232,7 +232,7 @@ FROM r
 
 def weekly_cohort_retention(log: DataFrame) -> DataFrame:
     """Listeners of each first-play week (Monday start) who play again ``week_offset`` weeks later."""
-    p = listener_plays(log, ["ts"])
+    p = repeated_listener_events(log.where(is_play()), ["ts"])
     active = p.select("userId", week_start(utc_date(F.col("ts"))).alias("week")).distinct()
     cohorts = active.groupBy("userId").agg(F.min("week").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -257,7 +257,7 @@ GROUP BY c.cohort_week, week_offset, s.cohort_size
 
 def upgrade_conversion(log: DataFrame) -> DataFrame:
     """Per week: free listeners, how many of them submitted an upgrade that week, and the rate."""
-    e = listener_events(log, ["ts", "level", "page"])
+    e = repeated_listener_events(log, ["ts", "level", "page"])
     per_user = e.groupBy("userId", week_start(utc_date(F.col("ts"))).alias("week")).agg(
         F.max((F.col("level") == F.lit("free")).cast("int")).alias("free"),
         F.max((F.col("page") == F.lit("Submit Upgrade")).cast("int")).alias("upgrade"))

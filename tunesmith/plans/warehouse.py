@@ -18,6 +18,7 @@ are left out; keys are reported on, never enforced.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,28 +55,64 @@ def stage(lines: DataFrame, jsonpaths: DataFrame, catalog: DataFrame) -> Staged:
     return Staged(events, rejected_lines, songs, rejected_songs)
 
 
-def _keep_valid(df: DataFrame, spec: TableSpec, not_null: tuple[str, ...] | None = None) -> DataFrame:
+def _keep_valid(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that meet the table's constraints on those of its columns that ``df`` has."""
     ok = F.lit(True)
-    for c in (spec.not_null if not_null is None else not_null):
-        ok = ok & F.col(c).isNotNull()
+    for c in spec.not_null:
+        if c in df.columns:
+            ok = ok & F.col(c).isNotNull()
     for c, n in spec.widths.items():
-        ok = ok & ~utf8_longer_than(F.col(c), n)
+        if c in df.columns:
+            ok = ok & ~utf8_longer_than(F.col(c), n)
     return df.where(ok)
 
 
-def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Every (play, song) pair matched on the artist name alone, before constraints."""
-    plays = events.where(F.col("page") == F.lit("NextSong")) \
-        .select("ts", "user_id", "level", "session_id", "location", "user_agent", "artist")
-    catalog = songs.select("song_id", "artist_id", F.col("artist_name"))
-    pairs = plays.join(catalog, plays["artist"] == catalog["artist_name"], "inner")
-    return pairs.select(F.col("ts").alias("start_time"), "user_id", "level", "song_id",
-                        "artist_id", "session_id", "location", "user_agent")
+def play_side(events: DataFrame) -> DataFrame:
+    """The fact's columns that come from the log, and the artist name to match."""
+    return events.where(F.col("page") == F.lit("NextSong")) \
+        .select(F.col("ts").alias("start_time"), "user_id", "level", "session_id", "location", "user_agent",
+                F.col("artist").alias("artist_name"))
+
+
+def song_side(songs: DataFrame) -> DataFrame:
+    """The fact's columns that come from the catalog, and the artist name to match."""
+    return songs.select("song_id", "artist_id", "artist_name")
 
 
 def valid_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The fact's rows before numbering: pairs that meet the declared constraints."""
-    return _keep_valid(songplay_candidates(events, songs), SONGPLAYS)
+    """The fact's rows before numbering: every (play, song) pair by artist name that meets the constraints.
+
+    No constraint spans both sides, so each side is checked before the join.
+    """
+    return _keep_valid(play_side(events), SONGPLAYS).join(_keep_valid(song_side(songs), SONGPLAYS), "artist_name") \
+        .select(*SONGPLAY_ORDER)
+
+
+def songplays_per_user(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """``user_id`` and ``n``, the number of fact rows of each listener, without building these rows.
+
+    A play makes as many rows as its artist has songs, so plays are counted per
+    listener and artist and multiplied by the artist's songs.
+    """
+    plays = _keep_valid(play_side(events), SONGPLAYS).groupBy("artist_name", "user_id") \
+        .agg(F.count(F.lit(1)).alias("plays"))
+    catalog = _keep_valid(song_side(songs), SONGPLAYS).groupBy("artist_name").agg(F.count(F.lit(1)).alias("songs"))
+    return plays.join(catalog, "artist_name").groupBy("user_id").agg(F.sum(F.col("plays") * F.col("songs")).alias("n"))
+
+
+def count_pairs(events: DataFrame, songs: DataFrame) -> checks.Counter:
+    """Counts (play, song) pairs that meet conditions on one side each, from one row per artist of either side."""
+    def count(_: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+        counted = []
+        for side, total in ((play_side(events), "plays"), (song_side(songs), "songs")):
+            own = [F.count_if(condition).alias(c) for c, condition in conditions.items() if c in side.columns]
+            counted.append(side.groupBy("artist_name").agg(F.count(F.lit(1)).alias(total), *own))
+        plays, catalog = counted
+        return plays.join(catalog, "artist_name").agg(
+            *[F.coalesce(F.sum(F.col(c) * F.col("songs" if c in plays.columns else "plays")), F.lit(0)).alias(c)
+              for c in conditions])
+
+    return count
 
 
 def songplays(events: DataFrame, songs: DataFrame, first_id: int | Column = 0) -> DataFrame:
@@ -155,9 +192,8 @@ def build_star(staged: Staged) -> Star:
 # ---------------------------------------------------------------- constraint reports
 
 def candidates(staged: Staged) -> dict[str, DataFrame]:
-    """The rows each star table is built from, before rows breaking a constraint are left out."""
+    """The rows each dimension is built from, before rows breaking a constraint are left out."""
     return {
-        "songplays": songplay_candidates(staged.events, staged.songs),
         "users": user_candidates(staged.events),
         "songs": song_candidates(staged.songs),
         "artists": artist_candidates(staged.songs),
@@ -167,15 +203,17 @@ def candidates(staged: Staged) -> dict[str, DataFrame]:
 
 def not_null_report(staged: Staged) -> DataFrame:
     """Nulls in every column the star declares NOT NULL, over the candidate rows."""
+    fact = checks.null_counts(staged.events, SONGPLAYS.name, SONGPLAYS.not_null, count_pairs(staged.events, staged.songs))
     cand = candidates(staged)
-    return _union([checks.null_counts(cand[s.name], s.name, s.not_null) for s in STAR_TABLES])
+    return _union([fact, *(checks.null_counts(cand[s.name], s.name, s.not_null) for s in STAR_TABLES if s.name in cand)])
 
 
 def width_report(staged: Staged) -> DataFrame:
     """Candidate values longer than the star's declared widths, in UTF-8 bytes."""
+    fact = checks.width_counts(staged.events, SONGPLAYS.name, SONGPLAYS.widths, count_pairs(staged.events, staged.songs))
     cand = candidates(staged)
-    parts = [checks.width_counts(cand[s.name], s.name, s.widths) for s in STAR_TABLES if s.widths]
-    return _union(parts)
+    return _union([fact, *(checks.width_counts(cand[s.name], s.name, s.widths)
+                           for s in STAR_TABLES if s.widths and s.name in cand)])
 
 
 def primary_key_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -247,6 +285,18 @@ def load(spark: SparkSession, staged: Staged, target: WarehouseTarget) -> DataFr
     return row_counts(spark, target)
 
 
+def create_missing(spark: SparkSession, staged: Staged, target: WarehouseTarget) -> None:
+    """Create those of the warehouse's tables that don't exist yet, without rows."""
+    sinks.create_namespace(spark, target.namespace, target.location)
+    there = {t.name for t in spark.catalog.listTables(target.namespace)}
+    for spec in WAREHOUSE_TABLES:
+        if spec.name not in there:
+            _save(spark, spark.createDataFrame([], spec.schema), spec, target)
+    for df, name in ((staged.rejected_lines, "rejected_log_lines"), (staged.rejected_songs, "rejected_songs")):
+        if name not in there:
+            sinks.save_table(df.limit(0), target.namespace, name, target.path(name))
+
+
 def row_counts(spark: SparkSession, target: WarehouseTarget) -> DataFrame:
     """Rows each of the seven warehouse tables holds."""
     parts = [spark.table(target.name(t.name)).select(F.lit(t.name).alias("table_name"))
@@ -255,15 +305,23 @@ def row_counts(spark: SparkSession, target: WarehouseTarget) -> DataFrame:
 
 
 def append(spark: SparkSession, staged_lines: Staged, target: WarehouseTarget) -> DataFrame:
-    """Append a later batch of staged log events to a loaded warehouse, without reset.
+    """Append a later batch of staged log events to a warehouse, without reset.
 
-    Staged events go to ``staging_events``; ``time``, ``users`` and
+    Tables that don't exist yet are created; if ``staging_songs`` is among them,
+    the batch's songs are loaded first. Staged events go to ``staging_events``; ``time``, ``users`` and
     ``songplays`` receive the rows their builders make from this batch's
     events alone (songplays joined with all staged songs), fact ids continuing
     from the current maximum + 1. Nothing present is changed or removed.
     """
+    first_songs = not spark.catalog.tableExists(target.name("staging_songs"))
+    create_missing(spark, staged_lines, target)
+    if first_songs:
+        sinks.append_table(staged_lines.rejected_songs, target.namespace, "rejected_songs")
+        for df, spec in ((staged_lines.songs, STAGING_SONGS), (songs(staged_lines.songs), SONGS),
+                         (artists(staged_lines.songs), ARTISTS)):
+            sinks.append_table(df, target.namespace, spec.name, spec.dist_key)
     sinks.append_table(staged_lines.events.select(*STAGING_EVENTS.columns), target.namespace,
-                       "staging_events")
+                       "staging_events", STAGING_EVENTS.dist_key)
     sinks.append_table(staged_lines.rejected_lines, target.namespace, "rejected_log_lines")
     all_songs = spark.table(target.name("staging_songs"))
     current = spark.table(target.name("songplays")).agg(F.max("songplay_id")).first()[0]
@@ -272,22 +330,26 @@ def append(spark: SparkSession, staged_lines: Staged, target: WarehouseTarget) -
     new_facts = songplays(batch_events, all_songs, first_id)
     new_time = time_table(batch_events)
     new_users = users(batch_events)
-    for df, name in ((new_time, "time"), (new_facts, "songplays"), (new_users, "users")):
-        sinks.append_table(df, target.namespace, name)
+    for df, spec in ((new_time, TIME), (new_facts, SONGPLAYS), (new_users, USERS)):
+        sinks.append_table(df, target.namespace, spec.name, spec.dist_key)
     return row_counts(spark, target)
 
 
 # ---------------------------------------------------------------- analyses on the star
 
-def top_listeners(facts: DataFrame, users_dim: DataFrame, k: int = 5) -> DataFrame:
+def rows_per_user(facts: DataFrame) -> DataFrame:
+    """``user_id`` and ``n``, as :func:`songplays_per_user`, from a stored fact."""
+    return facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def top_listeners(per_user: DataFrame, users_dim: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` first names with the most fact rows, ties by name.
 
     Each fact row pairs with every users row of its user_id, so a listener
-    with two levels counts twice and namesakes merge. Facts are counted per
-    user first, so the join sees one row per listener however skewed plays are.
-    Only counts matter, so the fact may be passed before its ids are assigned.
+    with two levels counts twice and namesakes merge. ``per_user`` has the
+    number of fact rows ``n`` of each ``user_id``, so the join sees one row per
+    listener however skewed plays are.
     """
-    per_user = facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = per_user.join(users_dim.select("user_id", "first_name"), "user_id")
     counted = pairs.groupBy("first_name").agg(F.sum("n").alias("count"))
     return top_k(counted, k, [F.col("count").desc(), F.col("first_name").asc_nulls_first()])

@@ -59,7 +59,8 @@ def save_table(df: DataFrame, namespace: str, name: str, location: str,
     """Save ``df`` as a Parquet catalog table stored at ``location``.
 
     With a distribution key the table is bucketed on it and sorted within
-    buckets, so later joins and aggregations on that key need no shuffle.
+    buckets, so later joins and aggregations on that key need no shuffle. A
+    bucket that a hot or null key makes large is written by several tasks.
     With only a sort key rows are range-partitioned and sorted, so Parquet
     min/max statistics let filters on the key skip most files.
     """
@@ -67,9 +68,9 @@ def save_table(df: DataFrame, namespace: str, name: str, location: str,
     writer_df = df
     if dist_key:
         n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Hash-partitioning on the bucket key with n partitions uses the same hash as
-        # bucketing, so each task holds exactly one bucket and writes one file.
-        writer = writer_df.repartition(n, dist_key).write.mode(mode).format("parquet") \
+        # The shuffle uses the same hash as bucketing, so a bucket's rows arrive together;
+        # adaptive execution splits those too large for one task and merges small ones.
+        writer = writer_df.hint("rebalance", n, dist_key).write.mode(mode).format("parquet") \
             .option("path", location).bucketBy(n, dist_key)
         if sort_cols:
             writer = writer.sortBy(*sort_cols)
@@ -81,10 +82,15 @@ def save_table(df: DataFrame, namespace: str, name: str, location: str,
         .saveAsTable(f"`{namespace}`.`{name}`")
 
 
-def append_table(df: DataFrame, namespace: str, name: str) -> None:
-    """Append rows to an existing catalog table, matching columns by name."""
+def append_table(df: DataFrame, namespace: str, name: str, dist_key: str | None = None) -> None:
+    """Append rows to an existing catalog table, matching columns by name.
+
+    ``dist_key`` is that of the table: a bucket's rows are brought together, so
+    that a small batch adds a file to a bucket at most.
+    """
     target = df.sparkSession.table(f"`{namespace}`.`{name}`")
-    df.select(*[F.col(c) for c in target.columns]).write.insertInto(f"`{namespace}`.`{name}`")
+    rows = df.select(*[F.col(c) for c in target.columns])
+    (rows.hint("rebalance", dist_key) if dist_key else rows).write.insertInto(f"`{namespace}`.`{name}`")
 
 
 def range_layout(df: DataFrame, partition_key: Sequence[str], clustering_key: Sequence[str]) -> DataFrame:
