@@ -267,6 +267,35 @@ def test_personal_data(spark, none):
     assert pii.personal_data(none).count() == 0
 
 
+def added_spans(texts):
+    """What the random field adds to the patterns' spans, as kind and text."""
+    field = pii.train_field(pii.EXAMPLES)
+    data = [t.encode() for t in texts]
+    _, more = pii.find_spans(field, np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    return [[(s.kind, t[s.start:s.end]) for s in spans] for t, spans in zip(texts, more)]
+
+
+def test_written_out_addresses_are_found_whole():
+    # Made-up addresses, and prose that has the same words and signs.
+    texts = ["é Please ask kim (at) box.example about it", "write to Anna.Berg [at] mail [dot] example, please",
+             "Send it to anna @ post.example today", "ask joe(at)site.example. Then go"]
+    assert added_spans(texts) == [[("email", "kim (at) box.example")], [("email", "Anna.Berg [at] mail [dot] example")],
+                                  [("email", "anna @ post.example")], [("email", "joe(at)site.example")]]
+    prose = ["She looked at the house (see notes) and left.", "a dot on the map", "THE BEST!! AT LAST!! " * 9, "The " * 50, "a", "t"]
+    assert added_spans(prose) == [[]] * len(prose)
+
+
+def test_shapes_of_a_slice_equal_those_of_its_words():
+    field = pii.train_field(pii.EXAMPLES, rounds=1)
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("aAtTdoO01.(@ \né") for _ in range(rng.randrange(40))) for _ in range(2000)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    starts, _, row, _ = pii.marked_words(data, offsets)
+    got = pii.word_numbers(field, data, offsets, starts, row)
+    assert got.tolist() == field.numbers([pii.shape(w) for t in texts for w in t.split()]).tolist()
+
+
 def test_patterns_equal_a_plain_search():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     rng = random.Random(3)

@@ -2,13 +2,12 @@
 
 The patterns find email and IP addresses, card and phone numbers in their
 usual form. The random field labels words by their shape and that of their
-neighbours, and so adds unusual forms that the patterns miss. It is trained on
-a small table of labelled lines; batches of word sequences are decoded
-together by the Viterbi algorithm.
+neighbours, and so adds unusual forms that the patterns miss, such as addresses
+with their signs written out. It is trained on a small table of labelled lines;
+batches of word sequences are decoded together by the Viterbi algorithm.
 
-All four kinds contain a digit or an ``@``. Only words with one, and those
-between them, are looked at with their neighbours; whole texts are scanned for
-such words by array operations.
+A match of a pattern contains a digit or an ``@``, so the patterns search only
+words with one, and those between them. The random field labels every word.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tunesmith.llm.text import byte_set, doc_texts, find_words, text_slices
+from tunesmith.llm.text import LOWER, NOT_SPACE, byte_set, doc_texts, find_words, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -42,6 +41,32 @@ mail [email info@shop.example.org], or come by
 [email j_smith+news@mail.example.com] has been added
 send it to <[email tom@lab.example.net]> today
 contact [email kim (at) box.example] for help @ night
+ask [email eva.lind (at) mail (dot) example] about it
+or [email leo(at)lab(dot)example] if he is out
+write [email anna @ post.example] or come by
+send [email tom at lab dot example] a short note
+you can reach [email mia at post dot example] all day
+[email tom at lab dot example]
+[email anna @ post.example]
+ask for [email j.smith @ mail.example.org], please
+[email leo(at)lab.example]
+mail [email leo(at)lab.example] or [email mia{at}post.example] today
+they met at noon (at last) and left at six
+a dot at the end (see below) or a dot.Then more
+the file (old) main.config was at home
+The The The The The The The The
+Rain fell. Snow fell. At Dawn It Stopped.
+BUY NOW!! THE BEST!! AT LAST!! ALL OF IT!!
+Only*** for### you,$$$ at%%% the&&& end.***
+and&&& so### on.%%% Then,*** the$$$ rest&&& of*** it###
+At At At At at at at at. At at.
+name | place | At | Time. | total |
+- one; two: "three" (four) [five] {six} = seven / eight
+She said: "We met at Noon." He left.
+Von der Stadt, am See. Er ist da
+é ñandú, là-bas; c'est l'été.
+It ended.Then we left, at night.
+look at www.example or read main.config first
 follow @river_songs and @hill77 for more
 the server at [ip 10.20.30.40] is down
 ping [ip 192.168.7.12]:8080 and wait
@@ -75,13 +100,14 @@ isbn 978-3-16-148410-0 is out of print
 http://www.example.com/item?id=12345 is gone
 """.strip().split("\n")
 
+#: Signs of an address that are written out, as words or parts of words.
+SPELLED = re.compile(r"(?<![^\x00-@\[-`{-\x7f])([Aa][Tt]|[Dd][Oo][Tt])(?![^\x00-@\[-`{-\x7f])")
+
 _DIGIT = byte_set((ord("0"), ord("9")))
 _AT = byte_set((ord("@"), ord("@")))
+_LETTER = byte_set((ord("A"), ord("Z")), (ord("a"), ord("z")), (0x80, 0xFF))
 _NUMBER = _DIGIT | byte_set((ord("("), ord(")")), (ord("+"), ord("+")), (ord("-"), ord(".")))
 
-#: Words on either side of a marked one that its sequence includes.
-CONTEXT = 2
-
 
 class Span(NamedTuple):
     start: int
@@ -130,17 +156,32 @@ def pattern_spans(text: str, at: int = 0) -> list[Span]:
 _SHAPE = {**{ord(c): "0" for c in "0123456789"}, **{c: "A" for c in range(65, 91)}, **{c: "a" for c in range(97, 123)}}
 
 
+#: Every byte as it stands in a shape; white space as a blank.
+_FORM = np.arange(256, dtype=np.uint8)
+for _table, _sign in ((_DIGIT, "0"), (_LETTER, "a"), (byte_set((ord("A"), ord("Z"))), "A"), (~NOT_SPACE, " ")):
+    _FORM[_table] = ord(_sign)
+
+
 def shape(word: str) -> str:
-    """The word with digits as 0 and letters as A or a, runs of letters as one; long runs of digits are cut at 9."""
-    found = re.sub("[^\x00-\x7f]+", "a", word.translate(_SHAPE))
-    return re.sub("0{10,}", "0" * 10, re.sub("a+", "a", re.sub("A+", "A", found)))[:40]
+    """The word with digits as 0 and letters as A or a, runs of letters as one; long runs of digits are cut at 9.
+
+    The words "at" and "dot" stay, as they may stand for an address's signs.
+    """
+    parts = SPELLED.split(word)
+    for k in range(0, len(parts), 2):
+        found = re.sub("[^\x00-\x7f]+", "a", parts[k].translate(_SHAPE))
+        parts[k] = re.sub("0{10,}", "0" * 10, re.sub("a+", "a", re.sub("A+", "A", found)))
+    return "".join(part.lower() if k % 2 else part for k, part in enumerate(parts))[:40]
 
 
 def shape_features(form: str) -> list[str]:
     """What the random field sees of a word."""
     core = form.strip(".,;:!?()<>[]\"'")
-    return [f"shape={core}", f"digits={min(core.count('0'), 17)}", f"signs={''.join(sorted(set(core) - set('0Aa')))}",
-            f"begins={form[:1]}", f"letters={'a' in core or 'A' in core}", "any"]
+    spelled = re.findall(r"[(\[{<]?(?:at|dot)\b", form)
+    return [f"shape={core}", f"digits={min(core.count('0'), 17)}",
+            f"signs={''.join(sorted(c for c in set(core) if not c.isalnum()))}", f"begins={'a' if spelled else form[:1]}",
+            f"letters={any(c.isalpha() for c in core)}", "any", f"other={bool(set(form) & set('!#$%&*/=?^`|~'))}",
+            *(f"spelled={'(' if len(word.strip('atdo')) else ''}{word.strip('([{<')}" for word in spelled)]
 
 
 class ShapeField:
@@ -166,29 +207,64 @@ class ShapeField:
             self.scores = np.concatenate([self.scores, np.stack(rows)])
         return np.fromiter((self.known[s] for s in shapes), np.int64, len(shapes))
 
+    def open_words(self, number: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which words can have a label other than 0 on a likeliest path, whatever the labels around them.
+
+        For all others, label 0 is so far ahead that no step to or from another label makes up for it.
+        """
+        found = np.zeros(len(number), bool)
+        into = np.maximum((self.steps - self.steps[:, :1]).max(axis=0), 0)
+        out = np.maximum((self.steps - self.steps[:1]).max(axis=1), 0)
+        for k in range(1, self.scores.shape[2]):
+            before, own, after = (self.scores[:, :, k] - self.scores[:, :, 0]).T
+            lead = own[number]
+            lead[1:] += np.where(begins[1:], 0, before[number[:-1]])
+            lead[:-1] += np.where(ends[:-1], 0, after[number[1:]])
+            found |= lead + into[k] + out[k] > -1e-6
+        return found
+
     def decode(self, shapes: list[str], lengths: np.ndarray) -> np.ndarray:
         """The likeliest labels of sequences that lie end to end in ``shapes``."""
-        if not shapes:
-            return np.zeros(0, np.int64)
-        number = self.numbers(shapes)
-        score = self.scores[number]
-        first = np.cumsum(lengths) - lengths
-        emit = score[:, 1].copy()
-        begins, ends = np.zeros(len(shapes), bool), np.zeros(len(shapes), bool)
-        begins[first], ends[first + lengths - 1] = True, True
-        emit[1:] += np.where(begins[1:, None], 0, score[:-1, 0])
-        emit[:-1] += np.where(ends[:-1, None], 0, score[1:, 2])
-        # Longest first, so that the sequences that go on are always the first ones.
+        return self.labels(self.numbers(shapes), lengths)
+
+    def labels(self, number: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The likeliest labels of sequences of at least one word, given by the numbers of their shapes."""
+        label = np.zeros(len(number), np.int64)
+        if not len(number):
+            return label
+        begins, ends = np.zeros(len(number), bool), np.zeros(len(number), bool)
+        stop = np.cumsum(lengths)
+        begins[stop - lengths], ends[stop - 1] = True, True
+        # Paths meet in label 0 at every word that isn't open, so only stretches of open words and their neighbours are left.
+        opened = self.open_words(number, begins, ends)
+        near = opened.copy()
+        near[1:] |= opened[:-1] & ~begins[1:]
+        near[:-1] |= opened[1:] & ~ends[:-1]
+        at = np.flatnonzero(near)
+        if not len(at):
+            return label
+        emit = self.scores[number[at], 1]
+        emit += np.where(begins[at, None], 0, self.scores[number[at - 1], 0])
+        emit += np.where(ends[at, None], 0, self.scores[number[(at + 1) % len(number)], 2])
+        emit[~opened[at], 1:] = -np.inf
+        new = np.append(True, (np.diff(at) > 1) | begins[at[1:]])
+        first = np.flatnonzero(new)
+        label[at] = self.best_paths(emit, first, np.diff(np.append(first, len(at))))
+        return label
+
+    def best_paths(self, emit: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The Viterbi algorithm on many stretches at a time."""
+        # Longest first, so that the stretches that go on are always the first ones.
         order = np.argsort(-lengths, kind="stable")
         first, lengths = first[order], lengths[order]
         going = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), "right")
-        best, back = emit[first], np.zeros((len(shapes), emit.shape[1]), np.int8)
+        best, back = emit[first], np.zeros(emit.shape, np.int8)
         for t in range(1, lengths[0]):
             n = going[t]
             paths = best[:n, :, None] + self.steps
             back[first[:n] + t] = paths.argmax(axis=1)
             best[:n] = paths.max(axis=1) + emit[first[:n] + t]
-        label, at = np.zeros(len(shapes), np.int64), best.argmax(axis=1)
+        label, at = np.zeros(len(emit), np.int64), best.argmax(axis=1)
         for t in range(lengths[0] - 1, -1, -1):
             n = going[t]
             label[first[:n] + t] = at[:n]
@@ -266,10 +342,9 @@ def train_field(lines: list[str], rounds: int = 300, rate: float = 0.1, shrink:
 # ---------------------------------------------------------------- texts
 
 def marked_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Starts, ends and rows of all words, and which of them can be part of personal data.
+    """Starts, ends and rows of all words, and which of them a match of a pattern can touch.
 
-    Those have a digit or an ``@``, or consist of signs that stand in numbers; a
-    match of a pattern touches no others.
+    Those have a digit or an ``@``, or consist of signs that stand in numbers.
     """
     starts, ends, first = find_words(data, offsets)
 
@@ -295,42 +370,51 @@ def find_spans(field: ShapeField, data: np.ndarray, offsets: np.ndarray) -> tupl
     base: list[list[Span]] = [[] for _ in range(many)]
     more: list[list[Span]] = [[] for _ in range(many)]
     starts, ends, row, marked = marked_words(data, offsets)
-    hot = np.flatnonzero(marked)
-    if not len(hot):
+    if not len(starts):
         return base, more
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
     raw = data.tobytes()
-    first, last = runs(hot, row)
+    first, last = runs(np.flatnonzero(marked), row)
     begins = points[starts[first]] - points[offsets[row[first]]]
     for r, at, a, b in zip(row[first].tolist(), begins.tolist(), starts[first].tolist(), ends[last].tolist()):
         base[r] += pattern_spans(raw[a:b].decode(), at)
 
-    near = np.zeros(len(row) + 2 * CONTEXT, bool)
-    for k in range(2 * CONTEXT + 1):
-        near[hot + k] = True
-    chosen = np.flatnonzero(near[CONTEXT:-CONTEXT])
-    # A neighbour counts only if its marked word is in the same row.
-    counts = np.concatenate([[0], np.cumsum(marked)])
-    edge = np.searchsorted(row, np.arange(many + 1))
-    low, high = np.maximum(chosen - CONTEXT, edge[row[chosen]]), np.minimum(chosen + CONTEXT + 1, edge[row[chosen] + 1])
-    chosen = chosen[counts[high] > counts[low]]
-    words = [raw[a:b].decode() for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
-    first, last = runs(chosen, row)
-    label = field.decode([shape(w) for w in words], last - first + 1)
-    kept = np.flatnonzero((label > 0) & marked[chosen])
+    label = field.labels(word_numbers(field, data, offsets, starts, row), np.unique(row, return_counts=True)[1])
+    kept = np.flatnonzero(label)
     if len(kept):
-        new = np.append(True, (np.diff(chosen[kept]) > 1) | (np.diff(label[kept]) != 0) | (np.diff(row[chosen[kept]]) > 0))
+        new = np.append(True, (np.diff(kept) > 1) | (np.diff(label[kept]) != 0) | (np.diff(row[kept]) > 0))
         for i, j in zip(kept[new].tolist(), kept[np.append(new[1:], True)].tolist()):
-            r = int(row[chosen[i]])
-            found = raw[starts[chosen[i]]:ends[chosen[j]]].decode()
+            r = int(row[i])
+            found = raw[starts[i]:ends[j]].decode()
             core = found.strip(".,;:!?<>[]\"'")
-            at = int(points[starts[chosen[i]]] - points[offsets[r]]) + found.find(core)
+            at = int(points[starts[i]] - points[offsets[r]]) + found.find(core)
             span = Span(at, KINDS[label[i] - 1], at + len(core))
             if core and all(span.end <= x.start or x.end <= span.start for x in base[r]):
                 more[r].append(span)
     return base, more
 
 
+def word_numbers(field: ShapeField, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray,
+                 row: np.ndarray) -> np.ndarray:
+    """The field's number for the shape of every word of a slice.
+
+    Runs of letters are shortened in the whole slice first, which leaves few distinct words to take the shape of.
+    """
+    data = np.concatenate([np.insert(data, offsets, ord(" ")), np.full(3, ord(" "), np.uint8)])  # blanks around every text
+    form, low, letter = _FORM[data], LOWER[data], _LETTER[data]
+    keep = np.append(True, (form[1:] != form[:-1]) | ~(letter[1:] | (form[1:] == ord(" "))))
+    for word in (b"at", b"dot"):
+        at = np.flatnonzero((low[1:-3] == word[0]) & (low[2:-2] == word[1]) & ~letter[:-4]) + 1
+        at = at[(low[at + len(word) - 1] == word[-1]) & ~letter[at + len(word)]]
+        for k, sign in enumerate(word):
+            form[at + k], keep[at + k] = sign, True
+    places = np.cumsum(keep, dtype=np.int32) - 1
+    form = form[keep]
+    bounds = np.append(places[starts + row + 1], len(form)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(form)).dictionary_encode()
+    return field.numbers([shape(w.rstrip(" ")) for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+
+
 def listed(spans: list[Span]) -> str:
     """``kind:start:end`` of the spans by start, then in the order of the kinds."""
     return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end)))
