@@ -285,6 +285,12 @@ def test_written_out_addresses_are_found_whole():
     assert added_spans(prose) == [[]] * len(prose)
 
 
+def test_long_words_are_seen_whole():
+    # Made-up numbers: one of a card with a wrong check digit, and one that is too short for a card.
+    assert added_spans(["card 4000123456789011 is lost", "item 4000123456 is lost"]) == [[("card", "4000123456789011")], []]
+    assert "digits=16" in pii.shape("4000123456789011").split(" ") and "signs=@" in pii.shape("a1" * 40 + "@b").split(" ")
+
+
 def test_shapes_of_a_slice_equal_those_of_its_words():
     field = pii.train_field(pii.EXAMPLES, rounds=1)
     rng = random.Random(6)

@@ -88,6 +88,8 @@ it costs 1,299.00 or 15 % less
 from 10:30 to 12:45 on 2021-03-14
 see pages 112-118 and chapter 7
 order 8841207 shipped on 12.05.2020
+item 1234567890 is sold out
+since 1609459200 or 16094592001 it has been so
 about 3.5 million in 2019 and 4.1 in 2020
 password=8c1f0a77b2e94d and token = "77aa01bc"
 room 204, floor 2, building B12
@@ -163,25 +165,26 @@ for _table, _sign in ((_DIGIT, "0"), (_LETTER, "a"), (byte_set((ord("A"), ord("Z
 
 
 def shape(word: str) -> str:
-    """The word with digits as 0 and letters as A or a, runs of letters as one; long runs of digits are cut at 9.
+    """What the random field sees of a word: its features, separated by blanks.
 
-    The words "at" and "dot" stay, as they may stand for an address's signs.
+    They come from the word with digits as 0 and letters as A or a, runs of
+    letters as one. The words "at" and "dot" stay, as they may stand for an
+    address's signs. Only the feature that holds this form is cut, to runs of 10
+    digits and 40 signs; the others describe the whole word.
     """
     parts = SPELLED.split(word)
     for k in range(0, len(parts), 2):
         found = re.sub("[^\x00-\x7f]+", "a", parts[k].translate(_SHAPE))
-        parts[k] = re.sub("0{10,}", "0" * 10, re.sub("a+", "a", re.sub("A+", "A", found)))
-    return "".join(part.lower() if k % 2 else part for k, part in enumerate(parts))[:40]
-
-
-def shape_features(form: str) -> list[str]:
-    """What the random field sees of a word."""
+        parts[k] = re.sub("a+", "a", re.sub("A+", "A", found))
+    form = "".join(part.lower() if k % 2 else part for k, part in enumerate(parts))
     core = form.strip(".,;:!?()<>[]\"'")
-    spelled = re.findall(r"[(\[{<]?(?:at|dot)\b", form)
-    return [f"shape={core}", f"digits={min(core.count('0'), 17)}",
-            f"signs={''.join(sorted(c for c in set(core) if not c.isalnum()))}", f"begins={'a' if spelled else form[:1]}",
-            f"letters={any(c.isalpha() for c in core)}", "any", f"other={bool(set(form) & set('!#$%&*/=?^`|~'))}",
-            *(f"spelled={'(' if len(word.strip('atdo')) else ''}{word.strip('([{<')}" for word in spelled)]
+    signs = set(core)
+    spelled = {f"{'(' if bracket else ''}{sign}" for bracket, sign in re.findall(r"([(\[{<]?)(at|dot)\b", form)}
+    return " ".join([
+        f"shape={re.sub('0{10,}', '0' * 10, core)[:40]}", f"digits={min(core.count('0'), 17)}",
+        f"signs={''.join(sorted(c for c in signs if not c.isalnum()))}", f"begins={'a' if spelled else form[:1]}",
+        f"letters={any(c.isalpha() for c in signs)}", "any", f"other={bool(set(form) & set('!#$%&*/=?^`|~'))}",
+        *(f"spelled={sign}" for sign in sorted(spelled))])
 
 
 class ShapeField:
@@ -201,7 +204,7 @@ class ShapeField:
                 self.known.clear()
                 self.scores = self.scores[:0]
                 new = sorted(set(shapes))
-            rows = [self.weights[:, [self.features[f] for f in shape_features(s) if f in self.features]].sum(axis=1)
+            rows = [self.weights[:, [self.features[f] for f in s.split(" ") if f in self.features]].sum(axis=1)
                     for s in new]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.scores = np.concatenate([self.scores, np.stack(rows)])
@@ -304,7 +307,7 @@ def train_field(lines: list[str], rounds: int = 300, rate: float = 0.1, shrink:
     """Maximise the likelihood of the lines' labels, by gradients from the forward-backward algorithm."""
     table = labelled_words(lines)
     kinds, longest = len(KINDS) + 1, max(len(words) for words, _ in table)
-    seen = [[shape_features(shape(w)) for w in words] for words, _ in table]
+    seen = [[shape(w).split(" ") for w in words] for words, _ in table]
     features = {f: k for k, f in enumerate(sorted({f for line in seen for word in line for f in word}))}
     has = np.zeros((len(table), longest + 2, len(features)))  # a place before and after each line
     gold, real = np.zeros((len(table), longest), int), np.zeros((len(table), longest), bool)
