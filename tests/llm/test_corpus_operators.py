@@ -162,7 +162,8 @@ def test_benchmark_hits(spark, docs, texts, none, block_bytes):
 
 
 ODD_TEXTS = ["", " ", "Don't. STOP,x ..,, é, é. 😀, 1.5,2 it's, a'd.", "H̱, T̈ İstanbul ΑΣ, Σ.", "<|endoftext|> x<|startoftext|>,",
-             "日本語。テスト, abc.def,ghi", "x́ ́y", "a.'s,'t ab's.'ll", "ﬁ, ǅ. ß. \x1c d\x85e"]
+             "日本語。テスト, abc.def,ghi", "x́ ́y", "a.'s,'t ab's.'ll", "ﬁ, ǅ. ß. \x1c d\x85e",
+             "<|ENDOFTEXT|> a.<|EndOfText|> <|STARTOFTEXT|>,x <|"]
 
 
 def whole_ids(texts):
@@ -170,6 +171,14 @@ def whole_ids(texts):
     return [x.ids for x in found]
 
 
+@pytest.mark.parametrize("accent", ["", "x́"])
+def test_special_tokens_keep_their_case_whatever_shares_the_slice(accent):
+    texts = ["<|ENDOFTEXT|> One.<|EndOfText|>", "<|endoftext|> TWO <|STARTOFTEXT|>,x <|", accent, "<", "|ENDOFTEXT|>"]
+    data = [t.encode() for t in texts]
+    ids, first = WordEncoder(TOKENIZER).encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == whole_ids(texts)
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_round_trip(spark, scratch, texts, none, bits):
     rows = {**texts, **{1000 + k: t for k, t in enumerate(ODD_TEXTS)}}

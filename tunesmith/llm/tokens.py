@@ -39,6 +39,13 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Special tokens that are matched in their own case: their first two bytes in lower case, and the longest one's length.
+        self.special: dict[bytes, int] = {}
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            if not token.normalized:
+                name = token.content.encode()
+                start = name[:2].lower()
+                self.special[start] = max(self.special.get(start, 0), len(name))
         self.forget()
 
     def forget(self) -> None:
@@ -71,12 +78,27 @@ class WordEncoder:
         self.learn(hashes[new], words.take(pa.array(new)).to_pylist())
         return np.searchsorted(self.hashes, hashes)
 
+    def lower(self, data: np.ndarray) -> np.ndarray:
+        """The bytes in lower case, which leaves fewer distinct words; the tokenizer ignores case but in special tokens.
+
+        What begins like one stays as it is, so that "<|END|>" does not become a token "<|end|>".
+        """
+        low = LOWER[data]
+        for start, length in self.special.items():
+            begins = low[:len(low) - len(start) + 1] == start[0]
+            for k in range(1, len(start)):
+                begins &= low[k:len(low) - len(start) + 1 + k] == start[k]
+            at = np.flatnonzero(begins)
+            own = ragged(at, np.minimum(length, len(data) - at))
+            low[own] = data[own]
+        return low
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows of a slice in one array, and each row's first position in it (one more at the end)."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         if not _ACCENT[data].any():
-            data = LOWER[data]  # the tokenizer ignores case; fewer distinct words
+            data = self.lower(data)
         # A piece is a word with the white space after it; a comma or full stop after a letter is a piece of its own.
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (NOT_SPACE[data[1:]] & ~NOT_SPACE[data[:-1]]) | (_STOP[data[1:]] & _LETTER[data[:-1]])
