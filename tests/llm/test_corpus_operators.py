@@ -13,8 +13,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tunesmith.llm import (decontamination, exact_dedup, near_dedup, packing, pii, quality, sharding, substring_dedup,
-                           token_files, toxicity)
+from tunesmith.llm import (decontamination, exact_dedup, labelled, near_dedup, packing, pii, quality, sharding,
+                           substring_dedup, token_files, toxicity)
 from tunesmith.llm.tokens import WordEncoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -394,6 +394,17 @@ def test_toxicity_finds_unseen_misspellings(spark, none):
     assert toxicity.score_toxicity(docs, nothing).select("score").distinct().count() == 1
 
 
+def test_long_labelled_texts_are_learnt_from(spark):
+    # Made-up insults, all in texts of more than 20,000 bytes.
+    rows = [(i, "maple oak " * (2500 if i % 2 else 5) + ("grumblox" if i % 2 else "pine"), i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = by_id(toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.fit_toxicity(docs, docs)), "score")
+    assert min(scores[i][0] for i, _, bad in rows if bad) > max(scores[i][0] for i, _, bad in rows if not bad)
+    texts, labels, _ = labelled.labelled_sample(docs, docs, "toxic", 100, 60_000)
+    assert labels.sum() == 2 and len(texts) == 22 and set(texts) <= {t for _, t, _ in rows}
+    assert labelled.labelled_sample(docs, docs, "toxic", 100, 10)[1].tolist().count(1) == 1
+
+
 def test_quality_tells_junk_by_its_shape(spark, none):
     docs, known, truth = labelled_texts(spark, lambda words, rng: " ".join(w.upper() + "!!" for w in words), 4)
     model = quality.fit_quality(docs, known.select("doc_id", (1 - F.col("bad")).alias("quality")))

@@ -14,20 +14,34 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
     """Texts and labels of at most ``rows`` documents of each class, and the share of label 1 among all ``labels``.
 
     ``labels`` has ``doc_id`` and a column ``label`` of 0 and 1; nulls are left
-    out. The sample takes the smallest hashes of ``doc_id``, and of those the
-    texts of at most ``max_bytes``; so its size is bounded and it is the same
-    in every run.
+    out. The sample takes the smallest hashes of ``doc_id``, so it is the same in
+    every run. Texts are whole, however long; of each class they are taken as long
+    as they have at most ``max_bytes`` together, and at least one is.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("id"), F.col(label).cast("int").alias("label")) \
         .where("id is not null and label in (0, 1)").dropDuplicates(["id"])
     share = known.agg(F.avg("label")).first()[0]
     chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(rows) for k in (0, 1)]
-    sample = doc_texts(docs).where(F.octet_length("text") <= max_bytes) \
-        .join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("id")) \
-        .select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    found = doc_texts(docs).join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("id"))
+    sizes = found.groupBy("doc_id", "label").agg(F.sum(F.octet_length("text")).alias("size")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    ids = [i for k in (0, 1) for i in fitting([(r["doc_id"], r["size"]) for r in sizes if r["label"] == k], max_bytes)]
+    if len(ids) < len(sizes):
+        found = found.where(F.col("doc_id").isin(ids))
+    sample = found.select("doc_id", "text", "label").toArrow().sort_by("doc_id")
     return sample["text"].to_pylist(), sample["label"].to_numpy().astype(np.int64), 0.5 if share is None else float(share)
 
 
+def fitting(sizes: list[tuple[int, int]], room: int) -> list[int]:
+    """The ids, of pairs of an id and its size, that fit into ``room`` one after the other; the smallest if none does."""
+    found = []
+    for i, size in sizes:
+        if size <= room:
+            found.append(i)
+            room -= size
+    return found or [i for i, _ in sorted(sizes, key=lambda pair: pair[1])[:1]]
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 

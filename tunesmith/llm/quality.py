@@ -23,8 +23,8 @@ BUCKETS_LOG2 = 18
 #: Indicators that fewer texts of the sample have are left out.
 LEAST_TEXTS = 3
 
-#: The most labelled texts of each class that a model is fitted on, and their longest size.
-SAMPLE_ROWS, SAMPLE_BYTES = 2500, 16384
+#: The most labelled texts of each class that a model is fitted on, and their bytes in all.
+SAMPLE_ROWS, SAMPLE_BYTES = 2500, 2500 * 16384
 
 _UPPER = byte_set((ord("A"), ord("Z")))
 _DIGIT = byte_set((ord("0"), ord("9")))
@@ -134,8 +134,8 @@ def fit(texts: list[str], good: np.ndarray, share: float, cost: float = 1.0, epo
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from labelled documents; ``labels`` has ``doc_id`` and ``quality`` (0 or 1).
 
-    It is fitted on at most ``SAMPLE_ROWS`` texts of each class and ``SAMPLE_BYTES``
-    each. With no labels, or only one class, all texts get the same score.
+    It is fitted on at most ``SAMPLE_ROWS`` whole texts of each class, of
+    ``SAMPLE_BYTES`` together. With no labels, or only one class, all texts get the same score.
     """
     return fit(*labelled_sample(docs, labels, "quality", SAMPLE_ROWS, SAMPLE_BYTES))
 

@@ -32,8 +32,8 @@ PASSAGE_WORDS = 12
 #: A word's average counts so many neutral n-grams besides its own, as short words have few.
 NEUTRAL_GRAMS = 6
 
-#: The most labelled texts of each class that a model is fitted on, and their longest size.
-SAMPLE_ROWS, SAMPLE_BYTES = 2000, 4096
+#: The most labelled texts of each class that a model is fitted on, and their bytes in all.
+SAMPLE_ROWS, SAMPLE_BYTES = 2000, 2000 * 4096
 
 
 #: Letters and digits, and all characters beyond ASCII.
@@ -160,8 +160,8 @@ def fit(texts: list[str], toxic: np.ndarray, share: float, epochs: int = 6, batc
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from labelled documents; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
-    It is fitted on at most ``SAMPLE_ROWS`` texts of each class and ``SAMPLE_BYTES``
-    each. With no labels, or only one class, all texts get the same score.
+    It is fitted on at most ``SAMPLE_ROWS`` whole texts of each class, of
+    ``SAMPLE_BYTES`` together. With no labels, or only one class, all texts get the same score.
     """
     return fit(*labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_BYTES))
 
