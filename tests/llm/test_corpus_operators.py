@@ -339,6 +339,15 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert left == {(4, item), (4, "another clean text"), (9, "a clean text"), (9, "the last one")}
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (None, "a"), (None, None), (None, ""), (2, "d"), (3, "d")]
+    docs = spark.createDataFrame([(*row, k) for k, row in enumerate(rows)], "doc_id long, text string, place int")
+    for keep, last in (("smallest", 2), ("largest", 3)):
+        left = exact_dedup.drop_exact_copies(docs, keep)
+        assert left.columns == docs.columns
+        assert sorted((r.text or "", r.doc_id) for r in left.collect()) == [("", None), ("a", 1), ("b", 1), ("c", None), ("d", last)]
+
+
 def test_shape_field_decodes_the_likeliest_labels():
     field = pii.train_field(pii.EXAMPLES, rounds=60)
     lines = [words for words, _ in pii.labelled_words(pii.EXAMPLES)][:12]

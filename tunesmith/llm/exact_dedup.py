@@ -53,12 +53,20 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", hashed=content_hash) -
 
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` without the rows whose text another document has that stays.
+    """``docs`` with one row of each text, that of the ``smallest`` or ``largest`` ``doc_id``.
 
-    Rows that share a ``doc_id`` but not the text are judged apart; those that
-    share both stay or go together.
+    Rows that share a ``doc_id`` but not the text are judged apart. Of rows that
+    share both, and of those of a text that has no ``doc_id`` at all, any one stays.
     """
-    copies = exact_groups(docs, keep).where(~F.col("kept")) \
+    groups = exact_groups(docs, keep)
+    copies = groups.where(~F.col("kept")) \
         .select(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_text"))
     text = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy_id"]) & (text == F.col("_copy_text")), "left_anti")
+    left = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy_id"]) & (text == F.col("_copy_text")), "left_anti")
+    tied = groups.where("kept and group_size > 1").groupBy(F.col("text_sha256").alias("_tied_text")) \
+        .agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("_tied_text")
+    if not tied.limit(1).count():
+        return left
+    # Their ids don't tell these rows apart.
+    one = left.join(tied, text == F.col("_tied_text"), "left_semi").withColumn("_text", text).dropDuplicates(["_text"])
+    return left.join(tied, text == F.col("_tied_text"), "left_anti").unionByName(one.drop("_text"))
