@@ -161,6 +161,16 @@ def test_benchmark_hits(spark, docs, texts, none, block_bytes):
         assert decontamination.benchmark_hits(docs, bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10])
+def test_benchmark_hits_of_rows_without_an_id_of_their_own(spark, block_bytes):
+    rows = [(1, "red oak"), (1, "old elm tree"), (None, "red oak"), (None, "a pine"), (None, None), (2, "red oak"), (2, "red oak")]
+    bench = spark.createDataFrame([(1, "red oak"), (2, "old elm"), (3, "elm tree")], "item_id int, text string")
+    got = decontamination.benchmark_hits(spark.createDataFrame(rows, "doc_id long, text string"), bench, block_bytes=block_bytes)
+    hits = {"red oak": (2, 2, ["1"]), "old elm tree": (3, 3, ["2", "3"]), "a pine": (2, 0, []), None: (0, 0, [])}
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in got.collect()) == \
+        sorted((str(i), *hits[t]) for i, t in rows)
+
+
 ODD_TEXTS = ["", " ", "Don't. STOP,x ..,, é, é. 😀, 1.5,2 it's, a'd.", "H̱, T̈ İstanbul ΑΣ, Σ.", "<|endoftext|> x<|startoftext|>,",
              "日本語。テスト, abc.def,ghi", "x́ ́y", "a.'s,'t ab's.'ll", "ﬁ, ǅ. ß. \x1c d\x85e",
              "<|ENDOFTEXT|> a.<|EndOfText|> <|STARTOFTEXT|>,x <|"]

@@ -131,19 +131,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, bloc
     lower case. Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a match),
     ``longest_hit`` (words of the longest matched stretch), ``spans`` (the matched
     stretches, as word positions) and ``items`` (their ``item_id`` as strings, in
-    order) for every document. Null and wordless texts match nothing, on either
-    side; a null ``item_id`` is named ``null``. If the benchmark is larger than
-    ``block_bytes``, rows that share a ``doc_id`` are returned as one.
+    order) for every row, also where rows share a ``doc_id`` or have none. Null and
+    wordless texts match nothing, on either side; a null ``item_id`` is named ``null``.
     """
     texts = doc_texts(docs)
     tests = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("name"),
                              F.col("text").cast("string").alias("text")).where("text is not null")
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
+    # The hits of several blocks are put together by text, as a doc_id needn't be a row's own.
+    searched = texts if blocks == 1 else texts.select(text_key().alias("doc_id"), "text")
     found = None
     for k in range(blocks):
         block = tests if blocks == 1 else tests.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == k)
-        hits = search_block(texts, [tuple(r) for r in block.collect()], window)
+        hits = search_block(searched, [tuple(r) for r in block.collect()], window)
+        if blocks > 1:
+            hits = hits.dropDuplicates(["doc_id"])  # copies of a text have the same hits
         found = hits if found is None else found.union(hits)
     if blocks > 1:
         found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
@@ -156,6 +159,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, bloc
                concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
                       'stop', greatest(element_at(done, -1).stop, x.stop)))),
                concat(done, array(x))))"""))
+        found = texts.select("doc_id", text_key().alias("_text")).join(found.withColumnRenamed("doc_id", "_text"), "_text")
     lengths = F.transform("spans", lambda x: (x["stop"] - x["start"]).cast("long"))
     return found.select("doc_id", "n_words",
                         F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_hit"),
