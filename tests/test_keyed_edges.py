@@ -49,6 +49,16 @@ def rows(spark):
     return spark.createDataFrame(ROWS, CSV_EVENT_ROWS)
 
 
+def test_a_keyed_table_may_have_any_column_of_the_extract(rows):
+    table = keyed.KeyedTable("listeners_by_place", ("location", "level"), ("userId",),
+                             ("location", "level", "userId", "gender", "first_name", "length"))
+    found = keyed.view(keyed.keyed_rows(play_extract(rows), table), table)
+    assert dict(found.dtypes) == {"location": "string", "level": "string", "userId": "int", "gender": "string",
+                                  "first_name": "string", "length": "float"}
+    assert sorted(map(tuple, found.collect())) == [('Town, "X", ST', "free", 10, "F", "Ann", 200.5),
+                                                   ('Town, "X", ST', "free", 11, "F", "Bo", 200.5)]
+
+
 def test_scan_types_fields_and_drops_headers(spark, rows):
     scanned = csv_event_scan(rows)
     assert scanned.count() == len([r for r in ROWS if r[1] > 1])

@@ -56,21 +56,24 @@ SONGS_PER_USER = KeyedTable("songs_per_user", ("song",), ("user_id",),
 KEYED_TABLES = (SONGS_PER_SESSION, SONGS_PER_USER_PER_SESSION, SONGS_PER_USER)
 
 
+#: Columns that tables name otherwise than the extract does, and the extract's whole numbers.
+NAMES = {"first_name": "firstName", "last_name": "lastName", "user_id": "userId"}
+WHOLE_NUMBERS = ("sessionId", "itemInSession", "userId")
+
+
 def _projection(table: KeyedTable) -> list[Column]:
-    """Extract columns, converted, under the table's names; blank keys fail the load."""
-    src = {
-        "artist": F.col("artist"),
-        "song": F.col("song"),
-        "length": blank_to_null(F.col("length")).cast("float"),
-        "first_name": F.col("firstName"),
-        "last_name": F.col("lastName"),
-        "sessionId": required_int(F.col("sessionId"), "sessionId"),
-        "itemInSession": required_int(F.col("itemInSession"), "itemInSession"),
-        "user_id": required_int(F.col("userId"), "userId"),
-    }
-    if "song" in table.primary_key:
-        src["song"] = required_text(F.col("song"), "song")
-    return [src[c].alias(c) for c in table.columns]
+    """Extract columns, converted, under the table's names; blank keys fail the load.
+
+    A table may have any column of the extract, by its name there or one of ``NAMES``.
+    """
+    def converted(column: str) -> Column:
+        name = NAMES.get(column, column)
+        if name in WHOLE_NUMBERS:
+            return required_int(F.col(name), name)
+        text = required_text(F.col(name), name) if column in table.primary_key else F.col(name)
+        return blank_to_null(text).cast("float") if name == "length" else text
+
+    return [converted(c).alias(c) for c in table.columns]
 
 
 def keyed_rows(extract: DataFrame, table: KeyedTable) -> DataFrame:
