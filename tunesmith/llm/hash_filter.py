@@ -63,6 +63,6 @@ def build_filter(hashes: DataFrame, column: str = "hash") -> HashFilter:
     table = np.zeros((SEGMENTS, width // 8), np.uint8)
     dealt = hashes.select(F.col(column).alias("hash")) \
         .repartition(SEGMENTS, F.shiftrightunsigned("hash", 58))
-    for row in dealt.mapInArrow(fill, "segment int, bits binary").toLocalIterator():
+    for row in dealt.mapInArrow(fill, "segment int, bits binary").collect():
         table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return HashFilter(table)

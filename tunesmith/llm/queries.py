@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunesmith.llm import (decontamination, exact_dedup, near_dedup, packing, pii, quality, sharding, substring_dedup,
-                           token_files, toxicity)
+from tunesmith.llm import (collocations, decontamination, exact_dedup, near_dedup, packing, pii, quality, quality_rules,
+                           sharding, substring_dedup, token_files, toxicity)
 from tunesmith.session import new_run_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -101,3 +101,13 @@ def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight shards of the documents by key, and where each goes when a ninth is added."""
     return sharding.assign_shards(corpus_table(spark, base_dir, "documents"), sharding.even_tree(8), sharding.even_tree(9)) \
         .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(corpus_table(spark, base_dir, "documents"), support=100, longest=5, top=2000)
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents pass quality rules with limits per language and source."""
+    return quality_rules.judge_quality(corpus_table(spark, base_dir, "documents"))
