@@ -3,12 +3,14 @@
 A phrase that is frequent in the whole corpus is frequent in some shard, if the
 support asked of a shard is lowered to its share of all words. So every shard
 is mined completely by itself, and the union of what is frequent in one holds
-all phrases worth counting. A second pass counts exactly these everywhere.
+all phrases worth counting. Where a shard doesn't report a phrase, it has less
+than its support; phrases that can't be frequent even so are dropped from the
+union. A second pass counts the rest everywhere.
 
 Counts are by text, so they are exact. Hashes only tell which phrases can be
 left out, in filters of bounded size that never refuse a phrase that counts.
-In a very large corpus a shard's support falls to one; then the words, counted
-first, still keep out every phrase with a rare word.
+In a very large corpus a shard's support falls to one. Then shards report all
+phrases without rare words, and the sums of these reports leave few to count.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunesmith.llm.hash_filter import HashFilter, build_filter
-from tunesmith.llm.text import LOWER, byte_set, find_words, ragged, span_hashes, text_slices, word_hashes
+from tunesmith.llm.text import BASE, LOWER, byte_set, find_words, mix, ragged, text_slices, word_hashes
 from tunesmith.session import new_run_folder
 
 BREAKS = byte_set(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 IN_WORD = ~(BREAKS | byte_set((0x20, 0x20), (0x09, 0x09)))
-#: Words of a shard. A larger shard asks for more support, so that fewer phrases are frequent in it.
-SHARD_WORDS = 4_000_000
+#: Least words of a shard, unless its task has fewer; the most are twice as many. In a larger shard
+#: more support is asked, so that it reports fewer phrases.
+SHARD_WORDS = 3_000_000
+#: Hashes are computed for so many phrases at a time.
+BLOCK = 1 << 19
 
 
 def lang_texts(docs: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ class Slice:
         own = np.array([xxhash.xxh64_intdigest(x) for x in codes.dictionary.to_pylist()], np.uint64)
         self.words = word_hashes(self.data, self.starts, self.ends) ^ own[codes.indices.to_numpy()][self.row]
         # The number of breaks before a word tells its piece; another text is another piece.
-        self.piece = np.searchsorted(np.flatnonzero(BREAKS[self.data]), self.starts) + self.row
+        self.piece = (np.searchsorted(np.flatnonzero(BREAKS[self.data]), self.starts) + self.row).astype(np.int32)
 
     def counted(self, at: np.ndarray, size: int, hashes: np.ndarray) -> pa.RecordBatch:
         """The different phrases among those of ``size`` words that start at the words ``at``, and their numbers."""
@@ -77,16 +82,20 @@ def phrases_of(words: np.ndarray, piece: np.ndarray, longest: int, usable: np.nd
     the hashes of a size which phrases stay. Only phrases whose two parts of one
     word less have stayed are looked at.
     """
-    alive = usable
+    alive, shorter = usable, words
     for size in range(2, longest + 1):
         at = np.flatnonzero(alive[:-1] & alive[1:])
         at = at[at + size <= len(words)]
         at = at[piece[at] == piece[at + size - 1]]
-        hashes = span_hashes(words, at, at + size)
+        hashes = np.empty(len(at), np.uint64)
+        for k in range(0, len(at), BLOCK):
+            own = at[k:k + BLOCK]
+            hashes[k:k + BLOCK] = mix(shorter[own] * np.uint64(BASE) + words[own + size - 1])
         stay = select(hashes)
-        alive = np.zeros(len(words), bool)
-        alive[at[stay]] = True
-        yield at[stay], size, hashes[stay]
+        at, hashes = at[stay], hashes[stay]
+        alive, shorter = np.zeros(len(words), bool), np.zeros(len(words), np.uint64)
+        alive[at], shorter[at] = True, hashes
+        yield at, size, hashes
 
 
 COUNTED = "lang string, phrase string, size int, hash long, count long"
@@ -106,37 +115,67 @@ def count_words(texts: DataFrame) -> DataFrame:
     return _total(texts.mapInArrow(count, COUNTED))
 
 
-def locally_frequent(texts: DataFrame, frequent_words, all_words: int, support: int, longest: int) -> DataFrame:
-    """``hash`` of the phrases that are frequent in at least one shard, for its share of the ``support``."""
-    def mined(shard: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        words = np.concatenate([w for w, _ in shard])
-        shifts = np.cumsum([0, *(int(p[-1]) + 1 if len(p) else 0 for _, p in shard)])
-        piece = np.concatenate([p + shift for (_, p), shift in zip(shard, shifts)])
-        local = -(-support * len(words) // all_words)
-
-        def enough(hashes):
-            found, counts = np.unique(hashes, return_counts=True)
-            found = found[counts >= local]
-            place = np.searchsorted(found, hashes)
-            return np.append(found, 0)[place] == hashes if local > 1 else np.ones(len(hashes), bool)
-
-        usable = HashFilter(frequent_words.value).may_hold(words)
-        for _, _, hashes in phrases_of(words, piece, longest, usable, enough):
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes).view(np.int64))], ["hash"])
-
+def sorted_counts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in order, and how often each occurs."""
+    ordered = np.sort(hashes)
+    new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+    return ordered[new], np.diff(new, append=len(ordered))
+
+
+def mine_shard(shard: list[tuple[np.ndarray, np.ndarray]], words_in: HashFilter, longest: int,
+               local: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and counts of all phrases that the shard, a list of words and their pieces, has ``local`` times."""
+    words = np.concatenate([w for w, _ in shard])
+    shifts = np.cumsum([0, *(int(p[-1]) + 1 if len(p) else 0 for _, p in shard)])
+    piece = np.concatenate([p + np.int32(shift) for (_, p), shift in zip(shard, shifts)])
+    shard.clear()
+    reports = []
+
+    def enough(hashes):
+        found, counts = sorted_counts(hashes)
+        found, counts = found[counts >= local], counts[counts >= local]
+        reports.append((found, counts))
+        stay = np.ones(len(hashes), bool)
+        if local > 1:
+            ends = np.append(found, 0)
+            for k in range(0, len(hashes), BLOCK):
+                own = hashes[k:k + BLOCK]
+                stay[k:k + BLOCK] = ends[np.searchsorted(found, own)] == own
+        return stay
+
+    for _ in phrases_of(words, piece, longest, words_in.may_hold(words), enough):
+        yield reports.pop()
+
+
+def possibly_frequent(texts: DataFrame, frequent_words, all_words: int, support: int, longest: int, folder: str) -> DataFrame:
+    """``hash`` of the phrases that may occur ``support`` times, judged by what the shards report."""
     def mine(batches):
-        shard, many = [], 0
+        def mined(parts: list) -> Iterator[pa.RecordBatch]:
+            local = -(-support * sum(len(w) for w, _ in parts) // all_words)
+            # A shard that doesn't report a phrase may have it up to local - 1 times. That is summed over all
+            # shards, in the row without a hash, so those that do report it take it off their count.
+            yield report([None], [local - 1])
+            for found, counts in mine_shard(parts, HashFilter(frequent_words.value), longest, local):
+                yield report(found.view(np.int64), counts - (local - 1))
+
+        report = lambda hashes, counts: pa.RecordBatch.from_arrays(
+            [pa.array(hashes, pa.int64()), pa.array(counts, pa.int64())], ["hash", "count"])
+        shard, sizes = [], []
         for part in text_slices(batches):
             found = Slice(*part)
             shard.append((found.words, found.piece))
-            many += len(found.words)
-            if many >= SHARD_WORDS:
-                yield from mined(shard)
-                shard, many = [], 0
-        if many:
+            sizes.append(len(found.words))
+            if sum(sizes) >= 2 * SHARD_WORDS:
+                whole = int(np.searchsorted(np.cumsum(sizes), SHARD_WORDS)) + 1
+                yield from mined(shard[:whole])
+                shard, sizes = shard[whole:], sizes[whole:]
+        if sum(sizes):
             yield from mined(shard)
 
-    return texts.mapInArrow(mine, "hash long").distinct()
+    texts.mapInArrow(mine, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")).write.parquet(folder)
+    reports = texts.sparkSession.read.parquet(folder)
+    unreported = reports.where("hash is null").agg(F.sum("count")).first()[0] or 0
+    return reports.where(F.col("hash").isNotNull() & (F.col("count") + unreported >= support)).select("hash")
 
 
 def count_phrases(texts: DataFrame, frequent_words, candidates, longest: int) -> DataFrame:
@@ -164,8 +203,8 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5) -> t
     frequent = words.where(F.col("count") >= support)
     all_words = words.agg(F.sum("count")).first()[0] or 1
     usable = spark.sparkContext.broadcast(build_filter(frequent).bits)
-    locally_frequent(texts, usable, all_words, support, longest).write.parquet(f"{folder}/candidates")
-    candidates = spark.sparkContext.broadcast(build_filter(spark.read.parquet(f"{folder}/candidates")).bits)
+    possible = possibly_frequent(texts, usable, all_words, support, longest, f"{folder}/reports")
+    candidates = spark.sparkContext.broadcast(build_filter(possible).bits)
     count_phrases(texts, usable, candidates, longest).where(F.col("count") >= support).write.parquet(f"{folder}/phrases")
     found = frequent.unionByName(spark.read.parquet(f"{folder}/phrases"))
     return found.select("lang", "phrase", "size", "count"), totals
