@@ -32,6 +32,8 @@ IN_WORD = ~(BREAKS | byte_set((0x20, 0x20), (0x09, 0x09)))
 #: Least words of a shard, unless its task has fewer; the most are twice as many. In a larger shard
 #: more support is asked, so that it reports fewer phrases.
 SHARD_WORDS = 3_000_000
+#: The phrases of a language are ranked in so many parts first.
+PARTS = 64
 #: Hashes are computed for so many phrases at a time.
 BLOCK = 1 << 19
 
@@ -242,7 +244,11 @@ def collocations(docs: DataFrame, support: int = 100, longest: int = 5, top: int
                    " div (cast(l as decimal(18)) * cast(r as decimal(19)))")
     scored = cuts.withColumn("score", score).groupBy("lang", "phrase", "a", F.col("words").alias("n")) \
         .agg(F.min(F.struct("score", "cut", "l", "r")).alias("worst"))
-    best = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
+    # The best of each of many parts first, so that no task sorts all phrases of a language.
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    ranked = lambda *keys: F.row_number().over(
+        Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("a").desc(), "phrase"))
     return scored.select("lang", "phrase", "a", "worst.l", "worst.r", "n", "worst.score") \
-        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top) \
+        .withColumn("rank", ranked("lang", part_of)).where(F.col("rank") <= top) \
+        .withColumn("rank", ranked("lang")).where(F.col("rank") <= top) \
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

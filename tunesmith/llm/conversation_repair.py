@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
@@ -144,9 +144,10 @@ def cheapest_edits(sequences: list[bytes]) -> list[tuple[int, str]]:
 
 # ---------------------------------------------------------------- Spark
 
-def _order() -> list[Column]:
-    """The order of a conversation's rows. Rows of one turn follow role and text."""
-    return [F.col("turn").asc_nulls_first(), F.col("role"), F.substring("text", 1, 64), F.md5("text")]
+def _results(rows: list[tuple], id_type: pa.DataType, *texts: str) -> pa.RecordBatch:
+    """One row for each conversation: its id, the counts and the named texts."""
+    types = [id_type, *[pa.int64()] * len(RESULT), *[pa.string()] * len(texts)]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["conv_id", *RESULT, *texts])
 
 
 def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +166,10 @@ def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((conv_id, 0 if low is None else high - low + 1 - turns, *faults[1:],
                          int((~legal).sum()), *edits[own.tobytes()]))
         done.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["conv_id", *RESULT, "audit"])
+        return _results(rows, id_type, "audit")
 
     for batch in batches:
+        id_type = batch.schema.field("conv_id").type
         opens = np.flatnonzero(batch.column("place").to_numpy() == 1).tolist()
         symbols = batch.column("symbol").to_numpy().astype(np.uint8).tobytes()
         new_turn, turn = batch.column("new_turn").to_numpy(), batch.column("turn")
@@ -192,7 +194,6 @@ def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of every repaired conversation, from its edits and then its rows in order."""
-    names = ["conv_id", *RESULT, "audit", "repaired_sha256"]
     done: list[tuple] = []
     held = audit = None
     place = turns = 0
@@ -234,11 +235,11 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     add_fitting(texts[k].as_py())
                 place += 1
         if done:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
+            yield _results(done, columns["conv_id"].type, "audit", "repaired_sha256")
             done.clear()
     if held:
         close()
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names)
+        yield _results(done, columns["conv_id"].type, "audit", "repaired_sha256")
 
 
 def repair_conversations(rows: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -292,5 +293,5 @@ def repair_conversations(rows: DataFrame, conversations: DataFrame | None = None
         .select("conv_id", F.lit(0).alias("kind"), *found, F.lit(None).cast("string").alias("audit"), *nothing) \
         .union(decided.select("conv_id", F.lit(1), *RESULT, "audit", *nothing)) \
         .union(clean.select("conv_id", F.lit(2), *found, F.lit(None).cast("string"), "turn", "role", "text"))
-    return stream.repartition("conv_id").sortWithinPartitions("conv_id", "kind", *_order()) \
+    return stream.repartition("conv_id").sortWithinPartitions("conv_id", "kind", F.col("turn").asc_nulls_first(), "role", F.substring("text", 1, 64), F.md5("text")) \
         .mapInArrow(_apply, f"conv_id {id_type}, {counts}, audit string, repaired_sha256 string")
