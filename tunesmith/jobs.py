@@ -126,6 +126,29 @@ def warehouse_append_batch(spark: SparkSession, base_dir: str, cut: str | None =
     return wh.append(spark, wh.stage(after, paths, catalog), target)
 
 
+def named_warehouse_reports(spark: SparkSession, base_dir: str, warehouse: str | None = None, root: str | None = None,
+                            cut: str = "log-json/2018/12/") -> DataFrame:
+    """Drop a named warehouse, fill it with the log files before ``cut``, add the others, and report on it.
+
+    The four steps find each other's tables through the files below ``root``
+    only, as runs in separate sessions do.
+    """
+    target = _target(spark, "warehouse", warehouse, root)
+    lines = tables.log_json_lines(spark, base_dir)
+    wh.drop(spark, target)
+    for batch in (lines.where(F.col("log_file") < F.lit(cut)), lines.where(F.col("log_file") >= F.lit(cut))):
+        wh.append(spark, wh.stage(batch, tables.log_jsonpaths(spark, base_dir), tables.song_catalog(spark, base_dir)), target)
+        wh.detach(spark, target)
+    return warehouse_reports(spark, target.namespace, target.location)
+
+
+def warehouse_reports(spark: SparkSession, namespace: str, root: str | None = None, k: int = 5) -> DataFrame:
+    """Top listeners and busiest hours of a stored warehouse, whichever session stored it."""
+    target = _target(spark, "warehouse", namespace, root)
+    wh.attach(spark, target)
+    return wh.sample_reports({s.name: spark.table(target.name(s.name)) for s in wh.STAR_TABLES}, k)
+
+
 def middle_value(df: DataFrame, column: str) -> str:
     """The middle distinct value of a text column in byte order (a default split point)."""
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()

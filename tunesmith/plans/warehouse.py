@@ -18,10 +18,10 @@ are left out; keys are reported on, never enforced.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tunesmith.functions.calendar import calendar_columns, timestamp_to_epoch_ms
@@ -31,7 +31,8 @@ from tunesmith.operators.ids import dense_ids
 from tunesmith.operators.topk import top_k
 from tunesmith.schemas import (ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS,
                                STAR_TABLES, TIME, USERS, WAREHOUSE_TABLES, TableSpec)
-from tunesmith.sources import sinks
+from tunesmith.session import new_run_folder
+from tunesmith.sources import definitions, sinks
 from tunesmith.sources.catalog import stage_song_catalog
 from tunesmith.sources.json_logs import stage_log_events
 
@@ -253,48 +254,90 @@ class WarehouseTarget:
     def name(self, table: str) -> str:
         return f"`{self.namespace}`.`{table}`"
 
+    def bucket_count(self, spark: SparkSession) -> int:
+        return self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def reset(spark: SparkSession, target: WarehouseTarget) -> None:
-    """Drop the seven tables (if present) so that a load starts empty."""
+
+REJECTS = ("rejected_log_lines", "rejected_songs")
+
+
+def drop(spark: SparkSession, target: WarehouseTarget) -> None:
+    """Drop the warehouse's tables, those stored by earlier sessions included.
+
+    Their files are replaced when the tables are created again.
+    """
+    sinks.create_namespace(spark, target.namespace, target.location)
+    sinks.drop_tables(spark, target.namespace, [*(t.name for t in WAREHOUSE_TABLES), *REJECTS])
+    stored = [name for name, entry in definitions.current(spark, target.location).items() if not entry["dropped"]]
+    if stored:
+        definitions.record(spark, target.location, {name: {"dropped": True} for name in stored})
+
+
+def detach(spark: SparkSession, target: WarehouseTarget) -> None:
+    """Forget the warehouse's tables in this session; they stay stored, and :func:`attach` finds them."""
+    sinks.drop_tables(spark, target.namespace, [*(t.name for t in WAREHOUSE_TABLES), *REJECTS])
+
+
+def attach(spark: SparkSession, target: WarehouseTarget) -> dict[str, Row]:
+    """Make the stored tables known to this session's catalog; the entries of all stored tables."""
     sinks.create_namespace(spark, target.namespace, target.location)
-    sinks.drop_tables(spark, target.namespace, [t.name for t in WAREHOUSE_TABLES])
-    sinks.drop_tables(spark, target.namespace, ["rejected_log_lines", "rejected_songs"])
+    there = {t.name for t in spark.catalog.listTables(target.namespace)}
+    stored = definitions.current(spark, target.location)
+    specs = {t.name: t for t in WAREHOUSE_TABLES}
+    for name, entry in stored.items():
+        if name not in there and not entry["dropped"]:
+            spec = specs.get(name)
+            sinks.attach_table(spark, target.namespace, name, target.path(name), spec and spec.schema,
+                               spec and spec.dist_key, spec and spec.sort_key, entry["buckets"])
+    return stored
+
 
+def _save(spark: SparkSession, df: DataFrame, spec: TableSpec, target: WarehouseTarget, mode: str = "overwrite") -> None:
+    sinks.save_table(df.select(*spec.columns), target.namespace, spec.name, target.path(spec.name),
+                     dist_key=spec.dist_key, sort_key=spec.sort_key, buckets=target.bucket_count(spark), mode=mode)
 
-def _save(spark: SparkSession, df: DataFrame, spec: TableSpec, target: WarehouseTarget,
-          mode: str = "overwrite", path: str | None = None) -> None:
-    sinks.save_table(df.select(*spec.columns), target.namespace, spec.name,
-                     path or target.path(spec.name), dist_key=spec.dist_key,
-                     sort_key=spec.sort_key, buckets=target.buckets, mode=mode)
+
+def _record(spark: SparkSession, target: WarehouseTarget, names: Iterable[str]) -> None:
+    definitions.record(spark, target.location, {name: {"buckets": target.bucket_count(spark)} for name in names})
 
 
 def load(spark: SparkSession, staged: Staged, target: WarehouseTarget) -> DataFrame:
     """Reset the warehouse and write staging, rejects and the star; return row counts."""
-    reset(spark, target)
+    drop(spark, target)
     _save(spark, staged.events, STAGING_EVENTS, target)
     _save(spark, staged.songs, STAGING_SONGS, target)
-    sinks.save_table(staged.rejected_lines, target.namespace, "rejected_log_lines",
-                     target.path("rejected_log_lines"))
-    sinks.save_table(staged.rejected_songs, target.namespace, "rejected_songs",
-                     target.path("rejected_songs"))
+    for df, name in zip((staged.rejected_lines, staged.rejected_songs), REJECTS):
+        sinks.save_table(df, target.namespace, name, target.path(name))
     written = Staged(spark.table(target.name("staging_events")), staged.rejected_lines,
                      spark.table(target.name("staging_songs")), staged.rejected_songs)
     star = build_star(written)
     for spec in STAR_TABLES:
         _save(spark, star.tables()[spec.name], spec, target)
+    _record(spark, target, [*(t.name for t in WAREHOUSE_TABLES), *REJECTS])
     return row_counts(spark, target)
 
 
-def create_missing(spark: SparkSession, staged: Staged, target: WarehouseTarget) -> None:
-    """Create those of the warehouse's tables that don't exist yet, without rows."""
-    sinks.create_namespace(spark, target.namespace, target.location)
+def create_missing(spark: SparkSession, staged: Staged, target: WarehouseTarget) -> list[str]:
+    """Create those of the warehouse's tables that don't exist yet, without rows; their names.
+
+    Tables that an earlier session stored are attached. A folder with files that
+    belong to no known table stops the job.
+    """
+    stored = attach(spark, target)
     there = {t.name for t in spark.catalog.listTables(target.namespace)}
+    mode = lambda name: "overwrite" if name in stored else "errorifexists"  # a dropped table's files are replaced
+    created = []
     for spec in WAREHOUSE_TABLES:
         if spec.name not in there:
-            _save(spark, spark.createDataFrame([], spec.schema), spec, target)
-    for df, name in ((staged.rejected_lines, "rejected_log_lines"), (staged.rejected_songs, "rejected_songs")):
+            _save(spark, spark.createDataFrame([], spec.schema), spec, target, mode(spec.name))
+            created.append(spec.name)
+    for df, name in zip((staged.rejected_lines, staged.rejected_songs), REJECTS):
         if name not in there:
-            sinks.save_table(df.limit(0), target.namespace, name, target.path(name))
+            sinks.save_table(spark.createDataFrame([], df.schema), target.namespace, name, target.path(name), mode=mode(name))
+            created.append(name)
+    if created:
+        _record(spark, target, created)
+    return created
 
 
 def row_counts(spark: SparkSession, target: WarehouseTarget) -> DataFrame:
@@ -313,24 +356,22 @@ def append(spark: SparkSession, staged_lines: Staged, target: WarehouseTarget) -
     events alone (songplays joined with all staged songs), fact ids continuing
     from the current maximum + 1. Nothing present is changed or removed.
     """
-    first_songs = not spark.catalog.tableExists(target.name("staging_songs"))
-    create_missing(spark, staged_lines, target)
-    if first_songs:
+    if "staging_songs" in create_missing(spark, staged_lines, target):
         sinks.append_table(staged_lines.rejected_songs, target.namespace, "rejected_songs")
         for df, spec in ((staged_lines.songs, STAGING_SONGS), (songs(staged_lines.songs), SONGS),
                          (artists(staged_lines.songs), ARTISTS)):
             sinks.append_table(df, target.namespace, spec.name, spec.dist_key)
-    sinks.append_table(staged_lines.events.select(*STAGING_EVENTS.columns), target.namespace,
-                       "staging_events", STAGING_EVENTS.dist_key)
+    # The batch is parsed once; its tables are made from what is written here.
+    folder = f"{new_run_folder(spark, 'batch')}/staging_events"
+    sinks.write_parquet(staged_lines.events.select(*STAGING_EVENTS.columns), folder)
+    batch_events = spark.read.schema(STAGING_EVENTS.schema).parquet(folder)
+    sinks.append_table(batch_events, target.namespace, "staging_events", STAGING_EVENTS.dist_key)
     sinks.append_table(staged_lines.rejected_lines, target.namespace, "rejected_log_lines")
     all_songs = spark.table(target.name("staging_songs"))
     current = spark.table(target.name("songplays")).agg(F.max("songplay_id")).first()[0]
     first_id = 0 if current is None else current + 1
-    batch_events = staged_lines.events
-    new_facts = songplays(batch_events, all_songs, first_id)
-    new_time = time_table(batch_events)
-    new_users = users(batch_events)
-    for df, spec in ((new_time, TIME), (new_facts, SONGPLAYS), (new_users, USERS)):
+    for df, spec in ((time_table(batch_events), TIME), (songplays(batch_events, all_songs, first_id), SONGPLAYS),
+                     (users(batch_events), USERS)):
         sinks.append_table(df, target.namespace, spec.name, spec.dist_key)
     return row_counts(spark, target)
 
@@ -361,6 +402,14 @@ def busiest_hours(time_dim: DataFrame, k: int = 5) -> DataFrame:
     return top_k(counted, k, [F.col("count").desc(), F.col("hour").asc()])
 
 
+def sample_reports(star: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
+    """The top listeners and the busiest hours of a stored star, as ``report``, ``label`` and ``count``."""
+    listeners = top_listeners(rows_per_user(star["songplays"]), star["users"], k)
+    hours = busiest_hours(star["time"], k)
+    return listeners.select(F.lit("listeners").alias("report"), F.col("first_name").alias("label"), "count") \
+        .union(hours.select(F.lit("hours"), F.col("hour").cast("string"), "count"))
+
+
 def matched_songplays(facts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` fact rows with the smallest ids among those holding both catalog ids."""
     both = facts.where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())

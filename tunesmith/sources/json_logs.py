@@ -102,7 +102,10 @@ def typed_staging(parsed: DataFrame, spec: TableSpec = STAGING_EVENTS) -> DataFr
     reason = F.when(~F.col("_ok"), F.lit("parse")) \
         .when(missing, F.lit("required")) \
         .when(too_long, F.lit("width"))
-    return df.withColumn("_reason", reason)
+    flagged = df.withColumn("_reason", reason)
+    # Filters on the result would be pushed below the projection, and the parse repeated for every column
+    # they mention. They can't pass a generator, so one row is made of one here.
+    return flagged.select(F.inline(F.array(F.struct(*flagged.columns))))
 
 
 def stage_log_events(lines: DataFrame, paths: DataFrame, spec: TableSpec = STAGING_EVENTS) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunesmith.operators.ids import unique_ids
 
@@ -82,6 +83,18 @@ def save_table(df: DataFrame, namespace: str, name: str, location: str,
         .saveAsTable(f"`{namespace}`.`{name}`")
 
 
+def attach_table(spark: SparkSession, namespace: str, name: str, location: str, schema: T.StructType | None = None,
+                 dist_key: str | None = None, sort_key: Sequence[str] | str | None = None, buckets: int | None = None) -> None:
+    """Make a table that :func:`save_table` stored at ``location`` known to the catalog, with the same layout."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) if schema else ""
+    sort_cols = [sort_key] if isinstance(sort_key, str) else list(sort_key or [])
+    layout = ""
+    if dist_key:
+        layout = f" CLUSTERED BY (`{dist_key}`)" + (f" SORTED BY ({', '.join(f'`{c}`' for c in sort_cols)})" if sort_cols else "") \
+            + f" INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}`{f' ({columns})' if columns else ''} USING parquet{layout} LOCATION '{location}'")
+
+
 def append_table(df: DataFrame, namespace: str, name: str, dist_key: str | None = None) -> None:
     """Append rows to an existing catalog table, matching columns by name.
 
