@@ -140,3 +140,40 @@ def test_quoted_csv_round_trip_keeps_odd_text(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
     text = "".join(open(p).read() for p in __import__("glob").glob(f"{scratch}/extract/*.csv"))
     assert '"He said ""hi"", then left"' in text and '""' in text
+
+
+def test_a_later_load_rewrites_only_files_with_changed_keys(spark, scratch):
+    # Made-up plays: 400 sessions of one item each, then one session again and one new session.
+    fields = {"artist": "A", "firstName": "F", "gender": "F", "lastName": "L", "length": "1.5", "level": "free",
+              "location": "Here", "song": "S", "userId": "7", "itemInSession": "0"}
+    extract = lambda name, sessions: spark.createDataFrame(
+        [{**fields, "sessionId": str(s), "file_name": name, "line_no": k + 2, "song": f"S{s} {name}"} for k, s in enumerate(sessions)])
+    table = keyed.SONGS_PER_SESSION
+    store = keyed.KeyedStore("krewrite", scratch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would be one file
+    keyed.load(spark, extract("a", range(400)), store, (table,))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    first = set(store.entry(spark, table.name)["files"])
+    assert len(first) > 2
+    for _ in range(2):
+        keyed.load(spark, extract("b", [5, 1000]), store, (table,))
+        second = set(store.entry(spark, table.name)["files"])
+        assert len(first - second) == 1
+    # A load of earlier rows changes nothing; a store opened anew finds the table by name.
+    keyed.load(spark, extract("a", range(400)), store, (table,))
+    assert set(store.entry(spark, table.name)["files"]) == second
+    found = {r.sessionId: r.song for r in keyed.stored(spark, keyed.KeyedStore("krewrite", scratch), table.name).collect()}
+    assert found == {**{s: f"S{s} a" for s in range(400)}, 5: "S5 b", 1000: "S1000 b"}
+
+
+def test_declared_tables_check_their_columns_and_keys(spark, scratch):
+    with pytest.raises(ValueError):
+        keyed.declare("t", {"a": ("userAgent", "text")}, ["a"], [])
+    with pytest.raises(ValueError):
+        keyed.declare("t", {"a": ("artist", "text")}, ["a"], ["b"])
+    table = keyed.declare("t", {"who": ("userId", "int"), "long": ("length", "float")}, ["who"], [])
+    row = {"userId": "4", "length": "2.5", "file_name": "f", "line_no": 2}
+    assert keyed.view(keyed.keyed_rows(spark.createDataFrame([row]), table), table).collect() == [(4, 2.5)]
+    for bad in ({"userId": ""}, {"userId": "x"}, {"length": "long"}):
+        with pytest.raises(Exception, match="blank|not a"):
+            keyed.keyed_rows(spark.createDataFrame([{**row, **bad}]), table).collect()

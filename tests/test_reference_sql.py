@@ -22,6 +22,8 @@ CASES = [
     (jobs.user_level_history, listening.USER_LEVEL_HISTORY_SQL, None),
     (jobs.weekly_cohort_retention, listening.WEEKLY_COHORT_RETENTION_SQL, None),
     (jobs.upgrade_conversion, listening.UPGRADE_CONVERSION_SQL, None),
+    (jobs.keyed_table_from_declaration, keyed.LISTENERS_PER_LOCATION_SQL, None),
+    (jobs.weekly_song_chart, listening.WEEKLY_SONG_CHART_SQL, None),
     (jobs.duplicate_log_rows, quality.DUPLICATE_LOG_ROWS_SQL, None),
     (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL, None),
     (jobs.page_status_counts, quality.PAGE_STATUS_COUNTS_SQL, None),

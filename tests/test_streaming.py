@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_dir
 from tunesmith.plans import keyed, lake
 from tunesmith.plans.events import plays
-from tunesmith.sources import tables
+from tunesmith.sources import definitions, tables
 from tunesmith.sources.csv_events import play_extract
 from tunesmith.streaming import jobs as streams
 
@@ -112,15 +112,15 @@ def test_keyed_table_survives_a_stop_before_and_after_its_new_version(spark, scr
     upsert()
     before = keyed.stored(spark, store, table).count()
     _land(rows, "file_name", f"{scratch}/landing", second)
-    sql = type(spark).sql
+    record = definitions.record
 
-    for stop_at in ("SET LOCATION", "SET TBLPROPERTIES"):
-        def stopped(self, text, *args, **kwargs):
-            if stop_at in text:
-                raise Stopped()
-            return sql(self, text, *args, **kwargs)
+    for recorded in (False, True):
+        def stopped(*args, **kwargs):
+            if recorded:
+                record(*args, **kwargs)
+            raise Stopped()
 
-        monkeypatch.setattr(type(spark), "sql", stopped)
+        monkeypatch.setattr(definitions, "record", stopped)
         with pytest.raises(Stopped):
             upsert()
         monkeypatch.undo()

@@ -33,3 +33,17 @@ def state_codes(location: Column) -> Column:
 def file_date(path: Column) -> Column:
     """The yyyy-mm-dd date written in a log file's name."""
     return F.to_date(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
+def repaired_encoding(c: Column) -> Column:
+    """Text that was UTF-8 but read as Latin-1 becomes what it was; any other text stays.
+
+    ``BeyoncÃ©`` is ``Beyoncé``: its characters, taken as bytes, are valid UTF-8.
+    """
+    as_bytes = F.when(c.rlike(r"\A[\x{0}-\x{FF}]*\z"), F.encode(c, "ISO-8859-1"))
+    return F.coalesce(F.try_validate_utf8(as_bytes.cast("string")), c)
+
+
+def cleaned_name(c: Column) -> Column:
+    """A name for comparing: encoding repaired, lower case, single spaces and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(repaired_encoding(c)), r"[ \t\r\n]+", " "))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tunesmith.plans import estimates, graphs, keyed, lake, listening, models, quality, reports
 from tunesmith.plans import warehouse as wh
-from tunesmith.session import new_run_folder
+from tunesmith.session import cut_lineage, new_run_folder
 from tunesmith.schemas import PLAY_EXTRACT_FIELDS
 from tunesmith.sources import csv_events, tables
 from tunesmith.sources.sinks import write_parquet
@@ -253,6 +253,30 @@ def lake_etl(spark: SparkSession, base_dir: str, root: str | None = None) -> Dat
     return lake.run(spark, log, catalog, root or new_run_folder(spark, "lake"))
 
 
+def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumnRenamed("row_count", "rows_before").join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def lake_incremental_load(spark: SparkSession, base_dir: str, root: str | None = None,
+                          cut: str = "log-data/2018/12/") -> DataFrame:
+    """Build the lake from the log files before ``cut``, then add the others; rows per folder after either load."""
+    log, catalog = _lake_inputs(spark, base_dir)
+    root = root or new_run_folder(spark, "lake")
+    before = cut_lineage(lake.run(spark, log.where(F.col("log_file") < F.lit(cut)), catalog, root))
+    return _before_and_after(before, lake.add_files(spark, log.where(F.col("log_file") >= F.lit(cut)), catalog, root))
+
+
+def lake_erase_listeners(spark: SparkSession, base_dir: str, root: str | None = None,
+                         user_ids: list[str] | None = None) -> DataFrame:
+    """Build the lake, then erase listeners from it, by default the one with most plays; rows per folder before and after."""
+    root = root or new_run_folder(spark, "lake")
+    before = cut_lineage(lake_etl(spark, base_dir, root))
+    if user_ids is None:
+        plays = lake.read_table(spark, root, "songplays").where("user_id != ''").groupBy("user_id").count()
+        user_ids = [r["user_id"] for r in plays.orderBy(F.col("count").desc(), "user_id").limit(1).collect()]
+    return _before_and_after(before, lake.erase_listeners(spark, root, user_ids))
+
+
 def _lake_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     log, catalog = _lake_inputs(spark, base_dir)
     return lake.songplays(log, lake.songs(catalog))
@@ -337,6 +361,20 @@ def keyed_incremental_load(spark: SparkSession, base_dir: str, cut: str | None =
     return keyed.row_counts(spark, store)
 
 
+LISTENERS_PER_LOCATION = keyed.declare("listeners_per_location", {
+    "location": ("location", "text"), "user_id": ("userId", "int"), "first_name": ("firstName", "text"),
+    "last_name": ("lastName", "text"), "gender": ("gender", "text"), "level": ("level", "text")},
+    partition_key=["location"], clustering_key=["user_id"])
+
+
+def keyed_table_from_declaration(spark: SparkSession, base_dir: str, table: keyed.KeyedTable = LISTENERS_PER_LOCATION,
+                                 namespace: str | None = None, root: str | None = None) -> DataFrame:
+    """Load a declared keyed table from every play, keep it, and read it back by name."""
+    store, _ = _keyed_store(spark, namespace, root)
+    keyed.load(spark, csv_events.play_extract(tables.csv_event_rows(spark, base_dir)), store, (table,))
+    return keyed.stored(spark, store, table.name)
+
+
 def _first_play_key(extract: DataFrame, cols: list[str]) -> list:
     """Key values of the first extract row in input order (a default lookup that exists)."""
     row = extract.orderBy("file_name", "line_no").select(*cols).first()
@@ -469,6 +507,14 @@ def unmatched_plays(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unmatched_plays(_log(spark, base_dir), tables.song_catalog(spark, base_dir))
 
 
+def near_catalog_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.near_catalog_matches(_log(spark, base_dir), tables.song_catalog(spark, base_dir))
+
+
+def weekly_song_chart(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    return listening.weekly_song_chart(_log(spark, base_dir), k)
+
+
 def catalog_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.catalog_conflicts(tables.song_catalog(spark, base_dir))
 

@@ -42,6 +42,6 @@ def dense_ids(df: DataFrame, order: Sequence[Column], bucket: Column, id_col: st
     return numbered.drop("_bucket", "_ob", "_offset")
 
 
-def unique_ids(df: DataFrame, id_col: str) -> DataFrame:
-    """Unique (not dense) 64-bit ids, computed inside each task without a shuffle."""
-    return df.withColumn(id_col, F.monotonically_increasing_id())
+def unique_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+    """Unique (not dense) 64-bit ids from ``start``, computed inside each task without a shuffle."""
+    return df.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start))

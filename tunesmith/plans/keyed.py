@@ -10,20 +10,26 @@ nothing.
 
 Tables are written in a range layout (rows of one partition key together,
 sorted by the clustering key), so a lookup on the whole partition key reads
-only the row groups that can hold it.
+only the row groups that can hold it. A later load writes again only the files
+that hold keys it changes; new keys get files of their own. Which files make
+up a table is kept beside them (:mod:`tunesmith.sources.definitions`), so any
+session finds it by its name.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tunesmith.functions.casts import blank_to_null, required_int, required_text
+from tunesmith.functions.casts import blank_to_null, required_int, required_text, strict_double, strict_int
 from tunesmith.operators.dedup import last_write_wins
-from tunesmith.sources import sinks
+from tunesmith.session import new_run_folder
+from tunesmith.sources import definitions, sinks
 from tunesmith.schemas import PLAY_EXTRACT_FIELDS
 from tunesmith.sources.csv_events import play_extract, write_quoted_csv
 
@@ -36,6 +42,8 @@ class KeyedTable:
     partition_key: tuple[str, ...]
     clustering_key: tuple[str, ...]
     columns: tuple[str, ...]
+    #: For declared tables the extract's column and the type (text, int or float) of each column.
+    sources: tuple[tuple[str, str], ...] = ()
 
     @property
     def primary_key(self) -> list[str]:
@@ -46,6 +54,17 @@ class KeyedTable:
         return [c for c in self.columns if c not in self.primary_key]
 
 
+def declare(name: str, columns: dict[str, tuple[str, str]], partition_key: Sequence[str],
+            clustering_key: Sequence[str]) -> KeyedTable:
+    """A keyed table for any question: ``columns`` gives the extract's column and the type for each new name."""
+    for column, (source, kind) in columns.items():
+        if source not in PLAY_EXTRACT_FIELDS or kind not in TYPES:
+            raise ValueError(f"column {column}: no {source} as {kind} in the extract")
+    if missing := {*partition_key, *clustering_key} - set(columns):
+        raise ValueError(f"keys without a column: {sorted(missing)}")
+    return KeyedTable(name, tuple(partition_key), tuple(clustering_key), tuple(columns), tuple(columns.values()))
+
+
 SONGS_PER_SESSION = KeyedTable("songs_per_session", ("sessionId",), ("itemInSession",),
                                ("artist", "song", "length", "sessionId", "itemInSession"))
 SONGS_PER_USER_PER_SESSION = KeyedTable(
@@ -61,6 +80,9 @@ NAMES = {"first_name": "firstName", "last_name": "lastName", "user_id": "userId"
 WHOLE_NUMBERS = ("sessionId", "itemInSession", "userId")
 
 
+TYPES = {"text": lambda text: text, "int": strict_int, "float": lambda text: strict_double(text).cast("float")}
+
+
 def _projection(table: KeyedTable) -> list[Column]:
     """Extract columns, converted, under the table's names; blank keys fail the load.
 
@@ -73,6 +95,12 @@ def _projection(table: KeyedTable) -> list[Column]:
         text = required_text(F.col(name), name) if column in table.primary_key else F.col(name)
         return blank_to_null(text).cast("float") if name == "length" else text
 
+    def declared(column: str, source: str, kind: str) -> Column:
+        text = required_text(F.col(source), source) if column in table.primary_key else F.col(source)
+        return TYPES[kind](text)
+
+    if table.sources:
+        return [declared(c, *source).alias(c) for c, source in zip(table.columns, table.sources)]
     return [converted(c).alias(c) for c in table.columns]
 
 
@@ -83,13 +111,6 @@ def keyed_rows(extract: DataFrame, table: KeyedTable) -> DataFrame:
     return last_write_wins(rows, table.primary_key, ORDER, table.values)
 
 
-def merge(existing: DataFrame, incoming: DataFrame, table: KeyedTable) -> DataFrame:
-    """Upsert: the union of stored and new rows, keeping the last per key in input order."""
-    both = existing.select(*table.primary_key, *ORDER, *table.values) \
-        .unionByName(incoming.select(*table.primary_key, *ORDER, *table.values))
-    return last_write_wins(both, table.primary_key, ORDER, table.values)
-
-
 def view(df: DataFrame, table: KeyedTable) -> DataFrame:
     """The table's own columns, without the stored input position."""
     return df.select(*table.columns)
@@ -97,38 +118,25 @@ def view(df: DataFrame, table: KeyedTable) -> DataFrame:
 
 @dataclass
 class KeyedStore:
-    """A catalog namespace and the folder holding its keyed tables."""
+    """A namespace and the folder holding its keyed tables."""
 
     namespace: str
     location: str
 
-    def name(self, table: KeyedTable) -> str:
-        return f"`{self.namespace}`.`{table.name}`"
+    def folder(self, name: str) -> str:
+        return f"{self.location.rstrip('/')}/{name}"
 
-    def new_version(self, table: KeyedTable) -> str:
-        return f"{self.location.rstrip('/')}/{table.name}/v-{uuid.uuid4().hex[:12]}"
+    def entry(self, spark: SparkSession, name: str) -> Row | None:
+        """What is stored of a table: its files, declaration and the last batch merged from a stream."""
+        key = f"{self.namespace}.{name}"
+        found = definitions.current(spark, self.location, key).get(key)
+        return None if found is None or found["dropped"] else found
 
 
 def create_namespace(spark: SparkSession, store: KeyedStore) -> None:
     sinks.create_namespace(spark, store.namespace, store.location)
 
 
-def _publish(spark: SparkSession, df: DataFrame, store: KeyedStore, table: KeyedTable) -> None:
-    """Write a new version of the table in range layout, then point the catalog at it.
-
-    Readers keep seeing the previous version until the catalog entry moves,
-    in one step: a stop at any point leaves the old version or the new one.
-    """
-    path = store.new_version(table)
-    laid_out = sinks.range_layout(df, table.partition_key, table.clustering_key)
-    laid_out.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(f"{store.namespace}.{table.name}"):
-        spark.sql(f"ALTER TABLE {store.name(table)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(store.name(table))
-    else:
-        spark.sql(f"CREATE TABLE {store.name(table)} USING parquet LOCATION '{path}'")
-
-
 def load(spark: SparkSession, extract: DataFrame, store: KeyedStore,
          tables: tuple[KeyedTable, ...] = KEYED_TABLES) -> None:
     """Upsert an extract into the keyed tables, creating those that do not exist yet."""
@@ -136,16 +144,58 @@ def load(spark: SparkSession, extract: DataFrame, store: KeyedStore,
         upsert(spark, keyed_rows(extract, table), store, table)
 
 
-def upsert(spark: SparkSession, incoming: DataFrame, store: KeyedStore, table: KeyedTable) -> None:
-    """Merge rows of :func:`keyed_rows` into one keyed table, creating it if it does not exist yet."""
-    create_namespace(spark, store)
-    if spark.catalog.tableExists(f"{store.namespace}.{table.name}"):
-        incoming = merge(spark.table(store.name(table)), incoming, table)
-    _publish(spark, incoming, store, table)
-
+def upsert(spark: SparkSession, incoming: DataFrame, store: KeyedStore, table: KeyedTable,
+           position: int | None = None) -> None:
+    """Merge rows of :func:`keyed_rows` into one keyed table, creating it if it does not exist yet.
 
-def stored(spark: SparkSession, store: KeyedStore, table: KeyedTable) -> DataFrame:
-    return spark.table(store.name(table))
+    Readers see the previous version until the new one is recorded, in one step:
+    a stop at any point leaves the old version or the new one. ``position`` is
+    kept with it.
+    """
+    create_namespace(spark, store)
+    entry = store.entry(spark, table.name)
+    columns = [*table.primary_key, *ORDER, *table.values]
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    kept: list[str] = []
+    if entry:
+        held = _read(spark, store, table.name, entry["files"]).withColumn("_file", F.col("_metadata.file_path"))
+        there = held.select(*table.primary_key, F.struct(*ORDER).alias("_held"), "_file")
+        # Only rows that are newer than the stored row of their key change anything.
+        folder = new_run_folder(spark, "upsert")
+        sinks.write_parquet(incoming.select(*columns).join(there, table.primary_key, "left")
+                            .where(F.col("_held").isNull() | (F.struct(*ORDER) > F.col("_held"))).drop("_held"), folder)
+        changed = spark.read.parquet(folder)
+        touched = changed.where("_file is not null").select("_file").distinct().collect()  # some of the table's files
+        rewritten = ["/".join(r["_file"].rsplit("/", 2)[1:]) for r in touched]
+        kept = sorted(set(entry["files"]) - set(rewritten))
+        incoming = changed.select(*columns)
+        if rewritten:
+            stay = _read(spark, store, table.name, rewritten).join(incoming, table.primary_key, "left_anti")
+            incoming = incoming.unionByName(stay.select(*columns))
+        if changed.isEmpty():
+            version = None
+    files = kept
+    if version:
+        path = f"{store.folder(table.name)}/{version}"
+        sinks.range_layout(incoming.select(*columns), table.partition_key, table.clustering_key).write.parquet(path)
+        files = kept + [f"{version}/{f.rsplit('/', 1)[1]}" for f in spark.read.parquet(path).inputFiles()]
+    if version or position is not None:
+        definitions.record(spark, store.location, {f"{store.namespace}.{table.name}": {
+            "files": files, "declaration": json.dumps(asdict(table)), "position": position}})
+
+
+def _read(spark: SparkSession, store: KeyedStore, name: str, files: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{store.folder(name)}/{f}" for f in files])
+
+
+def stored(spark: SparkSession, store: KeyedStore, table: KeyedTable | str) -> DataFrame:
+    """A keyed table by its name, whichever session stored it. By name alone it has only its own columns."""
+    name = table if isinstance(table, str) else table.name
+    entry = store.entry(spark, name)
+    if entry is None:
+        raise ValueError(f"no table {name} in {store.namespace} at {store.location}")
+    rows = _read(spark, store, name, entry["files"])
+    return rows.select(*json.loads(entry["declaration"])["columns"]) if isinstance(table, str) else rows
 
 
 def row_counts(spark: SparkSession, store: KeyedStore) -> DataFrame:
@@ -211,6 +261,11 @@ SELECT firstName AS first_name, lastName AS last_name, song, CAST(userId AS INT)
 FROM ({PLAY_EXTRACT_SQL}) e
 QUALIFY {_LAST.format(key="song, CAST(userId AS INT)")}
 """
+LISTENERS_PER_LOCATION_SQL = f"""
+SELECT location, CAST(userId AS INT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM ({PLAY_EXTRACT_SQL}) e
+QUALIFY {_LAST.format(key="location, CAST(userId AS INT)")}
+"""
 PLAY_EXTRACT_LINE_COUNT_SQL = f"SELECT COUNT(*) AS rows, COUNT(*) + 1 AS lines FROM ({PLAY_EXTRACT_SQL}) e"
 KEYED_ROW_COUNTS_SQL = f"""
 SELECT 'songs_per_session' AS table_name, COUNT(*) AS row_count FROM ({SONGS_PER_SESSION_SQL}) a

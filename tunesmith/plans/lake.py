@@ -13,11 +13,21 @@ It differs from the warehouse on purpose:
 ``run`` writes songs (by year and artist_id), artists, users, time (by year
 and month) and songplays (by year and month), each replacing its folder, and
 reads songs back from disk for the fact, so the fact matches what readers of the folder see.
+
+``add_files`` adds later log files to these folders, and ``erase_listeners``
+removes listeners from them; both leave partitions that they don't concern as
+they are. Two more folders tell a later load what it can't see in the tables:
+``last_plays`` has the position in the log of each listener's latest play, and
+``loaded_files`` the log files that are in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunesmith.functions.calendar import calendar_columns, epoch_ms_to_timestamp, month, utc_date, year
@@ -25,6 +35,7 @@ from tunesmith.operators.dedup import last_write_wins, smallest_record
 from tunesmith.operators.ids import unique_ids
 from tunesmith.plans.events import is_play
 from tunesmith.schemas import LAKE_ARTISTS, LAKE_SONGPLAYS, LAKE_SONGS, LAKE_TIME, LAKE_USERS
+from tunesmith.session import cut_lineage, new_run_folder
 from tunesmith.sources.sinks import write_parquet
 
 LAYOUT = {
@@ -56,18 +67,23 @@ def artists(catalog: DataFrame) -> DataFrame:
     return picked.select(*LAKE_ARTISTS.names)
 
 
+LAST_PLAY = ["ts", "log_file", "line_no"]
+LISTENER = {"firstName": "first_name", "lastName": "last_name", "gender": "gender", "level": "level"}
+
+
+def last_plays(log: DataFrame) -> DataFrame:
+    """The latest play of every listener who played a song: the greatest (ts, log_file, line_no)."""
+    plays = log.where(is_play()).select("userId", *LAST_PLAY, *LISTENER)
+    return last_write_wins(plays, ["userId"], LAST_PLAY, list(LISTENER)) \
+        .withColumnsRenamed({"userId": "user_id", **LISTENER})
+
+
 def users(log: DataFrame) -> DataFrame:
     """One row per listener who played a song, from their latest play.
 
-    The latest play is the greatest (ts, log_file, line_no), so a listener
-    who upgraded shows the level of that play.
+    A listener who upgraded shows the level of that play.
     """
-    plays = log.where(is_play()).select("userId", "ts", "log_file", "line_no", "firstName",
-                                        "lastName", "gender", "level")
-    last = last_write_wins(plays, ["userId"], ["ts", "log_file", "line_no"],
-                           ["firstName", "lastName", "gender", "level"])
-    return last.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
-                       F.col("lastName").alias("last_name"), "gender", "level")
+    return last_plays(log).select(*LAKE_USERS.names)
 
 
 def time(log: DataFrame) -> DataFrame:
@@ -104,15 +120,15 @@ def songplays(log: DataFrame, songs_table: DataFrame) -> DataFrame:
     return unique_ids(songplay_rows(log, songs_table), "songplay_id").select(*LAKE_SONGPLAYS.names)
 
 
-def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace the folder of lake table ``name`` below ``root``.
+def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite", first_id: int = 0) -> None:
+    """Replace the folder of lake table ``name`` below ``root``, or append to it.
 
     Fact rows (:func:`songplay_rows`) get their unique ids as they are written.
     """
     is_fact = name == "songplays"
     columns = [c for c in SCHEMAS[name].names if not is_fact or c != "songplay_id"]
-    write_parquet(df.select(*columns), f"{root.rstrip('/')}/{name}", LAYOUT[name], spread=SPREAD.get(name, "rows"),
-                  id_col="songplay_id" if is_fact else None)
+    write_parquet(df.select(*columns), f"{root.rstrip('/')}/{name}", LAYOUT[name], mode, SPREAD.get(name, "rows"),
+                  "songplay_id" if is_fact else None, first_id)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -130,10 +146,85 @@ def run(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> D
     """
     write_table(songs(catalog), root, "songs")
     write_table(artists(catalog), root, "artists")
-    write_table(users(log), root, "users")
+    write_parquet(last_plays(log), f"{root.rstrip('/')}/last_plays")
+    write_table(spark.read.parquet(f"{root.rstrip('/')}/last_plays"), root, "users")
     write_table(time(log), root, "time")
     # The written songs lie in a folder per artist; the catalog gives the same rows without listing them.
     write_table(songplay_rows(log, songs(catalog)), root, "songplays")
+    write_parquet(log.select("log_file").distinct().withColumn("load", F.lit(0)), f"{root.rstrip('/')}/loaded_files")
+    return folder_counts(spark, root)
+
+
+#: Fact ids of the n-th later load start at n times this; a load's own ids stay below it.
+IDS_PER_LOAD = 1 << 50
+
+
+def add_files(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
+    """Add the files of ``log`` that aren't in the lake yet; rows each folder holds afterwards.
+
+    The folders end up as :func:`run` over all files would write them, but for
+    the fact's ids; rows that are there keep theirs. Plays go to the month of
+    their own time. ``songs`` and ``artists`` stay, so ``catalog`` must be the one
+    they were made of. Repeating a load changes nothing, and a load that was
+    stopped is put right by the next one.
+    """
+    at = lambda name: f"{root.rstrip('/')}/{name}"
+    loaded = spark.read.parquet(at("loaded_files"))
+    new_files = cut_lineage(log.select("log_file").distinct().join(loaded, "log_file", "left_anti"))
+    if new_files.isEmpty():
+        return folder_counts(spark, root)
+    load = loaded.agg(F.max("load")).first()[0] + 1
+    # Facts with ids of this load are from an attempt that was stopped.
+    remove_rows(spark, root, "songplays", F.col("songplay_id") >= F.lit(load * IDS_PER_LOAD))
+
+    new = log.join(new_files, "log_file", "left_semi")
+    write_table(songplay_rows(new, songs(catalog)), root, "songplays", "append", load * IDS_PER_LOAD)
+    new_times = time(new).join(read_table(spark, root, "time").select("start_time"), "start_time", "left_anti")
+    write_table(cut_lineage(new_times), root, "time", "append")
+    both = spark.read.parquet(at("last_plays")).unionByName(last_plays(new))
+    latest = last_write_wins(both, ["user_id"], LAST_PLAY, list(LISTENER.values()))
+    write_parquet(cut_lineage(latest), at("last_plays"))
+    write_table(spark.read.parquet(at("last_plays")), root, "users")
+    # The load counts from here on.
+    write_parquet(new_files.withColumn("load", F.lit(load)).coalesce(1), at("loaded_files"), mode="append")
+    return folder_counts(spark, root)
+
+
+def remove_rows(spark: SparkSession, root: str, name: str, gone: Column) -> None:
+    """Remove the rows of a partitioned table for which ``gone`` is true.
+
+    Only partitions that hold such rows are written again, from a copy of what
+    stays in them. No file that held a removed row is left.
+    """
+    path, keys = f"{root.rstrip('/')}/{name}", list(LAYOUT[name])
+    table = read_table(spark, root, name)
+    touched = table.where(gone).select(*keys).distinct().collect()  # some of the months that the lake covers
+    if not touched:
+        return
+    copy = f"{new_run_folder(spark, 'lake-rest')}/{name}"
+    among = reduce(or_, [reduce(and_, [F.col(k).eqNullSafe(F.lit(p[k])) for k in keys]) for p in touched])
+    write_parquet(table.where(among & ~F.coalesce(gone, F.lit(False))), copy, keys)
+    rest = spark.read.schema(SCHEMAS[name]).parquet(copy)
+    rest.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*keys).parquet(path)
+    kept = {tuple(p) for p in rest.select(*keys).distinct().collect()}
+    for p in touched:
+        if tuple(p) not in kept:  # nothing is left here: the partition's files are replaced by an empty one
+            rest.limit(0).drop(*keys).write.mode("overwrite").parquet("/".join([path, *(f"{k}={p[k]}" for k in keys)]))
+
+
+def erase_listeners(spark: SparkSession, root: str, user_ids: Sequence[str]) -> DataFrame:
+    """Remove listeners from the stored lake, other rows staying as they are; rows each folder holds afterwards.
+
+    ``users`` and ``songplays`` hold no row of them afterwards, nor does any file
+    below ``root``. ``time`` stays: it says when songs were played, not by whom.
+    """
+    theirs = F.col("user_id").isin(list(user_ids))
+    remove_rows(spark, root, "songplays", theirs)
+    path = f"{root.rstrip('/')}/last_plays"
+    for name, df in (("last_plays", spark.read.parquet(path)), ("users", read_table(spark, root, "users"))):
+        if not df.where(theirs).isEmpty():
+            write_parquet(cut_lineage(df.where(~F.coalesce(theirs, F.lit(False)))), f"{root.rstrip('/')}/{name}")
     return folder_counts(spark, root)
 
 

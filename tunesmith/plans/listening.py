@@ -276,3 +276,34 @@ SELECT week, COUNT(*) AS free_listeners, CAST(SUM(upgrade) AS BIGINT) AS upgrade
        SUM(upgrade) / COUNT(*) AS rate
 FROM u WHERE free = 1 GROUP BY week
 """
+
+
+def weekly_song_chart(log: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most played songs of each week (from Monday, UTC), and how each did in earlier charts.
+
+    A song is an (artist, song) pair. Ties go by song, then artist. Only the
+    charts, ``k`` rows a week, are followed over time.
+    """
+    played = plays(log, ["song", "artist", "ts"]).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    counted = played.groupBy(week_start(utc_date(F.col("ts"))).alias("week"), "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.col("plays").desc(), "song", "artist"))
+    charts = counted.withColumn("rank", rank).where(F.col("rank") <= k)
+    history = Window.partitionBy("song", "artist").orderBy("week")
+    week_before = F.lag("week").over(history) == F.date_sub("week", 7)
+    return charts.select("week", "rank", "song", "artist", "plays",
+                         F.when(week_before, F.lag("rank").over(history)).alias("previous_rank"),
+                         F.min("rank").over(history).alias("best_rank"),
+                         F.row_number().over(history).alias("weeks_on_chart"))
+
+
+WEEKLY_SONG_CHART_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week, song, artist, COUNT(*) AS plays
+           FROM ({PLAYS_SQL}) p WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY plays DESC, song, artist) AS rank FROM c
+           QUALIFY rank <= 100)
+SELECT week, rank, song, artist, plays,
+       (SELECT b.rank FROM r b WHERE b.song = r.song AND b.artist = r.artist AND b.week = r.week - 7) AS previous_rank,
+       (SELECT MIN(b.rank) FROM r b WHERE b.song = r.song AND b.artist = r.artist AND b.week <= r.week) AS best_rank,
+       (SELECT COUNT(*) FROM r b WHERE b.song = r.song AND b.artist = r.artist AND b.week <= r.week) AS weeks_on_chart
+FROM r
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunesmith.functions.calendar import utc_date
-from tunesmith.functions.text import file_date
+from tunesmith.functions.text import cleaned_name, file_date
 from tunesmith.plans.events import EVENTS_SQL, PLAYS_SQL, events, listener_events, plays
 
 _LISTENER = "userId IS NOT NULL AND userId <> ''"
@@ -85,6 +85,14 @@ WHERE items <> max_item + 1 OR rows <> items
 """
 
 
+def unmatched_keys(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``artist``, ``song`` and ``length`` of plays without a catalog row of that title and exact duration, and their number ``n``."""
+    p = plays(log, ["artist", "song", "length"])
+    per_key = p.groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("n"))
+    pairs = catalog.select(F.col("title").alias("_t"), F.col("duration").alias("_d")).distinct()
+    return per_key.join(pairs, (per_key["song"] == pairs["_t"]) & (per_key["length"] == pairs["_d"]), "left_anti")
+
+
 def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Played (artist, song) pairs the catalog cannot match on title and exact duration.
 
@@ -92,12 +100,7 @@ def unmatched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     with the catalog's distinct (title, duration); ``title_known`` tells
     whether the title exists in the catalog at all.
     """
-    p = plays(log, ["artist", "song", "length"])
-    per_key = p.groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("n"))
-    pairs = catalog.select(F.col("title").alias("_t"), F.col("duration").alias("_d")).distinct()
-    unmatched = per_key.join(pairs, (per_key["song"] == pairs["_t"]) & (per_key["length"] == pairs["_d"]),
-                             "left_anti")
-    counted = unmatched.groupBy("artist", "song").agg(F.sum("n").alias("plays"))
+    counted = unmatched_keys(log, catalog).groupBy("artist", "song").agg(F.sum("n").alias("plays"))
     titles = catalog.select(F.col("title").alias("_title")).distinct().withColumn("_known", F.lit(True))
     flagged = counted.join(titles, counted["song"] == titles["_title"], "left")
     return flagged.select("artist", "song", "plays",
@@ -113,6 +116,32 @@ FROM p GROUP BY artist, song
 """
 
 
+#: Seconds by which a play's length may differ from the catalog's duration.
+NEAR_SECONDS = 1.0
+
+
+def near_catalog_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog row that unmatched plays probably mean: same cleaned title and artist, nearly the same length.
+
+    Durations are binned by twice the tolerance, so a near row is in the play's
+    bin or a neighbouring one, and the join stays an equi-join however many
+    versions of a song the catalog has. The nearest row wins, then the smallest
+    ``song_id``, ``artist_id`` and duration.
+    """
+    width = 2 * NEAR_SECONDS
+    spelled = lambda *columns: [cleaned_name(F.col(c)).alias(f"_{k}") for k, c in enumerate(columns)]
+    missed = unmatched_keys(log, catalog).select("artist", "song", "length", F.col("n").alias("plays"), *spelled("song", "artist"))
+    bins = F.floor(F.col("length") / width)
+    missed = missed.withColumn("_bin", F.explode(F.array(bins - 1, bins, bins + 1)))
+    records = catalog.select("song_id", "artist_id", "duration", *spelled("title", "artist_name"),
+                             F.floor(F.col("duration") / width).alias("_bin")).distinct()
+    apart = F.round(F.abs(F.col("duration") - F.col("length")), 5)
+    near = missed.join(records, ["_0", "_1", "_bin"]).withColumn("_apart", apart).where(F.col("_apart") <= NEAR_SECONDS)
+    best = F.min(F.struct("_apart", "song_id", "artist_id", "duration")).alias("best")
+    return near.groupBy("artist", "song", "length", "plays").agg(best) \
+        .select("artist", "song", "length", "plays", "best.song_id", "best.artist_id", "best.duration")
+
+
 def catalog_conflicts(catalog: DataFrame) -> DataFrame:
     """Song ids with more than one distinct record (nulls equal), with versions and copies."""
     records = catalog.groupBy(*catalog.columns).agg(F.count(F.lit(1)).alias("_n"))

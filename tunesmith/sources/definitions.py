@@ -3,7 +3,7 @@
 A session's catalog may forget its tables when the session ends; their files
 stay. Each change to a table adds an entry below ``table_definitions``, and the
 last entry of a table says how to read it: its number of buckets, or the files
-that make up its current version. A change is visible once its entry is, so a
+that make up its current version and how far a stream has been merged into it. A change is visible once its entry is, so a
 run that stops earlier changes nothing for readers. One run at a time may
 change the tables of a folder.
 """
@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMA = "table string, sequence long, dropped boolean, buckets int, declaration string, files array<string>"
+SCHEMA = "table string, sequence long, dropped boolean, buckets int, declaration string, files array<string>, position long"
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -42,6 +42,7 @@ def record(spark: SparkSession, root: str, entries: dict[str, dict]) -> None:
     """Add an entry for each named table; values that aren't given are null, and ``dropped`` is false."""
     before = current(spark, root)
     number = max((r["sequence"] for r in before.values()), default=0) + 1
-    rows = [(table, number, e.get("dropped", False), e.get("buckets"), e.get("declaration"), e.get("files"))
+    rows = [(table, number, e.get("dropped", False), e.get("buckets"), e.get("declaration"), e.get("files"),
+             e.get("position"))
             for table, e in entries.items()]
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/table_definitions")

@@ -12,7 +12,7 @@ from tunesmith.operators.ids import unique_ids
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                  spread: str = "rows", id_col: str | None = None) -> None:
+                  spread: str = "rows", id_col: str | None = None, first_id: int = 0) -> None:
     """Write ``df`` as Parquet, replacing what ``path`` held when ``mode`` is overwrite.
 
     For partitioned output, ``spread`` says what to balance across tasks:
@@ -25,7 +25,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
       so every folder is written by one task and the folders are shared out
       instead of being coalesced into a single task.
 
-    ``id_col`` adds a column of unique ids. They are given after the shuffle, in
+    ``id_col`` adds a column of unique ids from ``first_id``. They are given after the shuffle, in
     the task that writes the row, so tasks that run again can't repeat one.
     """
     out = df
@@ -35,7 +35,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     elif partition_by:
         out = df.hint("rebalance", *partition_by)
     if id_col:
-        out = unique_ids(out, id_col)
+        out = unique_ids(out, id_col, first_id)
     writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -125,9 +125,6 @@ def append_lake_songplays(stream: DataFrame, songs_table: DataFrame, out: str, c
 
 # ---------------------------------------------------------------- keyed table
 
-MERGED = "merged_batch"
-
-
 def upsert_keyed(stream: DataFrame, store: keyed.KeyedStore, table: keyed.KeyedTable, checkpoint: str) -> None:
     """Upsert the stream's CSV rows into a keyed table (last row per key in file, line order)."""
     spark = stream.sparkSession
@@ -142,16 +139,12 @@ def upsert_keyed(stream: DataFrame, store: keyed.KeyedStore, table: keyed.KeyedT
 
 def merge_batches(spark: SparkSession, batches: str, store: keyed.KeyedStore, table: keyed.KeyedTable) -> None:
     """Merge the stored batches that the keyed table doesn't have yet; it keeps the last one's number."""
-    done = -1
-    if spark.catalog.tableExists(f"{store.namespace}.{table.name}"):
-        kept = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {store.name(table)}").collect()}
-        done = int(kept.get(MERGED, -1))
+    entry = store.entry(spark, table.name)
+    done = -1 if entry is None or entry["position"] is None else entry["position"]
     new = spark.read.parquet(batches).where(F.col("batch_id") > done)
     last = new.agg(F.max("batch_id")).first()[0]
     if last is not None:
-        rows = last_write_wins(new, table.primary_key, keyed.ORDER, table.values)
-        keyed.upsert(spark, rows, store, table)
-        spark.sql(f"ALTER TABLE {store.name(table)} SET TBLPROPERTIES ('{MERGED}' = '{last}')")
+        keyed.upsert(spark, last_write_wins(new, table.primary_key, keyed.ORDER, table.values), store, table, last)
 
 
 # Reference SQL (DuckDB dialect) of the final results, over the view log_events.
