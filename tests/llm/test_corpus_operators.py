@@ -429,3 +429,61 @@ def test_quality_tells_junk_by_its_shape(spark, none):
     model = quality.fit_quality(docs, known.select("doc_id", (1 - F.col("bad")).alias("quality")))
     assert accuracy(quality.score_quality(docs, model), {i: 1 - bad for i, bad in truth.items()}) >= 0.95
     assert quality.score_quality(none, model).count() == 0
+
+
+#: Names that operators give their own columns.
+CLASHES = ["_text", "_copy_text", "_copy_id", "_bad_text", "_toxic_text", "text_key", "text_sha256", "fingerprint", "component_id", "hash", "score"]
+
+
+@pytest.fixture(scope="module")
+def odd_ids(spark):
+    """Rows that share an id or have none, with clashing columns; the first words tell what a row is."""
+    rng = random.Random(12)
+    prose = lambda: " ".join("".join(rng.choices("abcdefghijk", k=6)) for _ in range(3000))
+    near, other, nameless = prose(), prose(), prose()
+    rows = [(1, f"first {near}"), (2, f"near {near}"), (2, f"clean {other}"), (None, f"nameless {nameless}"), (None, f"again {nameless}")]
+    names = ", ".join(f"`{c}` int" for c in CLASHES)
+    return spark.createDataFrame([(*r, *range(len(CLASHES))) for r in rows], f"doc_id long, text string, {names}").checkpoint()
+
+
+def first_words(frame):
+    return sorted(r.text.split()[0] for r in frame.collect())
+
+
+def test_near_copies_are_dropped_by_their_own_text(odd_ids):
+    left = near_dedup.drop_near_copies(odd_ids)
+    found = first_words(left)
+    assert left.columns == odd_ids.columns
+    assert found in (["again", "clean", "first"], ["clean", "first", "nameless"])
+    assert near_dedup.drop_near_copies(odd_ids.limit(0)).count() == 0
+
+
+def test_stages_allow_any_column_name(spark, odd_ids):
+    every = first_words(odd_ids)
+    item = spark.createDataFrame([("q", odd_ids.where("text like 'clean%'").first().text)], "item_id string, text string")
+    assert first_words(decontamination.drop_contaminated(odd_ids, item)) == [w for w in every if w != "clean"]
+    twice = odd_ids.union(odd_ids)
+    left = exact_dedup.drop_exact_copies(twice)
+    assert left.columns == odd_ids.columns and first_words(left) == every
+
+
+def test_toxic_rows_are_dropped_by_their_own_text(spark):
+    """Made-up insults share an id with clean texts or have none."""
+    rng = random.Random(4)
+    prose = lambda *more: " ".join(rng.sample(WORDS * 3 + list(more) * 3, 30) + list(more))
+    rows = [(i, prose("blorftoad") if i % 2 else prose(), 5) for i in range(120)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([*rows, (3, prose(), 6), (None, prose("blorftoad"), 6), (None, prose(), 6), (7, None, 6)],
+                                 "doc_id long, text string, _toxic_text int")
+    left = toxicity.drop_toxic(docs, labels)
+    assert left.columns == docs.columns
+    want = sorted((r.text or "", r._toxic_text) for r in docs.collect() if "blorf" not in (r.text or ""))
+    assert sorted((r.text or "", r._toxic_text) for r in left.collect()) == want
+    assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_passages_of_rows_that_share_an_id(spark):
+    shared = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, f"{shared} one"), (2, "short"), (2, f"a b {shared}"), (2, f"{shared} c")], "doc_id long, text string")
+    found = {(r.doc_id, r.kept_text) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert found == {(1, f"{shared} one"), (2, "short"), (2, "a b"), (2, "c")}

@@ -180,4 +180,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, w
     texts = docs.select(text_key().alias("doc_id"), "text")
     bad = benchmark_hits(texts, benchmark, window).where(contaminated(words_per_hit)) \
         .select(F.col("doc_id").alias("_bad_text"))
-    return docs.join(bad, text_key() == F.col("_bad_text"), "left_anti")
+    return docs.join(bad, text_key(docs["text"]) == bad["_bad_text"], "left_anti")

@@ -59,14 +59,15 @@ def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     share both, and of those of a text that has no ``doc_id`` at all, any one stays.
     """
     groups = exact_groups(docs, keep)
-    copies = groups.where(~F.col("kept")) \
-        .select(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_text"))
-    text = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
-    left = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy_id"]) & (text == F.col("_copy_text")), "left_anti")
-    tied = groups.where("kept and group_size > 1").groupBy(F.col("text_sha256").alias("_tied_text")) \
-        .agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("_tied_text")
+    copies = groups.where(~F.col("kept")).select("doc_id", "text_sha256")
+    # Columns are named through their own table, as those of docs may have any name.
+    text = F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256)
+    left = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]) & (text == copies["text_sha256"]), "left_anti")
+    tied = groups.where("kept and group_size > 1").groupBy("text_sha256") \
+        .agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("text_sha256")
     if not tied.limit(1).count():
         return left
     # Their ids don't tell these rows apart.
-    one = left.join(tied, text == F.col("_tied_text"), "left_semi").withColumn("_text", text).dropDuplicates(["_text"])
-    return left.join(tied, text == F.col("_tied_text"), "left_anti").unionByName(one.drop("_text"))
+    name = "_" * (1 + max(map(len, docs.columns)))  # a column that docs doesn't have
+    one = left.join(tied, text == tied["text_sha256"], "left_semi").withColumn(name, text).dropDuplicates([name]).drop(name)
+    return left.join(tied, text == tied["text_sha256"], "left_anti").unionByName(one)

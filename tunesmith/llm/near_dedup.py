@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunesmith.llm.text import doc_texts, ragged
+from tunesmith.llm.text import doc_texts, ragged, text_key
 from tunesmith.operators.graph import connected_components
 from tunesmith.session import new_run_folder
 
@@ -50,7 +50,7 @@ def simhash(words: list[bytes], width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits as a signed long) of every document.
+    """``doc_id``, ``fingerprint`` (64 bits as a signed long) and ``text_key`` of every document.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower
     case. A text of fewer than ``width`` words is one shingle, one without words
@@ -61,10 +61,10 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
         for batch in batches:
             found = np.array([simhash(text.encode().lower().split(), width)
                               for text in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64)), batch.column("text_key")],
+                                             ["doc_id", "fingerprint", "text_key"])
 
-    return doc_texts(docs).mapInArrow(digest, "doc_id long, fingerprint long")
+    return doc_texts(docs).withColumn("text_key", text_key()).mapInArrow(digest, "doc_id long, fingerprint long, text_key long")
 
 
 def vantage_tree(weights: np.ndarray, shard_rows: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -220,6 +220,13 @@ def fingerprint_links(rows: DataFrame, distance: int = 4) -> DataFrame:
     return routed.repartition("task").sortWithinPartitions("task").mapInArrow(link, "src long, dst long").distinct()
 
 
+def group_fingerprints(nodes: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint`` and the smallest ``node`` that links lead to (``component_id``); ``nodes`` has each fingerprint once."""
+    groups = connected_components(fingerprint_links(nodes, distance))
+    return nodes.join(groups, nodes["node"] == groups["vertex"], "left") \
+        .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+
+
 def near_groups(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """The group of near duplicates of every document.
 
@@ -237,14 +244,25 @@ def near_groups(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame
     found.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")) \
         .write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    groups = connected_components(fingerprint_links(nodes, distance))
-    named = nodes.join(groups, nodes["node"] == groups["vertex"], "left") \
-        .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return found.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return found.join(group_fingerprints(nodes, distance), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document, that of the smallest ``doc_id``, of every group of near duplicates."""
-    others = near_groups(docs, width, distance).where("doc_id != component_id") \
-        .select(F.col("doc_id").alias("_copy_id")).distinct()
-    return docs.join(others, docs["doc_id"] == others["_copy_id"], "left_anti")
+    """``docs`` with one document of every group of near duplicates, that of the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so a document that shares its id with a
+    copy stays. Of a group without any ``doc_id`` one text stays. Rows that are
+    alike in id and text stay together; :mod:`exact_dedup` leaves one of them.
+    """
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "near-copies")
+    fingerprints(docs, width).write.parquet(f"{folder}/documents")
+    found = spark.read.parquet(f"{folder}/documents")
+    found.groupBy("fingerprint").agg(F.min("fingerprint").alias("node")).write.parquet(f"{folder}/nodes")
+    groups = found.join(group_fingerprints(spark.read.parquet(f"{folder}/nodes"), distance), "fingerprint")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    groups.select("component_id", row.alias("row")).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    stay = groups.groupBy("component_id").agg(F.min("row").alias("stays"))
+    copies = groups.join(stay, "component_id").where(~F.col("row").eqNullSafe(F.col("stays"))).select("row.doc_id", "row.text_key").distinct()
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]) & (text_key(docs["text"]) == copies["text_key"]), "left_anti")

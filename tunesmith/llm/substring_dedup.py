@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunesmith.llm.hash_filter import HashFilter, build_filter
-from tunesmith.llm.text import doc_texts, find_words, span_hashes, text_slices, word_hashes
+from tunesmith.llm.text import doc_texts, find_words, span_hashes, text_key, text_slices, word_hashes
 from tunesmith.session import new_run_folder
 
 
@@ -80,7 +80,7 @@ def anchored_windows(texts: DataFrame, shared: DataFrame, block: int, window: in
     """The ``window``-word sequences that may occur elsewhere.
 
     All of the document's own blocks in such a sequence are shared, and so is
-    the other document's block in it. Returns ``doc_id``, ``start`` (the position
+    the other document's block in it. Returns ``doc_id``, ``text_key``, ``start`` (the position
     of its first word), ``more`` (how many equal sequences follow at the next
     positions, as in a run of one repeated word) and ``hash``.
     """
@@ -102,17 +102,18 @@ def anchored_windows(texts: DataFrame, shared: DataFrame, block: int, window: in
             new[1:] = (np.diff(at) > 1) | (found[1:] != found[:-1]) | (row[1:] != row[:-1])
             last = np.append(new[1:], True)[:len(at)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(row[new])), pa.array((at - first[row])[new].astype(np.int32)),
+                [*(rows.column(c).take(pa.array(row[new])) for c in ("doc_id", "text_key")), pa.array((at - first[row])[new].astype(np.int32)),
                  pa.array((at[last] - at[new]).astype(np.int32)), pa.array(found[new].view(np.int64))],
-                ["doc_id", "start", "more", "hash"])
+                ["doc_id", "text_key", "start", "more", "hash"])
 
-    return texts.mapInArrow(find, "doc_id long, start int, more int, hash long")
+    return texts.withColumn("text_key", text_key()) \
+        .mapInArrow(find, "doc_id long, text_key long, start int, more int, hash long")
 
 
 def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Where documents repeat a sequence of ``window`` words that starts in a document of smaller ``doc_id``.
 
-    Returns ``doc_id`` and ``passages``: word positions ``start`` and ``stop``
+    Returns ``doc_id``, ``text_key`` and ``passages``: word positions ``start`` and ``stop``
     (exclusive), which may overlap, for the documents that have any.
     """
     texts, block = doc_texts(docs).where("doc_id is not null"), window // 2
@@ -125,7 +126,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     firsts = found.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
         .where("first_id < last_id").select("hash", "first_id")
     return found.join(firsts, "hash").where("doc_id > first_id") \
-        .groupBy("doc_id").agg(F.collect_list(F.struct(
+        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
             "start", (F.col("start") + F.col("more") + F.lit(window)).alias("stop"))).alias("passages"))
 
 
@@ -135,7 +136,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Words are runs of characters other than ASCII white space. Returns
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` (the words that
     stay, joined by a space). A null, empty or shorter text loses nothing, nor
-    does a row without ``doc_id``; rows that share a ``doc_id`` should be equal.
+    does a row without ``doc_id``. Rows that share a ``doc_id`` are each cut by
+    their own text; none of them is earlier than the others.
     """
 
     def cut(batches):
@@ -157,6 +159,6 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                                               pa.array(kept, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return doc_texts(docs).join(repeated_passages(docs, window), "doc_id", "left") \
+    return doc_texts(docs).withColumn("text_key", text_key()).join(repeated_passages(docs, window), ["doc_id", "text_key"], "left") \
         .select("doc_id", "text", "passages") \
         .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")

@@ -25,12 +25,13 @@ def doc_texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
-def text_key() -> Column:
+def text_key(text: Column | None = None) -> Column:
     """64 bits that stand for a row's text, to join on what was found out about the text alone.
 
-    Unlike ``doc_id`` it is never null, and rows that share it have the same text.
+    Unlike ``doc_id`` it is never null. Among n different texts, two share a key with a chance of
+    about n^2 / 2^65, so results that must be exact join on ``doc_id`` or the text's hash as well.
     """
-    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.xxhash64(F.coalesce((F.col("text") if text is None else text).cast("string"), F.lit("")))
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:

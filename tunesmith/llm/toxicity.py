@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunesmith.llm.labelled import class_weights, fit_line, labelled_sample, sigmoid
-from tunesmith.llm.text import BYTE_VALUES, LOWER, NOT_SPACE, byte_set, doc_texts, listed_slices, ragged, text_key, text_slices
+from tunesmith.llm.text import BYTE_VALUES, LOWER, NOT_SPACE, byte_set, doc_texts, listed_slices, ragged, text_slices
 
 #: n-gram lengths in bytes, edges included, and the number of vectors that they share.
 SIZES, BUCKETS_LOG2 = (4, 5, 6), 18
@@ -183,8 +183,16 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose text has a score of at least ``threshold``, whatever their ``doc_id``."""
-    texts = docs.select(text_key().alias("doc_id"), "text")
-    toxic = score_toxicity(texts, fit_toxicity(docs, labels)).where(F.col("score") >= threshold) \
-        .select(F.col("doc_id").alias("_toxic_text"))
-    return docs.join(toxic, text_key() == F.col("_toxic_text"), "left_anti")
+    """``docs`` without the rows whose text has a score of at least ``threshold``.
+
+    Rows are scored and left out in one pass, each by its own text: ids may be
+    missing or shared, and further columns may have any name.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(fit_toxicity(docs, labels)))
+
+    def keep(batches):
+        grams, slope, offset = shared.value
+        for rows, data, offsets in text_slices(batches):
+            yield rows.filter(pa.array(sigmoid(slope * worst_words(grams, data, offsets) + offset) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
