@@ -3,6 +3,8 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from tunesmith.schemas import CSV_EVENT_FIELDS
 from tunesmith.sources.csv_events import csv_event_scan, read_event_csv_files
 from tunesmith.sources.json_logs import read_log_events, read_log_lines
@@ -49,3 +51,17 @@ def test_json_log_files_keep_file_and_line(spark, scratch):
     assert [r.line_no for r in lines] == [1, 2, 3] and lines[1].line == ""
     parsed = {r.line_no: r for r in read_log_events(spark, f"{scratch}/log").collect()}
     assert parsed[1].artist == "A" and parsed[1].sessionId == 3 and parsed[3].page == "Home"
+
+
+def test_a_large_file_is_numbered_by_several_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/log a+b/x", exist_ok=True)
+    for name, count in (("x/big.json", 5000), ("small.json", 3)):
+        open(f"{scratch}/log a+b/{name}", "w", newline="").write("".join(f"{name} {n}\r\n" for n in range(1, count + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = read_log_lines(spark, f"{scratch}/log a+b")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 3
+        found = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(found) == 5003 and all(r.line == f"{r.log_file} {r.line_no}\r" for r in found)

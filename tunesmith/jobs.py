@@ -19,7 +19,7 @@ from tunesmith.plans import estimates, graphs, keyed, lake, listening, models, q
 from tunesmith.plans import warehouse as wh
 from tunesmith.session import cut_lineage, new_run_folder
 from tunesmith.schemas import PLAY_EXTRACT_FIELDS
-from tunesmith.sources import csv_events, tables
+from tunesmith.sources import catalog, csv_events, json_logs, tables
 from tunesmith.sources.sinks import write_parquet
 
 
@@ -107,6 +107,20 @@ def warehouse_etl(spark: SparkSession, base_dir: str, runs: int = 1, namespace:
     return counts
 
 
+def warehouse_load_files(spark: SparkSession, logs: str, songs: str, jsonpaths: str, namespace: str | None = None,
+                         root: str | None = None) -> DataFrame:
+    """The warehouse from folders of JSON log and song files and a JSON-paths file; rows per table."""
+    staged = wh.stage(json_logs.read_log_lines(spark, logs), json_logs.read_jsonpaths_file(spark, jsonpaths),
+                      catalog.read_song_files(spark, songs))
+    return wh.load(spark, staged, _target(spark, "warehouse", namespace, root))
+
+
+def keyed_load_files(spark: SparkSession, folder: str, namespace: str | None = None, root: str | None = None) -> DataFrame:
+    """The keyed tables from a folder of daily event CSV files; rows per table."""
+    store, extract = _keyed_store(spark, namespace, root)
+    return keyed.run_etl(spark, csv_events.read_event_csv_files(spark, folder), store, f"{extract}/play_extract_csv")
+
+
 def warehouse_append(spark: SparkSession, base_dir: str, namespace: str, root: str | None = None) -> DataFrame:
     """Append the log lines of ``base_dir`` to the warehouse in ``namespace``; rows per table afterwards."""
     return wh.append(spark, _staged(spark, base_dir), _target(spark, "warehouse", namespace, root))

@@ -9,12 +9,13 @@ the input order that later upserts follow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunesmith.functions.casts import blank_to_null, strict_decimal_long, strict_double, strict_int
 from tunesmith.schemas import CSV_EVENT_FIELDS, PLAY_EXTRACT, PLAY_EXTRACT_FIELDS
+from tunesmith.sources.line_numbers import with_line_numbers
 
 # Options that read and write CSV text unchanged: RFC-4180 quoting with a
 # doubled quote inside a field, no trimming, and "" kept as the empty string.
@@ -34,24 +35,16 @@ def read_event_csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv
 
     Files in all subfolders are read (``recursiveFileLookup``); headers are
     kept as line 1 of their file so that :func:`csv_event_scan` treats every
-    source alike. ``line_no`` is recovered from each file's split offset and
-    the row order inside the split.
+    source alike. ``file_name`` is the path below ``folder``, and ``line_no`` the
+    row's place in its file. A quoted field may hold line breaks, so one task
+    reads a file.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in CSV_EVENT_FIELDS])
     opts = dict(QUOTED_CSV_OPTIONS, header="false")
     raw = spark.read.options(**opts).option("recursiveFileLookup", "true") \
         .option("pathGlobFilter", pattern).schema(schema).csv(folder)
-    raw = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *CSV_EVENT_FIELDS,
-    )
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    rows = raw.withColumn("line_no", F.row_number().over(w).cast("long"))
-    rows = rows.select("file_name", "line_no",
-                       *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_EVENT_FIELDS])
-    return rows
+    rows = with_line_numbers(raw, folder, "file_name", "line_no")
+    return rows.select("file_name", "line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_EVENT_FIELDS])
 
 
 def data_lines(rows: DataFrame) -> DataFrame:

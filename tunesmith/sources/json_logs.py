@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunesmith.functions.calendar import epoch_ms_to_timestamp
 from tunesmith.functions.casts import lenient_double, lenient_int, lenient_long, utf8_longer_than
 from tunesmith.schemas import LOG_EVENTS, STAGING_EVENTS, TableSpec
+from tunesmith.sources.line_numbers import with_line_numbers
 
 _TOP_LEVEL = re.compile(r"^\$\.([A-Za-z_][A-Za-z0-9_]*)$|^\$\['([^']+)'\]$")
 
@@ -127,16 +128,18 @@ def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*.json") ->
     """Raw log lines of every JSON file below ``folder`` as ``(log_file, line_no, line)``.
 
     Blank and malformed lines are kept, so the staging load can reject them
-    with a reason. ``line_no`` is recovered from each file's split offset and
-    the row order inside the split.
+    with a reason. Lines end at line feeds only. ``log_file`` is the path below
+    ``folder``, and ``line_no`` the line's place in its file, from 1.
     """
     raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern) \
-        .option("wholetext", "false").text(folder)
-    raw = raw.select(F.col("_metadata.file_path").alias("log_file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-    w = Window.partitionBy("log_file").orderBy("_block", "_pos")
-    return raw.select("log_file", F.row_number().over(w).cast("long").alias("line_no"), "line")
+        .option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+    return with_line_numbers(raw, folder, "log_file", "line_no")
+
+
+def read_jsonpaths_file(spark: SparkSession, path: str) -> DataFrame:
+    """The staging columns' JSON paths (``position``, ``path``) from a file ``{"jsonpaths": [...]}``."""
+    found = spark.read.schema("jsonpaths array<string>").option("multiLine", "true").json(path)
+    return found.select(F.posexplode("jsonpaths").alias("position", "path"))
 
 
 def parse_log_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
