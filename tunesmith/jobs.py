@@ -122,7 +122,12 @@ def keyed_load_files(spark: SparkSession, folder: str, namespace: str | None = N
 
 
 def warehouse_append(spark: SparkSession, base_dir: str, namespace: str, root: str | None = None) -> DataFrame:
-    """Append the log lines of ``base_dir`` to the warehouse in ``namespace``; rows per table afterwards."""
+    """Append the log lines of ``base_dir`` to the warehouse in ``namespace``; rows per table afterwards.
+
+    A session that doesn't know the namespace needs its folder, ``root``.
+    """
+    if not root and not spark.catalog.databaseExists(namespace):
+        raise ValueError(f"no warehouse {namespace} in this session; give the folder that it is stored in")
     return wh.append(spark, _staged(spark, base_dir), _target(spark, "warehouse", namespace, root))
 
 
