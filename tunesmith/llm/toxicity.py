@@ -20,7 +20,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tunesmith.llm.labelled import class_weights, fit_line, labelled_sample, sigmoid
 from tunesmith.llm.text import BYTE_VALUES, LOWER, NOT_SPACE, byte_set, doc_texts, listed_slices, ragged, text_slices
