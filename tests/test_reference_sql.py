@@ -24,6 +24,9 @@ CASES = [
     (jobs.upgrade_conversion, listening.UPGRADE_CONVERSION_SQL, None),
     (jobs.keyed_table_from_declaration, keyed.LISTENERS_PER_LOCATION_SQL, None),
     (jobs.weekly_song_chart, listening.WEEKLY_SONG_CHART_SQL, None),
+    (jobs.dashboard_cube, listening.DASHBOARD_CUBE_SQL, None),
+    (jobs.peak_concurrent_plays, listening.PEAK_CONCURRENT_PLAYS_SQL, None),
+    (jobs.artist_royalty_statement, lake.ARTIST_ROYALTY_STATEMENT_SQL, None),
     (jobs.duplicate_log_rows, quality.DUPLICATE_LOG_ROWS_SQL, None),
     (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL, None),
     (jobs.page_status_counts, quality.PAGE_STATUS_COUNTS_SQL, None),

@@ -19,7 +19,7 @@ from tunesmith.plans import estimates, graphs, keyed, lake, listening, models, q
 from tunesmith.plans import warehouse as wh
 from tunesmith.session import cut_lineage, new_run_folder
 from tunesmith.schemas import PLAY_EXTRACT_FIELDS
-from tunesmith.sources import catalog, csv_events, json_logs, tables
+from tunesmith.sources import catalog, csv_events, json_fields, json_logs, tables
 from tunesmith.sources.sinks import write_parquet
 
 
@@ -450,6 +450,11 @@ def play_trends(spark: SparkSession, base_dir: str, period: str = "week", by: st
     return reports.play_trends(_lake_fact(spark, base_dir), period, by)
 
 
+def artist_royalty_statement(spark: SparkSession, base_dir: str, pool: str = "100000.00") -> DataFrame:
+    log, catalog = _lake_inputs(spark, base_dir)
+    return reports.artist_royalty_statement(lake.songplays(log, lake.songs(catalog)), lake.artists(catalog), pool)
+
+
 # ---------------------------------------------------------------- listening behaviour
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -534,6 +539,19 @@ def weekly_song_chart(spark: SparkSession, base_dir: str, k: int = 100) -> DataF
     return listening.weekly_song_chart(_log(spark, base_dir), k)
 
 
+def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.dashboard_cube(_log(spark, base_dir))
+
+
+def peak_concurrent_plays(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listening.peak_concurrent_plays(_log(spark, base_dir))
+
+
+def log_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return json_fields.schema_drift(tables.log_json_lines(spark, base_dir),
+                                    json_logs.jsonpaths_list(tables.log_jsonpaths(spark, base_dir)))
+
+
 def catalog_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.catalog_conflicts(tables.song_catalog(spark, base_dir))
 

@@ -292,6 +292,15 @@ LEFT JOIN lake_songs USING (song_id)"""
 PLAY_TRENDS_SQL = f"""{_LAKE}
 SELECT CAST(date_trunc('week', start_time) AS DATE) AS period_start, artist_id AS group_value, COUNT(*) AS plays
 FROM lake_fact GROUP BY 1, 2"""
+ARTIST_ROYALTY_STATEMENT_SQL = f"""{_LAKE},
+n AS (SELECT year, month, artist_id, COUNT(*) AS plays FROM lake_fact WHERE artist_id IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, CAST(10000000 AS HUGEINT) * plays AS part, SUM(plays) OVER (PARTITION BY year, month) AS total FROM n),
+w AS (SELECT *, part // total AS whole, part % total AS cut FROM s),
+r AS (SELECT *, 10000000 - SUM(whole) OVER (PARTITION BY year, month) AS left_over,
+             row_number() OVER (PARTITION BY year, month ORDER BY cut DESC, artist_id) AS place FROM w)
+SELECT year, month, artist_id, name, plays,
+       CAST((whole + CASE WHEN place <= left_over THEN 1 ELSE 0 END) / 100 AS DECIMAL(18,2)) AS amount
+FROM r LEFT JOIN lake_artists USING (artist_id)"""
 LAKE_ROW_COUNTS_SQL = f"""{_LAKE}
 SELECT 'songs' AS table_name, COUNT(*) AS row_count FROM lake_songs
 UNION ALL SELECT 'artists', COUNT(*) FROM lake_artists

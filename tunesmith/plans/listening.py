@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunesmith.functions.calendar import epoch_ms_to_timestamp, utc_date, utc_hour, week_start
+from tunesmith.functions.calendar import MS_PER_HOUR, epoch_ms_to_timestamp, utc_date, utc_hour, week_start
 from tunesmith.functions.text import platform, state_codes
 from tunesmith.operators.timeline import running_count, time_bucket, with_previous
 from tunesmith.operators.topk import top_k_per_group
@@ -307,3 +307,76 @@ SELECT week, rank, song, artist, plays,
        (SELECT COUNT(*) FROM r b WHERE b.song = r.song AND b.artist = r.artist AND b.week <= r.week) AS weeks_on_chart
 FROM r
 """
+
+
+CUBE = ["week", "artist", "level"]
+
+
+def dashboard_cube(log: DataFrame) -> DataFrame:
+    """Plays, listeners and seconds for every combination of week (from Monday, UTC), artist and level.
+
+    ``detail`` names the columns a row is for, such as ``week+level``; the
+    others are null there. ``all`` is the row over all plays. Plays are first added up per
+    listener, so the eight groupings multiply those rows and not the log.
+    """
+    played = plays(log, ["ts", "artist", "level", "userId", "length"])
+    week = week_start(utc_date(F.col("ts"))).alias("week")
+    per_listener = played.groupBy(week, "artist", "level", "userId") \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("s"))
+    subsets = [[c for k, c in enumerate(CUBE) if i >> k & 1] for i in range(1 << len(CUBE))]
+    used = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    totals = per_listener.groupingSets([[*s, "userId"] for s in subsets], *CUBE, "userId") \
+        .agg(used.alias("detail"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    return totals.groupBy(F.when(F.col("detail") == "", "all").otherwise(F.col("detail")).alias("detail"), *CUBE).agg(
+        F.sum("n").alias("plays"), F.count(F.when(is_listener(), 1)).alias("listeners"),
+        F.coalesce(F.sum("s"), F.lit(0.0)).alias("seconds"))
+
+
+DASHBOARD_CUBE_SQL = f"""
+WITH p AS (SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week, artist, level, userId, length
+           FROM ({PLAYS_SQL}) x)
+SELECT CASE GROUPING(week, artist, level) WHEN 0 THEN 'week+artist+level' WHEN 1 THEN 'week+artist' WHEN 2 THEN 'week+level'
+            WHEN 3 THEN 'week' WHEN 4 THEN 'artist+level' WHEN 5 THEN 'artist' WHEN 6 THEN 'level' ELSE 'all' END AS detail,
+       week, artist, level, COUNT(*) AS plays, COUNT(DISTINCT CASE WHEN {_LISTENER} THEN userId END) AS listeners,
+       COALESCE(SUM(length), 0) AS seconds
+FROM p GROUP BY CUBE (week, artist, level) HAVING COUNT(*) > 0
+"""
+
+
+def peak_concurrent_plays(log: DataFrame) -> DataFrame:
+    """For each UTC hour in which a play starts: the most plays running at one moment, and when that was first.
+
+    A play runs from its start until its length, in whole milliseconds, is
+    over. Starts and ends are added up per millisecond before they are put in order, so an
+    hour's window is bounded by the clock, however many plays it has.
+    """
+    millis = F.floor(F.col("length").try_cast("decimal(20,5)") * 1000).cast("long")
+    runs = plays(log, ["ts", "length"]).select("ts", millis.alias("ms")).where(F.col("ms") >= 1)
+    # The first moment of an hour counts too: plays that began earlier may be most then.
+    moment = lambda at, change, starts: F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
+    moments = runs.select(F.inline(F.array(
+        moment(F.col("ts"), 1, 1), moment(F.col("ts") + F.col("ms"), -1, 0),
+        moment(F.floor(F.col("ts") / MS_PER_HOUR) * MS_PER_HOUR, 0, 0))))
+    changes = moments.groupBy("at").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))\
+        .withColumn("h", F.floor(F.col("at") / MS_PER_HOUR))
+    # One row an hour: how many plays run when it begins.
+    earlier = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy("h").agg(F.sum("change").alias("change")) \
+        .select("h", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("h").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.withColumn("running", F.sum("change").over(within)).groupBy("h").agg(
+        F.sum("starts").alias("starts"), F.max(F.struct("running", (-F.col("at")).alias("before"))).alias("peak"))
+    return running.where(F.col("starts") > 0).join(carried, "h").select(
+        epoch_ms_to_timestamp(F.col("h") * MS_PER_HOUR).alias("hour"), "starts",
+        (F.col("peak.running") + F.col("carried")).alias("peak"), epoch_ms_to_timestamp(-F.col("peak.before")).alias("peak_at"))
+
+
+PEAK_CONCURRENT_PLAYS_SQL = f"""
+WITH p AS (SELECT ts AS a, ts + CAST(floor(CAST(length AS DECIMAL(18,5)) * 1000) AS BIGINT) AS b FROM ({PLAYS_SQL}) x
+           WHERE CAST(length AS DECIMAL(18,5)) >= 0.001),
+     h AS (SELECT a // 3600000 AS h, COUNT(*) AS starts FROM p GROUP BY 1),
+     m AS (SELECT a AS t FROM p UNION SELECT h * 3600000 FROM h),
+     r AS (SELECT t, COUNT(p.a) AS n FROM m LEFT JOIN p ON p.a <= t AND p.b > t GROUP BY t)
+SELECT make_timestamp(h * 3600000000) AS hour, starts, n AS peak, make_timestamp(t * 1000) AS peak_at
+FROM h JOIN r ON t // 3600000 = h QUALIFY row_number() OVER (PARTITION BY h ORDER BY n DESC, t) = 1
+"""

@@ -10,6 +10,7 @@ bounds the ``year`` and ``month`` partitions so only those folders are read.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,3 +62,28 @@ def play_trends(fact: DataFrame, period: str = "week", by: str = "user_id") -> D
     return fact.groupBy(period_start(F.col("start_time"), period).alias("period_start"),
                         F.col(by).cast("string").alias("group_value")) \
         .agg(F.count(F.lit(1)).alias("plays"))
+
+
+def artist_royalty_statement(fact: DataFrame, artists: DataFrame, pool: str | Decimal = "100000.00") -> DataFrame:
+    """Each month's ``pool`` split among the artists played in it, by their fact rows.
+
+    Parts are cut to whole cents. The cents left over go, one each, to the
+    artists who lost most by that, ties by id, so that a month's amounts add
+    up to the pool. Amounts are decimals throughout. A month's window
+    holds one row an artist, not their plays.
+    """
+    cents = int(Decimal(pool) * 100)
+    if cents < 0 or cents != Decimal(pool) * 100:
+        raise ValueError(f"the pool must be an amount with two decimals, not {pool!r}")
+    month = Window.partitionBy("year", "month")
+    counted = fact.where(F.col("artist_id").isNotNull()).groupBy("year", "month", "artist_id") \
+        .agg(F.count(F.lit(1)).alias("plays"))
+    share = counted.withColumn("all_plays", F.sum("plays").over(month)) \
+        .withColumn("part", F.lit(cents).cast("decimal(19,0)") * F.col("plays").cast("decimal(19,0)")) \
+        .withColumns({"whole": F.expr("part div all_plays"), "cut": F.expr("part % all_plays")})
+    left_over = F.lit(cents) - F.sum("whole").over(month)
+    place = F.row_number().over(month.orderBy(F.col("cut").desc(), "artist_id"))
+    paid = share.withColumn("cents", F.col("whole") + (place <= left_over).cast("long"))
+    return paid.join(artists.select("artist_id", "name"), "artist_id", "left").select(
+        "year", "month", "artist_id", "name", "plays",
+        (F.col("cents").cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)").alias("amount"))
