@@ -13,7 +13,7 @@ from tests.support import data_dir
 from tunesmith import jobs
 from tunesmith.plans import lake, quality
 from tunesmith.plans import warehouse as wh
-from tunesmith.sources import tables
+from tunesmith.sources import partitions, tables
 
 CUT = "log-data/2018/12/"
 
@@ -146,3 +146,67 @@ def test_near_catalog_matches(spark):
             want.append((artist, song, length, 1, *min(near)[1:]))
     assert len(want) == 4
     assert sorted(map(tuple, quality.near_catalog_matches(log, catalog).collect())) == sorted(want)
+
+
+def test_songs_that_come_later(spark, scratch):
+    base = data_dir("sf0.001")
+    log, catalog = tables.log_events(spark, base), tables.song_catalog(spark, base)
+    played = lake.songplay_rows(log, lake.songs(catalog)).where("song_id IS NOT NULL")
+    # Made up for the test: a known song's record with a title that is chosen first, so its plays lose their match.
+    known = played.where("song_id < 'SOI'").orderBy("song_id").first().song_id
+    other = catalog.where(F.col("song_id") == known).limit(1).withColumn("title", F.lit(" another title"))
+    early = catalog.where("song_id < 'SOI'")
+    for late in (catalog.where("song_id >= 'SOI'"), other):
+        root, whole = f"{scratch}/{late is other}", f"{scratch}/{late is other}-whole"
+        lake.run(spark, log, early, root)
+        first, before = lake.read_table(spark, root, "songplays").collect(), files(f"{root}/songplays")
+        lake.add_songs(spark, log, late, root)
+        lake.run(spark, log, early.unionByName(late), whole)
+        for name in lake.LAYOUT:
+            assert rows(lake.read_table(spark, root, name), "songplay_id") == rows(lake.read_table(spark, whole, name), "songplay_id")
+        facts, after = lake.read_table(spark, root, "songplays").collect(), files(f"{root}/songplays")
+        assert after != before and len({r.songplay_id for r in facts}) == len(facts)
+        assert {r for r in first if r.song_id and (late is not other or r.song_id != known)} <= set(facts)
+        lake.add_songs(spark, log, late, root)
+        assert files(f"{root}/songplays") == after
+
+
+def test_later_songs_do_not_bring_erased_listeners_back(spark, scratch):
+    base = data_dir("sf0.001")
+    log, catalog = tables.log_events(spark, base), tables.song_catalog(spark, base)
+    lake.run(spark, log, catalog.where("song_id < 'SOI'"), scratch)
+    someone = log.where("page = 'NextSong' AND userId != ''").first().userId
+    lake.erase_listeners(spark, scratch, [someone])
+    lake.add_songs(spark, log, catalog.where("song_id >= 'SOI'"), scratch)
+    assert rows(lake.read_table(spark, scratch, "songplays"), "songplay_id") == rows(
+        lake.songplays(log.where(F.col("userId") != someone), lake.songs(catalog)), "songplay_id")
+
+
+def test_merging_small_files(spark, scratch, monkeypatch):
+    log = tables.log_events(spark, data_dir("sf0.001"))
+    fact = lake.songplays(log, lake.songs(tables.song_catalog(spark, data_dir("sf0.001"))))
+    fact.repartition(6).write.partitionBy("year", "month").parquet(f"{scratch}/songplays")
+    lone = fact.limit(5).withColumn("year", F.lit(2001))
+    lone.coalesce(1).write.mode("append").partitionBy("year", "month").parquet(f"{scratch}/songplays")
+    want, before = rows(lake.read_table(spark, scratch, "songplays")), files(f"{scratch}/songplays")
+    size = sum(os.stat(f).st_size for f in before if "year=2018/month=11/" in f)
+
+    # The run stops while the partitions are being replaced: a month is gone, and the next run brings it back.
+    def stop(*_):
+        for f in before:
+            if "year=2018/month=11/" in f:
+                os.rename(f, f"{scratch}/{os.path.basename(f)}.away")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(partitions, "_replace", stop)
+        with pytest.raises(KeyboardInterrupt):
+            lake.compact(spark, scratch, target_bytes=size // 2 + 1)
+    assert rows(lake.read_table(spark, scratch, "songplays")) != want
+    lake.compact(spark, scratch, target_bytes=size // 2 + 1)
+    assert rows(lake.read_table(spark, scratch, "songplays")) == want
+    after = files(f"{scratch}/songplays")
+    assert 1 <= len([f for f in after if "year=2018/month=11/" in f]) <= 2
+    assert all(after.get(f) == t for f, t in before.items() if "year=2001" in f)
+    assert all(r.files_after == 1 for r in lake.compact(spark, scratch, target_bytes=10**9).collect())
+    assert rows(lake.read_table(spark, scratch, "songplays")) == want

@@ -296,6 +296,18 @@ def lake_erase_listeners(spark: SparkSession, base_dir: str, root: str | None =
     return _before_and_after(before, lake.erase_listeners(spark, root, user_ids))
 
 
+def lake_add_songs(spark: SparkSession, base_dir: str, root: str | None = None, cut: str = "SOI") -> DataFrame:
+    """Build the lake from the songs with ids before ``cut``, then add the others; facts per month after either load."""
+    log, catalog = _lake_inputs(spark, base_dir)
+    root = root or new_run_folder(spark, "lake")
+    count = lambda when: lake.read_table(spark, root, "songplays").groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias(f"rows_{when}"), F.count(F.when(F.col("song_id").isNull(), 1)).alias(f"unmatched_{when}"))
+    lake.run(spark, log, catalog.where(F.col("song_id") < F.lit(cut)), root)
+    before = cut_lineage(count("before"))
+    lake.add_songs(spark, log, catalog.where(F.col("song_id") >= F.lit(cut)), root)
+    return before.join(count("after"), ["year", "month"])
+
+
 def _lake_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     log, catalog = _lake_inputs(spark, base_dir)
     return lake.songplays(log, lake.songs(catalog))

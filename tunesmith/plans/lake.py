@@ -14,11 +14,11 @@ It differs from the warehouse on purpose:
 and month) and songplays (by year and month), each replacing its folder, and
 reads songs back from disk for the fact, so the fact matches what readers of the folder see.
 
-``add_files`` adds later log files to these folders, and ``erase_listeners``
-removes listeners from them; both leave partitions that they don't concern as
-they are. Two more folders tell a later load what it can't see in the tables:
-``last_plays`` has the position in the log of each listener's latest play, and
-``loaded_files`` the log files that are in.
+``add_files`` adds later log files to these folders, ``add_songs`` later song
+records, ``erase_listeners`` removes listeners, and ``compact`` merges small files. All leave partitions that
+they don't concern as they are. Three more folders tell them what they can't see in the tables:
+``last_plays`` has the position in the log of each listener's latest play,
+``loaded_files`` the log files that are in, and ``rewrites`` which partitions are being replaced.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from tunesmith.operators.ids import unique_ids
 from tunesmith.plans.events import is_play
 from tunesmith.schemas import LAKE_ARTISTS, LAKE_SONGPLAYS, LAKE_SONGS, LAKE_TIME, LAKE_USERS
 from tunesmith.session import cut_lineage, new_run_folder
+from tunesmith.sources.partitions import TARGET_BYTES, files_for, finish_rewrites, forget_rewrites, partition_files, replace_partitions
 from tunesmith.sources.sinks import write_parquet
 
 LAYOUT = {
@@ -144,6 +145,7 @@ def run(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> D
     run leaves exactly one clean run's rows: partial files and stale
     partitions of the stopped run are removed with the folder's old content.
     """
+    forget_rewrites(spark, root)
     write_table(songs(catalog), root, "songs")
     write_table(artists(catalog), root, "artists")
     write_parquet(last_plays(log), f"{root.rstrip('/')}/last_plays")
@@ -168,6 +170,7 @@ def add_files(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str
     they were made of. Repeating a load changes nothing, and a load that was
     stopped is put right by the next one.
     """
+    finish_rewrites(spark, root, SCHEMAS)
     at = lambda name: f"{root.rstrip('/')}/{name}"
     loaded = spark.read.parquet(at("loaded_files"))
     new_files = cut_lineage(log.select("log_file").distinct().join(loaded, "log_file", "left_anti"))
@@ -190,27 +193,112 @@ def add_files(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str
     return folder_counts(spark, root)
 
 
+def _among(keys: Sequence[str], partitions: Sequence[Sequence]) -> Column:
+    """Whether a row is in one of the given partitions."""
+    return reduce(or_, [reduce(and_, [F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(keys, p)]) for p in partitions], F.lit(False))
+
+
+def _replace(spark: SparkSession, root: str, name: str, copy: str, partitions: Sequence[tuple],
+             target_bytes: int = TARGET_BYTES) -> None:
+    """Put the content of ``copy`` in the place of partitions of a table, in files of about ``target_bytes``."""
+    path, keys = f"{root.rstrip('/')}/{name}", LAYOUT[name]
+    sizes = partition_files(spark, path, keys).where(_among(keys, partitions)).select(*keys, files_for(F.col("bytes"), target_bytes))
+    files = dict.fromkeys(partitions, 1) | {tuple(r)[:-1]: r[-1] for r in sizes.collect()}
+    replace_partitions(spark, root, name, SCHEMAS[name], keys, copy, files)
+
+
 def remove_rows(spark: SparkSession, root: str, name: str, gone: Column) -> None:
     """Remove the rows of a partitioned table for which ``gone`` is true.
 
     Only partitions that hold such rows are written again, from a copy of what
     stays in them. No file that held a removed row is left.
     """
-    path, keys = f"{root.rstrip('/')}/{name}", list(LAYOUT[name])
-    table = read_table(spark, root, name)
-    touched = table.where(gone).select(*keys).distinct().collect()  # some of the months that the lake covers
-    if not touched:
+    keys, table = LAYOUT[name], read_table(spark, root, name)
+    touched = [tuple(r) for r in table.where(gone).select(*keys).distinct().collect()]  # some of the months that the lake covers
+    if touched:
+        copy = new_run_folder(spark, "lake-rest")
+        write_parquet(table.where(_among(keys, touched) & ~F.coalesce(gone, F.lit(False))), copy, keys)
+        _replace(spark, root, name, copy, touched)
+
+
+def compact(spark: SparkSession, root: str, name: str = "songplays", target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files that appends leave in a partitioned table; files and rows of each partition.
+
+    A partition gets at most one file per started ``target_bytes`` of its size.
+    One that has no more than that stays as it is. Rows don't change. After a
+    stop at any point, the next call completes the work.
+    """
+    finish_rewrites(spark, root, SCHEMAS)
+    path, keys = f"{root.rstrip('/')}/{name}", LAYOUT[name]
+    before = cut_lineage(partition_files(spark, path, keys))
+    many = [tuple(r) for r in before.where(F.col("files") > files_for(F.col("bytes"), target_bytes)).select(*keys).collect()]
+    if many:
+        copy = new_run_folder(spark, "lake-merged")
+        write_parquet(read_table(spark, root, name).where(_among(keys, many)), copy, keys)
+        _replace(spark, root, name, copy, many, target_bytes)
+    rows = read_table(spark, root, name).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    same = lambda a, b: reduce(and_, [a[k].eqNullSafe(b[k]) for k in keys])
+    after = partition_files(spark, path, keys)
+    return before.join(after, same(before, after)).join(rows, same(before, rows), "left").select(
+        *[before[k] for k in keys], F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        before["files"].alias("files_before"), after["files"].alias("files_after"))
+
+
+def add_songs(spark: SparkSession, log: DataFrame, records: DataFrame, root: str) -> DataFrame:
+    """Add song records that came later, and match the plays in the lake to them; rows each folder holds afterwards.
+
+    The folders end up as :func:`run` over all records would write them, but for
+    the fact's ids. Facts that keep their song keep their id too. ``log`` must hold the log files that
+    are in the lake, since the fact has no titles; other files and erased
+    listeners are left out. Only months in which a match changes are written again.
+    Songs come last, so repeating a load changes nothing, and one that was stopped can be repeated.
+    """
+    finish_rewrites(spark, root, SCHEMAS)
+    old = read_table(spark, root, "songs")
+    coming = songs(records)
+    at_hand = old.join(coming.select("song_id"), "song_id", "left_semi").select(*old.columns)
+    # A record of a known song counts only if it would have been chosen before the stored one.
+    new = cut_lineage(songs(at_hand.unionByName(coming)).subtract(at_hand))
+    replaced = cut_lineage(old.join(new, "song_id", "left_semi").select(*old.columns))
+    if not new.isEmpty():
+        _match_again(spark, log, root, old.join(new, "song_id", "left_anti").select(*old.columns), new, replaced)
+
+    known = read_table(spark, root, "artists")
+    named = smallest_record(known.unionByName(artists(records)), ["artist_id"], ["name", "location", "latitude", "longitude"], [])
+    named = cut_lineage(named.select(*LAKE_ARTISTS.names))
+    if not named.subtract(known).isEmpty():
+        write_table(named, root, "artists")
+    if not replaced.isEmpty():
+        write_table(cut_lineage(old.join(new, "song_id", "left_anti").select(*old.columns).unionByName(new)), root, "songs")
+    elif not new.isEmpty():
+        write_table(new, root, "songs", "append")
+    return folder_counts(spark, root)
+
+
+def _match_again(spark: SparkSession, log: DataFrame, root: str, kept: DataFrame, new: DataFrame, replaced: DataFrame) -> None:
+    """Write the months again in which plays match ``new`` songs or lose ``replaced`` ones; ``kept`` are all others."""
+    loaded = spark.read.parquet(f"{root.rstrip('/')}/loaded_files")
+    load = loaded.agg(F.max("load")).first()[0] + 1
+    # The ids from here on are taken, whatever becomes of this load.
+    write_parquet(spark.createDataFrame([(None, load)], loaded.schema), f"{root.rstrip('/')}/loaded_files", mode="append")
+    listeners = spark.read.parquet(f"{root.rstrip('/')}/last_plays").select("user_id")
+    there = log.where(is_play()).join(loaded, "log_file", "left_semi")
+    there = there.join(listeners, there["userId"].eqNullSafe(listeners["user_id"]), "left_semi")
+
+    facts, keys = read_table(spark, root, "songplays"), LAYOUT["songplays"]
+    matched = songplay_rows(there, new).where(F.col("song_id").isNotNull())
+    lost = facts.join(replaced, "song_id", "left_semi")
+    months = [tuple(r) for r in matched.select(*keys).union(lost.select(*keys)).distinct().collect()]  # some of those the lake covers
+    if not months:
         return
-    copy = f"{new_run_folder(spark, 'lake-rest')}/{name}"
-    among = reduce(or_, [reduce(and_, [F.col(k).eqNullSafe(F.lit(p[k])) for k in keys]) for p in touched])
-    write_parquet(table.where(among & ~F.coalesce(gone, F.lit(False))), copy, keys)
-    rest = spark.read.schema(SCHEMAS[name]).parquet(copy)
-    rest.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*keys).parquet(path)
-    kept = {tuple(p) for p in rest.select(*keys).distinct().collect()}
-    for p in touched:
-        if tuple(p) not in kept:  # nothing is left here: the partition's files are replaced by an empty one
-            rest.limit(0).drop(*keys).write.mode("overwrite").parquet("/".join([path, *(f"{k}={p[k]}" for k in keys)]))
+    unmatched = songplay_rows(there, kept.unionByName(new)).where(F.col("song_id").isNull())
+    columns = [c for c in LAKE_SONGPLAYS.names if c != "songplay_id"]
+    copy = new_run_folder(spark, "lake-matched")
+    write_parquet(matched.unionByName(unmatched).where(_among(keys, months)).select(*columns), copy, keys,
+                  id_col="songplay_id", first_id=load * IDS_PER_LOAD)
+    same = facts.where(_among(keys, months) & F.col("song_id").isNotNull()).join(new, "song_id", "left_anti")
+    write_parquet(same.select(*facts.columns), copy, keys, "append")
+    _replace(spark, root, "songplays", copy, months)
 
 
 def erase_listeners(spark: SparkSession, root: str, user_ids: Sequence[str]) -> DataFrame:
@@ -219,6 +307,7 @@ def erase_listeners(spark: SparkSession, root: str, user_ids: Sequence[str]) ->
     ``users`` and ``songplays`` hold no row of them afterwards, nor does any file
     below ``root``. ``time`` stays: it says when songs were played, not by whom.
     """
+    finish_rewrites(spark, root, SCHEMAS)
     theirs = F.col("user_id").isin(list(user_ids))
     remove_rows(spark, root, "songplays", theirs)
     path = f"{root.rstrip('/')}/last_plays"
