@@ -9,8 +9,8 @@ most of its n-grams with words that did.
 Labels are given for texts, not passages: training starts with the text's
 label on each passage and then corrects those of toxic texts by what the model
 itself says. The same average over a single word scores that word, and a text
-is as toxic as its worst word, so that a few words in a very long text count as
-much as in a short one.
+is as toxic as its two worst words are on average. So a few words in a very long text count as
+much as in a short one, while one odd word among clean ones doesn't decide.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ LETTER = byte_set((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord("z"
 
 class Model(NamedTuple):
     grams: np.ndarray  # what each n-gram adds to the log odds
-    slope: float  # from a text's worst word to its log odds
+    slope: float  # from a text's worst words to its log odds
     offset: float
 
 
@@ -91,12 +91,19 @@ def passage_sums(values: np.ndarray, grams, cuts) -> tuple[np.ndarray, np.ndarra
 
 
 def worst_words(grams: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The score of every text's worst word, at least 0; a text without words has 0."""
+    """The average score of every text's two worst words, each at least 0.
+
+    A text of one word has that word's score, and one without words has 0.
+    """
     found, cuts, row = passage_grams(data, offsets, 1)
     total, many = passage_sums(grams, found, cuts)
-    worst = np.zeros(len(offsets) - 1)
-    np.maximum.at(worst, row, total / (many + NEUTRAL_GRAMS))
-    return worst
+    scores = np.maximum(total / (many + NEUTRAL_GRAMS), 0)
+    worst, second = np.zeros((2, len(offsets) - 1))
+    np.maximum.at(worst, row, scores)
+    top = np.flatnonzero(scores == worst[row])
+    scores[top[np.unique(row[top], return_index=True)[1]]] = 0  # the worst word itself, once
+    np.maximum.at(second, row, scores)
+    return (worst + second) / np.clip(np.bincount(row, minlength=len(worst)), 1, 2)
 
 
 def fit(texts: list[str], toxic: np.ndarray, share: float, epochs: int = 6, batch: int = 512, rate: float = 0.5,
