@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunesmith.plans import warehouse as wh
 from tunesmith.schemas import LOG_JSON_LINES, SONG_CATALOG
-from tunesmith.functions.casts import strict_int
+from tunesmith.functions.casts import numeric, strict_int
 from tunesmith.sources.json_logs import parse_log_events, stage_log_events
 
 PATHS = ["$.artist", "$.auth", "$.firstName", "$.gender", "$.itemInSession", "$.lastName", "$.length",
@@ -152,3 +152,13 @@ def test_bad_text_fails_a_strict_load_without_ansi_mode(spark):
             bad.select(strict_int(F.col("v"))).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_numeric_rounds_and_gives_null_for_what_does_not_fit(spark):
+    texts = ["1540919166796.0", "2.5", "-2.5", "0.49", "1.54111E+12", "9999999999999999999", "", "x", "NaN", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [None if r[0] is None else int(r[0]) for r in df.select(numeric(F.col("t"))).collect()]
+    assert found == [1540919166796, 3, -3, 0, 1541110000000, None, None, None, None, None]
+    doubles = spark.createDataFrame([(2.5,), (-0.5,), (1e30,), (float("inf"),), (float("nan"),)], "d double")
+    assert [None if r[0] is None else int(r[0]) for r in doubles.select(numeric(F.col("d"))).collect()] == [3, -1, None, None, None]
+    assert [str(r[0]) for r in doubles.limit(1).select(numeric(F.col("d"), 10, 2)).collect()] == ["2.50"]

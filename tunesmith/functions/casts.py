@@ -64,6 +64,15 @@ def lenient_double(c: Column) -> Column:
     return c.try_cast("double")
 
 
+def numeric(c: Column, precision: int = 18, scale: int = 0) -> Column:
+    """A number, or text that holds one, as an exact decimal; halves are rounded away from zero.
+
+    Null where it isn't a number or has more digits than ``precision`` allows,
+    whatever the session's ANSI setting.
+    """
+    return c.try_cast(f"decimal({precision},{scale})")
+
+
 def utf8_longer_than(c: Column, width: int) -> Column:
     """True when the text is longer than ``width`` UTF-8 bytes; null is never longer."""
     return F.coalesce(F.octet_length(c) > F.lit(width), F.lit(False))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunesmith.functions.calendar import MS_PER_HOUR, epoch_ms_to_timestamp, utc_date, utc_hour, week_start
+from tunesmith.functions.casts import numeric
 from tunesmith.functions.text import platform, state_codes
 from tunesmith.operators.timeline import running_count, time_bucket, with_previous
 from tunesmith.operators.topk import top_k_per_group
@@ -350,7 +351,7 @@ def peak_concurrent_plays(log: DataFrame) -> DataFrame:
     over. Starts and ends are added up per millisecond before they are put in order, so an
     hour's window is bounded by the clock, however many plays it has.
     """
-    millis = F.floor(F.col("length").try_cast("decimal(20,5)") * 1000).cast("long")
+    millis = F.floor(numeric(F.col("length"), 20, 5) * 1000).cast("long")
     runs = plays(log, ["ts", "length"]).select("ts", millis.alias("ms")).where(F.col("ms") >= 1)
     # The first moment of an hour counts too: plays that began earlier may be most then.
     moment = lambda at, change, starts: F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
