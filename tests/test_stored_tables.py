@@ -171,12 +171,15 @@ def test_songs_that_come_later(spark, scratch):
         assert files(f"{root}/songplays") == after
 
 
-def test_later_songs_do_not_bring_erased_listeners_back(spark, scratch):
+def test_later_songs_leave_out_erased_listeners_and_stopped_loads(spark, scratch):
     base = data_dir("sf0.001")
     log, catalog = tables.log_events(spark, base), tables.song_catalog(spark, base)
     lake.run(spark, log, catalog.where("song_id < 'SOI'"), scratch)
     someone = log.where("page = 'NextSong' AND userId != ''").first().userId
     lake.erase_listeners(spark, scratch, [someone])
+    # Facts as a load of new files leaves them that stopped before it counted.
+    stopped = lake.read_table(spark, scratch, "songplays").limit(3).withColumn("songplay_id", F.lit(lake.IDS_PER_LOAD))
+    stopped.write.mode("append").partitionBy("year", "month").parquet(f"{scratch}/songplays")
     lake.add_songs(spark, log, catalog.where("song_id >= 'SOI'"), scratch)
     assert rows(lake.read_table(spark, scratch, "songplays"), "songplay_id") == rows(
         lake.songplays(log.where(F.col("userId") != someone), lake.songs(catalog)), "songplay_id")

@@ -279,7 +279,8 @@ def _match_again(spark: SparkSession, log: DataFrame, root: str, kept: DataFrame
     """Write the months again in which plays match ``new`` songs or lose ``replaced`` ones; ``kept`` are all others."""
     loaded = spark.read.parquet(f"{root.rstrip('/')}/loaded_files")
     load = loaded.agg(F.max("load")).first()[0] + 1
-    # The ids from here on are taken, whatever becomes of this load.
+    # Facts with these ids are from added files whose load was stopped; from here on the ids are taken.
+    remove_rows(spark, root, "songplays", F.col("songplay_id") >= F.lit(load * IDS_PER_LOAD))
     write_parquet(spark.createDataFrame([(None, load)], loaded.schema), f"{root.rstrip('/')}/loaded_files", mode="append")
     listeners = spark.read.parquet(f"{root.rstrip('/')}/last_plays").select("user_id")
     there = log.where(is_play()).join(loaded, "log_file", "left_semi")
