@@ -21,6 +21,15 @@ def plays(spark, rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in LOG_EVENTS.fields) for r in full], LOG_EVENTS)
 
 
+def test_frequent_items_are_merged_some_batches_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "ROWS_PER_MERGE", 500)
+    rows = [(f"hot{i % 3}" if i % 2 else f"cold{i}", None) for i in range(6000)]
+    est = sketches.heavy_hitters(spark.createDataFrame(rows, "a string, b string").repartition(2), ["a", "b"], capacity=50)
+    assert "MapInArrow" in plan(est)
+    found = {r["a"]: r["count_est"] for r in est.collect()}
+    assert all(1000 - 6000 / 51 <= found[f"hot{i}"] <= 1000 for i in range(3))
+
+
 def test_ids_in_place_are_dense_over_uneven_partitions(spark):
     df = spark.range(0, 1000, 1, 7).where("id < 100 or id > 700")
     out = dense_ids_in_place(df, "n", 5).collect()

@@ -1,7 +1,7 @@
 """Frequent-item estimates from bounded-size summaries.
 
 ``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity``
-counters per task: each Arrow batch is counted with pandas, merged into the
+counters per task: some Arrow batches at a time are counted, merged into the
 task's summary and shrunk back to ``capacity`` by subtracting the
 (capacity+1)-th largest counter. Summaries from all tasks are then summed by
 a Spark aggregation. Each estimate undercounts the true frequency by at most
@@ -13,11 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows that a task counts at once before it merges them into its summary.
+ROWS_PER_MERGE = 200_000
+
 
 def heavy_hitters(df: DataFrame, item_cols: Sequence[str], capacity: int = 10_000) -> DataFrame:
     """Estimated counts of the frequent combinations of ``item_cols``.
@@ -32,29 +35,32 @@ def heavy_hitters(df: DataFrame, item_cols: Sequence[str], capacity: int = 10_00
                               + [T.StructField("count_est", T.DoubleType(), False)])
 
     # Defined inside so that Python workers receive it whole, without importing this package.
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pandas as pd
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-        def shrink(counts: pd.Series) -> pd.Series:
+        def merged(summary: pa.Table | None, waiting: list[pa.RecordBatch]) -> pa.Table:
+            counts = pa.Table.from_batches(waiting).group_by(cols).aggregate([([], "count_all")]).select([*cols, "count_all"])
+            counts = counts.set_column(len(cols), "count_est", counts["count_all"].cast("float64"))
+            if summary is not None:
+                counts = pa.concat_tables([summary, counts]).group_by(cols).aggregate([("count_est", "sum")]) \
+                    .select([*cols, "count_est_sum"]).rename_columns([*cols, "count_est"])
             if len(counts) <= capacity:
                 return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            kept = counts - cut
-            return kept[kept > 0]
-
-        summary = pd.Series(dtype="float64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(cols, dropna=False, sort=False).size().astype("float64")
-            summary = counts if summary.empty else summary.add(counts, fill_value=0.0)
-            summary = shrink(summary)
-        if summary.empty:
-            return
-        frame = summary.rename("count_est").reset_index()
-        if len(cols) == 1:
-            frame.columns = [cols[0], "count_est"]
-        yield frame[cols + ["count_est"]]
-
-    partial = df.select(*cols).mapInPandas(summarise, out_schema)
+            order = pc.select_k_unstable(counts, capacity + 1, [("count_est", "descending")])
+            kept = pc.subtract(counts["count_est"], counts["count_est"][order[-1].as_py()])
+            return counts.set_column(len(cols), "count_est", kept).filter(pc.greater(kept, 0.0))
+
+        summary, waiting, rows = None, [], 0
+        for batch in batches:
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows >= ROWS_PER_MERGE:
+                summary, waiting, rows = merged(summary, waiting), [], 0
+        if rows:
+            summary = merged(summary, waiting)
+        if summary is not None:
+            yield from summary.combine_chunks().to_batches()
+
+    partial = df.select(*cols).mapInArrow(summarise, out_schema)
     return partial.groupBy(*cols).agg(F.sum("count_est").alias("count_est"))
