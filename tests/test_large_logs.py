@@ -30,6 +30,15 @@ def test_frequent_items_are_merged_some_batches_at_a_time(spark, monkeypatch):
     assert all(1000 - 6000 / 51 <= found[f"hot{i}"] <= 1000 for i in range(3))
 
 
+def test_ranks_of_a_well_mixed_graph_take_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: stored.append(1) or df.checkpoint())
+    edges = [(f"v{a}", f"v{b}", 1.0) for a in range(12) for b in range(12) if a != 11]  # v11 has no out-edge
+    ranks = graph.pagerank(spark.createDataFrame(edges, "src string, dst string, weight double")).collect()
+    assert all(abs(r["rank"] - 1 / 12) < 1e-10 for r in ranks) and len(ranks) == 12
+    assert len(stored) < 8
+
+
 def test_ids_in_place_are_dense_over_uneven_partitions(spark):
     df = spark.range(0, 1000, 1, 7).where("id < 100 or id > 700")
     out = dense_ids_in_place(df, "n", 5).collect()

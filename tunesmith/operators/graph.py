@@ -17,7 +17,7 @@ from tunesmith.session import cut_lineage
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             check_every: int = 10) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank of every vertex that has an edge.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``; self-loops are
@@ -31,42 +31,50 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     one aggregation, with no per-round scalar. Iterates until no value moves
     by ``tol`` or more over ``check_every`` rounds, which any damping below 1
     reaches.
+
+    The sum of the values converges slowest, by the damping alone. It is known
+    from the equation, though, so the start and every check scale the values
+    to it. What is left fades as fast as ranks mix in the graph.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be from 0 to below 1, not {damping}")
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    e = cut_lineage(e)
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    norm = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-    norm = cut_lineage(norm)
+    norm = cut_lineage(e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
 
-    vertices = e.select(F.col("src").alias("vertex")).union(e.select(F.col("dst").alias("vertex"))) \
-        .distinct()
-    vertices = cut_lineage(vertices)
-    n = vertices.count()
+    ends = e.select(F.col("src").alias("vertex"), F.lit(1).alias("gives"), F.lit(0).alias("takes")) \
+        .union(e.select("dst", F.lit(0), F.lit(1)))
+    vertices = cut_lineage(ends.groupBy("vertex").agg(F.max("gives").alias("gives"), F.max("takes").alias("takes")))
+    n, taking = vertices.agg(F.count(F.lit(1)), F.sum("takes")).first()
     if n == 0:
         return vertices.select("vertex", F.lit(0.0).alias("rank"))
 
     base = (1.0 - damping) / n
-    # State: each vertex's in-flow; its value is base + damping * inflow (base alone when absent).
-    inflow = cut_lineage(norm.select("dst").distinct().select("dst", F.lit(0.0).alias("inflow")))
-    prev = inflow
+    # A vertex without in-edges has the value base. The values x of the others fulfil
+    # sum(x) - damping * sum(x of those with out-edges) = due.
+    due = (1.0 - damping) * (1.0 - (n - taking) * base)
+
+    def scaled(x: DataFrame) -> DataFrame:
+        kept = x.join(vertices, x["dst"] == vertices["vertex"]) \
+            .agg(F.sum(F.col("x") * (1 - F.lit(damping) * F.col("gives")))).first()[0]
+        return x.select("dst", (F.col("x") * F.lit(due / kept)).alias("x"))
+
+    x = prev = scaled(vertices.where("takes = 1").select(F.col("vertex").alias("dst"), F.lit(1.0 / n).alias("x")))
     for done in itertools.count(1):
-        sources = inflow.select(F.col("dst").alias("src"), "inflow")
-        inflow = norm.join(sources, "src", "left").groupBy("dst").agg(
-            F.sum(F.col("p") * (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))))
-            .alias("inflow"))
+        sources = x.select(F.col("dst").alias("src"), "x")
+        x = norm.join(sources, "src", "left").groupBy("dst") \
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.coalesce("x", F.lit(base)))).alias("x"))
         if done % check_every:
             continue
         # The rounds in between run as one job; the checkpoint keeps the next plan short.
-        inflow = cut_lineage(inflow)
-        change = inflow.alias("a").join(prev.alias("b"), "dst") \
-            .agg(F.max(F.abs(F.col("a.inflow") - F.col("b.inflow")))).first()[0]
-        prev = inflow
-        if change is not None and damping * change < tol:
+        x = scaled(cut_lineage(x))
+        change = x.alias("a").join(prev.alias("b"), "dst").agg(F.max(F.abs(F.col("a.x") - F.col("b.x")))).first()[0]
+        prev = x
+        if change < tol:
             break
-    x = vertices.join(inflow, vertices["vertex"] == inflow["dst"], "left") \
-        .select("vertex", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x"))
-    x = cut_lineage(x)
+    x = cut_lineage(vertices.join(x, vertices["vertex"] == x["dst"], "left")
+                    .select("vertex", F.coalesce("x", F.lit(base)).alias("x")))
     total = x.agg(F.sum("x")).first()[0]
     return x.select("vertex", (F.col("x") / F.lit(total)).alias("rank"))
 
