@@ -39,6 +39,13 @@ def test_ranks_of_a_well_mixed_graph_take_few_rounds(spark, monkeypatch):
     assert len(stored) < 8
 
 
+def test_segments_come_from_stored_features(spark):
+    log = plays(spark, [(str(u), f"s{i}", "x") for u in range(1, 9) for i in range(u)])
+    out = models.listener_segments(log, k=2)
+    assert "Aggregate" not in plan(out)
+    assert {r["user_id"]: r["plays"] for r in out.collect()} == {str(u): float(u) for u in range(1, 9)}
+
+
 def test_ids_in_place_are_dense_over_uneven_partitions(spark):
     df = spark.range(0, 1000, 1, 7).where("id < 100 or id > 700")
     out = dense_ids_in_place(df, "n", 5).collect()
