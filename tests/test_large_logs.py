@@ -46,6 +46,14 @@ def test_segments_come_from_stored_features(spark):
     assert {r["user_id"]: r["plays"] for r in out.collect()} == {str(u): float(u) for u in range(1, 9)}
 
 
+def test_recommendations_pass_over_many_known_songs_without_another_join(spark):
+    songs = [f"s{i:03}" for i in range(150)]  # all played once by "all", so that they rank by name
+    out = models.song_recommendations(plays(spark, [("all", s, "x") for s in songs] + [("1", s, "x") for s in songs[:70]]), n=5)
+    assert "LeftAnti" not in plan(out)
+    assert [(r["user_id"], r["rank"], r["song"]) for r in out.orderBy("rank").collect()] \
+        == [("1", i + 1, s) for i, s in enumerate(songs[70:75])]
+
+
 def test_ids_in_place_are_dense_over_uneven_partitions(spark):
     df = spark.range(0, 1000, 1, 7).where("id < 100 or id > 700")
     out = dense_ids_in_place(df, "n", 5).collect()
