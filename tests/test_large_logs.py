@@ -54,6 +54,18 @@ def test_recommendations_pass_over_many_known_songs_without_another_join(spark):
         == [("1", i + 1, s) for i, s in enumerate(songs[70:75])]
 
 
+def test_lines_are_numbered_where_they_are_read(spark, scratch):
+    spark.createDataFrame([(f"line {i}",) for i in range(50)], "value string").coalesce(1).write.text(f"{scratch}/logs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = read_log_lines(spark, f"{scratch}/logs", "*.txt")
+        assert "SortMergeJoin" not in plan(lines)
+        assert {r["line_no"]: r["line"] for r in lines.collect()} == {i + 1: f"line {i}" for i in range(50)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_ids_in_place_are_dense_over_uneven_partitions(spark):
     df = spark.range(0, 1000, 1, 7).where("id < 100 or id > 700")
     out = dense_ids_in_place(df, "n", 5).collect()
