@@ -70,3 +70,10 @@ def test_ids_in_place_are_dense_over_uneven_partitions(spark):
     df = spark.range(0, 1000, 1, 7).where("id < 100 or id > 700")
     out = dense_ids_in_place(df, "n", 5).collect()
     assert sorted(r["n"] for r in out) == list(range(5, 5 + df.count())) and len({r["id"] for r in out}) == len(out)
+
+
+def test_copies_are_written_by_the_tasks_that_hold_the_rows(spark, scratch):
+    df = spark.range(0, 90, 1, 3).withColumn("k", F.col("id") % 2)
+    write_parquet(df, f"{scratch}/copy", ["k"], spread="tasks")
+    back = spark.read.parquet(f"{scratch}/copy")
+    assert len(back.inputFiles()) == 6 and back.count() == 90
