@@ -3,11 +3,12 @@
 from pyspark.sql import functions as F
 
 from tunesmith.operators import graph, sketches
-from tunesmith.operators.ids import dense_ids_in_place
+from tunesmith.operators.ids import dense_ids
 from tunesmith.plans import models
-from tunesmith.schemas import LOG_EVENTS
+from tunesmith.schemas import LAKE_SONGS, LOG_EVENTS
 from tunesmith.sources.json_logs import read_log_lines
 from tunesmith.sources.sinks import write_parquet
+from tunesmith.streaming import jobs as streaming
 
 
 def plan(df):
@@ -66,10 +67,15 @@ def test_lines_are_numbered_where_they_are_read(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-def test_ids_in_place_are_dense_over_uneven_partitions(spark):
-    df = spark.range(0, 1000, 1, 7).where("id < 100 or id > 700")
-    out = dense_ids_in_place(df, "n", 5).collect()
-    assert sorted(r["n"] for r in out) == list(range(5, 5 + df.count())) and len({r["id"] for r in out}) == len(out)
+def test_streamed_plays_are_matched_to_songs_once(spark, scratch, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(streaming, "dense_ids", lambda df, *rest: numbered.append(plan(df)) or dense_ids(df, *rest))
+    plays(spark, [("1", "s", "x"), ("2", "t", "x")]).write.parquet(f"{scratch}/landing")
+    songs = spark.createDataFrame([("S1", "s", "A1", 2000, 200.0)], LAKE_SONGS)
+    streaming.append_lake_songplays(streaming.log_stream(spark, f"{scratch}/landing"), songs, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert numbered and not any("Join" in p for p in numbered)
+    found = spark.read.parquet(f"{scratch}/out").orderBy("songplay_id").collect()
+    assert [(r["songplay_id"], r["user_id"], r["song_id"]) for r in found] == [(0, "1", "S1"), (1, "2", None)]
 
 
 def test_copies_are_written_by_the_tasks_that_hold_the_rows(spark, scratch):

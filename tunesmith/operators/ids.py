@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunesmith.session import cut_lineage
-
 
 def dense_ids(df: DataFrame, order: Sequence[Column], bucket: Column, id_col: str,
               start: int | Column = 0) -> DataFrame:
@@ -47,18 +45,3 @@ def dense_ids(df: DataFrame, order: Sequence[Column], bucket: Column, id_col: st
 def unique_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
     """Unique (not dense) 64-bit ids from ``start``, computed inside each task without a shuffle."""
     return df.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start))
-
-
-def dense_ids_in_place(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
-    """Number rows from ``start`` without gaps, in no order of their own, without moving them.
-
-    The rows are stored first, so that they stay in their partitions while
-    those are counted. The table of counts has one row for each partition.
-    """
-    row_bits = 33  # of a monotonically increasing id; the bits above are the partition's
-    placed = cut_lineage(df).withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", row_bits))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")) \
-        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = F.col("_row").bitwiseAND(F.lit((1 << row_bits) - 1))
-    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, (F.lit(start) + F.col("_offset") + within).alias(id_col))

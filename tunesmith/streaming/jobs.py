@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tunesmith.functions.calendar import epoch_ms_to_timestamp
 from tunesmith.operators.dedup import last_write_wins
-from tunesmith.operators.ids import dense_ids_in_place
+from tunesmith.operators.ids import dense_ids
 from tunesmith.plans import keyed, lake
 from tunesmith.plans.events import COPY_KEYS, is_listener, is_play
 from tunesmith.session import cut_lineage
@@ -113,8 +113,10 @@ def append_lake_songplays(stream: DataFrame, songs_table: DataFrame, out: str, c
     songs = cut_lineage(songs_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = lake.songplay_rows(batch, songs)
-        numbered = dense_ids_in_place(rows, "songplay_id", batch_id << BATCH_ID_SHIFT)
+        # Numbering reads the rows twice; stored, they are matched to songs once.
+        rows = cut_lineage(lake.songplay_rows(batch, songs))
+        order = [F.col(c).asc_nulls_first() for c in ("ts", "log_file", "line_no", "song_id", "artist_id")]
+        numbered = dense_ids(rows, order, F.floor(F.col("ts") / 60_000), "songplay_id", batch_id << BATCH_ID_SHIFT)
         numbered.select(*lake.LAKE_SONGPLAYS.names, F.lit(batch_id).alias("batch")) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("year", "month", "batch").parquet(out)
