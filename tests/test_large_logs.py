@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tunesmith.operators import graph, sketches
 from tunesmith.operators.ids import dense_ids_in_place
-from tunesmith.plans import models
+from tunesmith.plans import lake, models
 from tunesmith.schemas import LOG_EVENTS
 from tunesmith.sources.json_logs import read_log_lines
 from tunesmith.sources.sinks import write_parquet
@@ -77,3 +77,17 @@ def test_copies_are_written_by_the_tasks_that_hold_the_rows(spark, scratch):
     write_parquet(df, f"{scratch}/copy", ["k"], spread="tasks")
     back = spark.read.parquet(f"{scratch}/copy")
     assert len(back.inputFiles()) == 6 and back.count() == 90
+
+
+def test_the_times_of_a_month_are_written_by_several_tasks(spark, scratch):
+    november = spark.range(100_000).select((F.lit(1541030400000) + F.col("id")).alias("ts"), F.lit("NextSong").alias("page"))
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "16k")  # so that few rows count as many
+    try:
+        lake.write_table(lake.time(november), scratch, "time")
+    finally:
+        spark.conf.unset(smallest)
+    files = lake.read_table(spark, scratch, "time").groupBy(F.input_file_name()) \
+        .agg(F.count("*").alias("rows"), F.min("start_time").alias("first"), F.max("start_time").alias("last")).orderBy("first").collect()
+    assert len(files) > 2 and sum(f["rows"] for f in files) == 100_000
+    assert all(a["last"] < b["first"] for a, b in zip(files, files[1:]))

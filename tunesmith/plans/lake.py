@@ -47,7 +47,7 @@ LAYOUT = {
     "songplays": ("year", "month"),
 }
 # How partitioned writes share work: songs make one small folder per (year, artist).
-SPREAD = {"songs": "folders", "time": "rows", "songplays": "rows"}
+SPREAD = {"songs": "folders", "time": "ranges", "songplays": "rows"}
 SCHEMAS = {"songs": LAKE_SONGS, "artists": LAKE_ARTISTS, "users": LAKE_USERS, "time": LAKE_TIME,
            "songplays": LAKE_SONGPLAYS}
 

@@ -20,6 +20,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
     * ``"rows"`` (few, large folders such as year/month): rows are rebalanced
       on the partition columns and AQE splits a folder too large for one task,
       so no task holds a whole month;
+    * ``"ranges"`` (few folders of many short rows): a folder is cut into ranges of its first other
+      column. Short rows take far more memory in a task than in a shuffle, whose bytes decide
+      when AQE splits a folder, so here it is shared out before it is that large;
     * ``"folders"`` (many small folders such as one per artist): rows are
       hash-partitioned on the partition columns into a fixed number of tasks,
       so every folder is written by one task and the folders are shared out
@@ -36,6 +39,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mo
         out = df.repartition(n, *partition_by)
     elif partition_by and spread == "rows":
         out = df.hint("rebalance", *partition_by)
+    elif partition_by and spread == "ranges":
+        out = df.repartitionByRange(*partition_by, next(c for c in df.columns if c not in partition_by))
     if id_col:
         out = unique_ids(out, id_col, first_id)
     writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
