@@ -6,7 +6,7 @@ from tunesmith.operators import graph, sketches
 from tunesmith.operators.ids import dense_ids_in_place
 from tunesmith.plans import lake, models
 from tunesmith.schemas import LOG_EVENTS
-from tunesmith.sources.json_logs import read_log_lines
+from tunesmith.sources.json_logs import parse_log_events, read_log_lines
 from tunesmith.sources.sinks import write_parquet
 
 
@@ -91,3 +91,11 @@ def test_the_times_of_a_month_are_written_by_several_tasks(spark, scratch):
         .agg(F.count("*").alias("rows"), F.min("start_time").alias("first"), F.max("start_time").alias("last")).orderBy("first").collect()
     assert len(files) > 2 and sum(f["rows"] for f in files) == 100_000
     assert all(a["last"] < b["first"] for a, b in zip(files, files[1:]))
+
+
+def test_a_log_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("a.json", 1, '{"page": "Home", "ts": 7}'), ("a.json", 2, "no JSON")], "log_file string, line_no long, line string")
+    events, _ = parse_log_events(lines.repartition(2))
+    # Once for its fields, and once more, only where it holds a bracket, to see that nothing follows it.
+    assert plan(events).count("from_json(") == 2
+    assert [(r["page"], r["ts"], r["line_no"]) for r in events.collect()] == [("Home", 7, 1)]

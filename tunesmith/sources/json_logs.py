@@ -75,7 +75,9 @@ def one_object(line: Column, keys: list[str]) -> Column:
     found = F.from_json(F.concat(F.lit("["), line, F.lit("\n]")), schema, options)
     # A line that closes the array itself hides what follows; as the value of a field it doesn't parse.
     value = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("\n}")), "v string", options)
-    return F.when((F.size(found) == 1) & (~line.contains("]") | value["v"].isNotNull()), found[0])
+    # As a parameter of a function the parsed line is named twice without being parsed twice.
+    one = F.filter(F.array(found), lambda objects: (F.size(objects) == 1) & (~line.contains("]") | value["v"].isNotNull()))
+    return F.get(F.get(one, F.lit(0)), F.lit(0))
 
 
 def _typed(text: Column, dtype: T.DataType, column: str) -> Column:
@@ -103,10 +105,16 @@ def typed_staging(parsed: DataFrame, spec: TableSpec = STAGING_EVENTS) -> DataFr
     reason = F.when(~F.col("_ok"), F.lit("parse")) \
         .when(missing, F.lit("required")) \
         .when(too_long, F.lit("width"))
-    flagged = df.withColumn("_reason", reason)
-    # Filters on the result would be pushed below the projection, and the parse repeated for every column
-    # they mention. They can't pass a generator, so one row is made of one here.
-    return flagged.select(F.inline(F.array(F.struct(*flagged.columns))))
+    return computed_once(df.withColumn("_reason", reason))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, whose columns are not computed again for filters on them.
+
+    Such filters would be pushed below the projection, and the parse repeated for every column they
+    mention. They can't pass a generator, so one row is made of one here.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def stage_log_events(lines: DataFrame, paths: DataFrame, spec: TableSpec = STAGING_EVENTS) -> tuple[DataFrame, DataFrame]:
@@ -149,7 +157,7 @@ def parse_log_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     whether they are sent as numbers or as text; one that doesn't is null.
     """
     fields = [f for f in LOG_EVENTS.fields if f.name not in ("log_file", "line_no")]
-    parsed = lines.withColumn("_e", one_object(F.col("line"), [f.name for f in fields]))
+    parsed = computed_once(lines.withColumn("_e", one_object(F.col("line"), [f.name for f in fields])))
     events = parsed.where(F.col("_e").isNotNull()) \
         .select(*[F.col(f"_e.{f.name}").try_cast(f.dataType).alias(f.name) for f in fields], "log_file", "line_no")
     return events, parsed.where(F.col("_e").isNull()).select("log_file", "line_no", "line")
