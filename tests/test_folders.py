@@ -3,6 +3,7 @@
 import os
 
 from tunesmith.plans import lake
+from tunesmith.schemas import LOG_EVENTS, SONG_CATALOG
 from tunesmith.sources.folders import read_folders
 from tunesmith.sources.sinks import write_parquet
 
@@ -60,3 +61,14 @@ def test_filters_decide_which_song_files_are_opened(spark, scratch):
         broken.write("made up for the test: not a Parquet file")
     table = lake.read_table(spark, f"file:{scratch}", "songs")
     assert [r.song_id for r in table.where("year = 1999 and artist_id = 'A'").collect()] == ["S0"]
+
+
+def test_song_rows_are_counted_without_a_list_of_all_files(spark, scratch):
+    root = f"file:{scratch}"
+    lake.run(spark, spark.createDataFrame([], LOG_EVENTS), spark.createDataFrame([], SONG_CATALOG), root)
+    counts = lambda: {r.table_name: r.row_count for r in lake.folder_counts(spark, root).collect()}
+    assert "songs" not in counts()
+    lake.write_table(songs(spark, IDS), root, "songs")
+    lake.write_table(songs(spark, ["AR1", "new", None], 2001), root, "songs", "append")
+    assert counts()["songs"] == len(IDS) + 3
+    assert not [f for f in lake.folder_counts(spark, root).inputFiles() if "/songs/" in f]
