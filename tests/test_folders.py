@@ -4,7 +4,7 @@ import os
 
 from tunesmith.plans import lake
 from tunesmith.schemas import LOG_EVENTS, SONG_CATALOG
-from tunesmith.sources.folders import read_folders
+from tunesmith.sources.folders import add_to_folders, read_folders
 from tunesmith.sources.sinks import write_parquet
 
 KEYS = ("year", "artist_id")
@@ -72,3 +72,11 @@ def test_song_rows_are_counted_without_a_list_of_all_files(spark, scratch):
     lake.write_table(songs(spark, ["AR1", "new", None], 2001), root, "songs", "append")
     assert counts()["songs"] == len(IDS) + 3
     assert not [f for f in lake.folder_counts(spark, root).inputFiles() if "/songs/" in f]
+
+
+def test_tasks_can_write_to_the_same_folders(spark, scratch):
+    df = songs(spark, ["A", "B", "C"] * 20)
+    os.makedirs(f"{scratch}/songs")
+    add_to_folders(df.repartition(8), f"{scratch}/songs", KEYS)
+    assert rows(lake.read_table(spark, f"file:{scratch}", "songs")) == rows(df)
+    assert not [f for f in os.listdir(f"{scratch}/songs") if f.startswith("_staged")]
